@@ -124,11 +124,16 @@ def multiset_difference_counts(left: DataFrame, right: DataFrame,
     Counted with one aggregate of row multiplicities per side and a full
     join, which is the distributed form of ``exceptAll`` in both directions.
     """
-    lc = left.groupBy(*group_cols, *compare_cols).agg(F.count(F.lit(1)).alias("__ln"))
-    rc = right.groupBy(*group_cols, *compare_cols).agg(F.count(F.lit(1)).alias("__rn"))
-    cond = [lc[c].eqNullSafe(rc[c]) for c in [*group_cols, *compare_cols]]
+    cols = [*group_cols, *compare_cols]
+    lc = left.groupBy(*cols).agg(F.count(F.lit(1)).alias("__ln"))
+    rc = right.groupBy(*cols).agg(F.count(F.lit(1)).alias("__rn"))
+    rc = rc.select(*[F.col(c).alias("__r_" + c) for c in cols], "__rn")
+    cond = None
+    for c in cols:
+        e = F.col(c).eqNullSafe(F.col("__r_" + c))
+        cond = e if cond is None else cond & e
     j = lc.join(rc, on=cond, how="full")
-    g = [F.coalesce(lc[c], rc[c]).alias(c) for c in group_cols]
+    g = [F.coalesce(F.col(c), F.col("__r_" + c)).alias(c) for c in group_cols]
     ln = F.coalesce(F.col("__ln"), F.lit(0))
     rn = F.coalesce(F.col("__rn"), F.lit(0))
     return (j.select(*g, F.greatest(ln - rn, F.lit(0)).alias("only_left"),
