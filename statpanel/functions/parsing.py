@@ -88,8 +88,8 @@ def parse_day_first(c: Column | str) -> Column:
     Impossible dates such as ``31/2/2020`` are null.
     """
     t = F.trim(_col(c))
-    return (F.when(t.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(t, F.lit("d/M/yyyy")))
-            .when(t.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_date(t, F.lit("yyyy-M-d"))))
+    return (F.when(t.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(t, "d/M/yyyy"))
+            .when(t.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_date(t, "yyyy-M-d")))
 
 
 def _month_map(mapping: dict[str, int]) -> Column:

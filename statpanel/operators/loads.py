@@ -143,7 +143,18 @@ def multiset_difference_counts(left: DataFrame, right: DataFrame,
                  F.sum("only_right").cast("bigint").alias("only_right")))
 
 
-def keys_added(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One-row count of batch keys absent from the target."""
-    return new_keys(batch.select(*keys).distinct(), target.select(*keys).distinct(), keys) \
-        .agg(F.count(F.lit(1)).cast("bigint").alias("rows_added"))
+def keys_added(target: DataFrame, batch: DataFrame, keys: Sequence[str],
+               null_safe: bool = False) -> DataFrame:
+    """One-row count of batch keys absent from the target.
+
+    With ``null_safe`` null key parts match each other (a missing sector code
+    is a real key).
+    """
+    t = target.select(*keys).distinct()
+    b = batch.select(*keys).distinct()
+    if null_safe:
+        from statpanel.operators.joins import join_on_keys
+        fresh = join_on_keys(b, t, keys, "left_anti")
+    else:
+        fresh = new_keys(b, t, keys)
+    return fresh.agg(F.count(F.lit(1)).cast("bigint").alias("rows_added"))

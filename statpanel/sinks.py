@@ -54,3 +54,19 @@ def write_json_records(df: DataFrame, spark: SparkSession, name: str,
     path = table_path(spark, name)
     df.select(json_col).write.mode("overwrite").text(path)
     return path
+
+
+def append_new_keys(df: DataFrame, spark: SparkSession, name: str, keys: list[str]) -> None:
+    """Append the rows of ``df`` whose key is not in table ``name`` yet.
+
+    Rerunning the same load appends nothing the second time.  The stored
+    files are listed before the write starts, so the anti join never sees the
+    files being appended.
+    """
+    path = table_path(spark, name)
+    try:
+        stored = spark.read.parquet(path).select(*keys)
+        fresh = df.join(stored, on=keys, how="left_anti")
+    except Exception:
+        fresh = df
+    fresh.write.mode("append").parquet(path)

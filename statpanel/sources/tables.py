@@ -53,11 +53,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, base_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read input table ``name`` as a file stream with its declared schema."""
+    """Read input table ``name`` as a file stream with its declared schema.
+
+    The table may be one landed file or a folder of landed files; new files
+    are picked up by later micro-batches.
+    """
+    import os
+
+    path = table_file(base_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_file(base_dir, name))
+    if os.path.isdir(path) or "://" in path:
+        return reader.parquet(path)
+    # A single landed file: watch its folder, restricted to that file name.
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
 def read_csv_extracts(spark: SparkSession, path: str, schema: T.StructType,
