@@ -76,7 +76,7 @@ def asof_nearest(left: DataFrame, right: DataFrame, left_date: str, right_date:
     buckets it touches, so the match is an equi-join on (by, bucket) plus a
     range check, never a cross product, and its size grows with the calendar
     span, not with the left side.  Left rows before the first right date fall
-    back to that first date.  Right columns other than its date are carried
+    back to that first date, rows after the last one to the last.  Right columns other than its date are carried
     through; all are null when ``right`` has no row for the key.
     """
     from pyspark.sql import Window
@@ -101,16 +101,19 @@ def asof_nearest(left: DataFrame, right: DataFrame, left_date: str, right_date:
     j = j.select(*[lb[c] for c in left.columns], spread[rd].alias("__prev"),
                  spread[nx].alias("__nx"), spread[hit].alias(hit))
     if by:
-        first = dates.groupBy(*by).agg(F.min(rd).alias("__first"))
-        j = j.join(first, on=by, how="left")
+        ends = dates.groupBy(*by).agg(F.min(rd).alias("__first"), F.max(rd).alias("__last"))
+        j = j.join(ends, on=by, how="left")
     else:
-        j = j.withColumn("__first", dates.agg(F.min(rd)).scalar())
-    nxt = F.when(F.col(hit).isNull(), F.col("__first")).otherwise(F.col("__nx"))
+        j = j.withColumns({"__first": dates.agg(F.min(rd)).scalar(),
+                           "__last": dates.agg(F.max(rd)).scalar()})
     d = F.col(left_date)
-    prev = F.col("__prev")
+    hit_row = F.col(hit).isNotNull()
+    # Unmatched left rows lie before the first right date or after the last one.
+    prev = F.when(hit_row, F.col("__prev")).when(d >= F.col("__last"), F.col("__last"))
+    nxt = F.when(hit_row, F.col("__nx")).when(d < F.col("__first"), F.col("__first"))
     pick = (F.when(prev.isNull(), nxt).when(nxt.isNull(), prev)
             .when(F.datediff(d, prev) <= F.datediff(nxt, d), prev).otherwise(nxt))
-    chosen = j.withColumn(right_date, pick).drop("__prev", "__nx", hit, "__first")
+    chosen = j.withColumn(right_date, pick).drop("__prev", "__nx", hit, "__first", "__last")
     rvals = right.select(*by, right_date, *rcols)
     return chosen.join(rvals, on=[*by, right_date], how="left")
 
