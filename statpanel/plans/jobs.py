@@ -13,7 +13,7 @@ from statpanel.operators.loads import replace_partitions
 from statpanel.operators.series import latest_n, month_index, period_changes, zscore_by_group
 from statpanel.plans.lake import (JOBS_COLUMNS, general_level, jobs_lake, national_wage,
                                   read_cpi_panel, read_jobs_lake, unknown_department_lines)
-from statpanel.session import table_path
+from statpanel.session import checkpoint_dir, table_path
 from statpanel.sinks import read_written, write_by_year, write_table
 from statpanel.sources.tables import read_table
 
@@ -299,7 +299,9 @@ def append_if_moved(spark: SparkSession, base_dir: str, tolerance: float = 1.99)
     The stored series is every month before the latest; the output is the
     appended row, or nothing.
     """
-    series = national_wage(read_jobs_lake(spark, base_dir))
+    checkpoint_dir(spark)
+    # One row per month: checkpointed so the lake is not rebuilt for every use.
+    series = national_wage(read_jobs_lake(spark, base_dir)).checkpoint()
     latest = series.agg(F.max("period")).scalar()
     target = series.where(F.col("period") <= F.add_months(latest, -1))
     observed = series.where(F.col("period") == latest).select(F.col("wage").alias("observed"))
@@ -352,13 +354,17 @@ def dept_jobs_append_tail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count-based incremental load: per (department, sector) series append
     only the batch lines beyond the stored row count.
 
-    The stored table (extracts up to the end of 2023) is written, the tail is
-    appended to it, and the number of rows added is written as a report.
+    The stored table (extracts up to the end of 2023) is written, the batch
+    lake is staged once as a table, the tail is appended to the stored table,
+    and the number of rows added is written as a report.
     """
-    target = read_jobs_lake(spark, base_dir, _target_filter())
-    batch = read_jobs_lake(spark, base_dir)
-    tail = _append_tail_null_safe(target, batch).select(*LAKE_OUT)
-    write_table(target.select(*LAKE_OUT), spark, "dept_jobs_tail_table")
+    write_table(read_jobs_lake(spark, base_dir, _target_filter()).select(*LAKE_OUT), spark,
+                "dept_jobs_tail_table")
+    write_table(read_jobs_lake(spark, base_dir).select(*LAKE_OUT), spark, "dept_jobs_batch_stage")
+    target = read_written(spark, "dept_jobs_tail_table", LAKE_OUT)
+    batch = read_written(spark, "dept_jobs_batch_stage", LAKE_OUT)
+    write_table(_append_tail_null_safe(target, batch).select(*LAKE_OUT), spark, "dept_jobs_tail")
+    tail = read_written(spark, "dept_jobs_tail", LAKE_OUT)
     tail.write.mode("append").parquet(table_path(spark, "dept_jobs_tail_table"))
     write_table(tail.agg(F.count(F.lit(1)).alias("rows_added")), spark, "dept_jobs_tail_report")
     return tail
@@ -376,16 +382,20 @@ def _append_tail_null_safe(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 def dept_jobs_replace_years(spark: SparkSession, base_dir: str) -> DataFrame:
     """Partition-level reload: a year's rows come from the batch when its row
-    count differs from the stored table's.  Only replaced years are
-    overwritten in the year-partitioned table."""
-    target = read_jobs_lake(spark, base_dir, _target_filter())
-    batch = read_jobs_lake(spark, base_dir)
+    count differs from the stored table's.  The stored table is written by
+    year, the batch staged once, and only the replaced years are overwritten."""
     cols = ["period", "department_id", "sector_code", "jobs", "mean_wage"]
-    final = replace_partitions(target.select(*cols), batch.select(*cols), F.year("period"))
-    write_by_year(target.select(*cols), spark, "dept_jobs_by_year", "period")
-    write_by_year(final.where("from_batch").select(*cols), spark, "dept_jobs_by_year", "period",
+    write_by_year(read_jobs_lake(spark, base_dir, _target_filter()).select(*cols), spark,
+                  "dept_jobs_by_year", "period")
+    write_table(read_jobs_lake(spark, base_dir).select(*cols), spark, "dept_jobs_year_stage")
+    target = spark.read.parquet(table_path(spark, "dept_jobs_by_year")).select(*cols)
+    batch = read_written(spark, "dept_jobs_year_stage", cols)
+    final = replace_partitions(target, batch, F.year("period"))
+    write_table(final, spark, "dept_jobs_year_decision")
+    decided = read_written(spark, "dept_jobs_year_decision", [*cols, "from_batch"])
+    write_by_year(decided.where("from_batch").select(*cols), spark, "dept_jobs_by_year", "period",
                   replace_all=False)
-    return final.select(*cols, "from_batch")
+    return decided
 
 
 def restrict_jobs_to_cpi_span(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from statpanel.operators.series import period_changes, zscore_by_group
 from statpanel.plans.cpi import deflators_from_panel
 from statpanel.plans.jobs import province_monthly
 from statpanel.plans.lake import cpi_panel, read_jobs_lake
+from statpanel.session import checkpoint_dir
 from statpanel.sinks import read_written, write_table
 from statpanel.sources.tables import read_table
 
@@ -164,29 +165,30 @@ def retail_sales_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of every pair of retail measures over all areas and
     months (national rows excluded), on pairwise-complete observations.
 
-    One pivot to wide observations and one global aggregate compute all 66
-    pairs in a single pass.
+    One pivot to wide observations and one aggregate over measure pairs
+    compute all 66 correlations in a single pass over the panel.
     """
     panel = read_retail_panel(spark, base_dir).where(F.col("province_id") != 1)
     obs = ["doc_id", "province_id", "region_id", "period"]
     wide = panel.groupBy(*obs).pivot("measure", RETAIL_MEASURES).agg(F.first("value"))
     names = sorted(RETAIL_MEASURES)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-        aggs += [F.count(xa).alias(f"n{i}"), F.covar_samp(xa, xb).alias(f"c{i}"),
-                 F.stddev_samp(xa).alias(f"sa{i}"), F.stddev_samp(xb).alias(f"sb{i}")]
-    stats = wide.agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        ok = (F.col(f"n{i}") >= 2) & (F.col(f"sa{i}") != 0) & (F.col(f"sb{i}") != 0)
-        rows.append(F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"),
-                             F.col(f"n{i}").cast("bigint").alias("n"),
-                             F.when(ok, F.col(f"c{i}") / (F.col(f"sa{i}") * F.col(f"sb{i}")))
-                             .alias("correlation")))
-    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    # Each observation contributes one (x, y) point to each of the 66 measure
+    # pairs where both values exist; partial aggregation leaves 66 groups per
+    # task before the shuffle.
+    points = F.array(*[F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"),
+                                F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs])
+    exploded = wide.select(F.explode(points).alias("p")).select("p.*") \
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = exploded.groupBy("measure_a", "measure_b").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("c"),
+        F.stddev_samp("x").alias("sa"), F.stddev_samp("y").alias("sb"))
+    spark = panel.sparkSession
+    every_pair = spark.createDataFrame(pairs, "measure_a string, measure_b string")
+    j = every_pair.join(F.broadcast(stats), ["measure_a", "measure_b"], "left")
+    ok = (F.col("n") >= 2) & (F.col("sa") != 0) & (F.col("sb") != 0)
+    return j.select("measure_a", "measure_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+                    F.when(ok, F.col("c") / (F.col("sa") * F.col("sb"))).alias("correlation"))
 
 
 def ols_no_intercept(df: DataFrame, keys: list[str], y: str, xs: list[str]) -> DataFrame:
@@ -292,7 +294,9 @@ def retail_reload_if_grown(spark: SparkSession, base_dir: str) -> DataFrame:
 def retail_release_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each retail workbook's content differs from the previous
     workbook's over the months both cover (multiset comparison, null read as 0)."""
-    panel = read_retail_panel(spark, base_dir)
+    checkpoint_dir(spark)
+    # The panel feeds both sides of every comparison: checkpoint it once.
+    panel = read_retail_panel(spark, base_dir).checkpoint()
     docs = panel.select("doc_id").distinct()
     order = Window.partitionBy(F.lit(0)).orderBy("doc_id")
     pairs = docs.withColumn("previous_doc_id", F.lag("doc_id").over(order)) \
