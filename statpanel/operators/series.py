@@ -146,7 +146,7 @@ def zscore_by_group(df: DataFrame, group_cols: Sequence[str], value_col: str,
 
 
 def ratio_extrapolate(target: DataFrame, driver: DataFrame, keys: Sequence[str],
-                      date_col: str, cutoff: str, n_base: int = 6) -> DataFrame:
+                      date_col: str, cutoff: str | Column, n_base: int = 6) -> DataFrame:
     """Estimate a target series after ``cutoff`` from a driver series.
 
     ``target`` has (keys, date, target_value, driver_key) and ``driver`` has
@@ -155,9 +155,10 @@ def ratio_extrapolate(target: DataFrame, driver: DataFrame, keys: Sequence[str],
     after the cutoff ``estimated = driver * sum(target) / sum(driver)`` over
     the base months.  Returns one row per target key and driver month after
     the cutoff, with ``driver_value``, ``observed_value`` and
-    ``estimated_value``.
+    ``estimated_value``.  ``cutoff`` is a date string or a date Column (for
+    example a scalar subquery).
     """
-    cut = F.lit(cutoff).cast("date")
+    cut = cutoff if isinstance(cutoff, Column) else F.lit(cutoff).cast("date")
     pairs = (target.alias("t").join(driver.alias("d"),
                                     (F.col("t.driver_key") == F.col("d.driver_key"))
                                     & (F.col("t." + date_col) == F.col("d." + date_col)))
