@@ -125,3 +125,30 @@ def indicator_board(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = F.get(F.col("cells"), F.col("pos") - 1)
     value = cut_decimals(parse_rate_es(raw, require_percent=True), 3, "trunc")
     return j.select("doc_id", "indicator", "period", value.alias("value"))
+
+
+def zip_rows(rows: DataFrame, how: str = "pad") -> DataFrame:
+    """Zip each document's rows column-wise by cell position.
+
+    Every row of a document is one column; position i gives the array of the
+    rows' i-th cells in row order.  ``pad`` runs to the longest row (short
+    rows give nulls), ``cut`` stops at the shortest.
+    """
+    sizes = rows.groupBy("doc_id").agg(F.max(F.size("cells")).alias("longest"),
+                                      F.min(F.size("cells")).alias("shortest"))
+    end = F.col("longest") if how == "pad" else F.col("shortest")
+    spine = sizes.where(end >= 1).select("doc_id", F.explode(F.sequence(F.lit(1), end)).alias("position"))
+    slots = spine.join(rows.select("doc_id", "row_no", "cells"), "doc_id")
+    picked = slots.select("doc_id", "position", "row_no",
+                          F.get(F.col("cells"), F.col("position") - 1).alias("text"))
+    out = picked.groupBy("doc_id", "position").agg(
+        F.sort_array(F.collect_list(F.struct("row_no", "text"))).alias("v"))
+    return out.select("doc_id", F.lit(how).alias("mode"), F.col("position").cast("int"),
+                      F.transform("v", lambda x: x["text"]).alias("values"))
+
+
+def zip_by_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Indicator-board rows zipped by cell position, padded to the longest row
+    and cut to the shortest (both modes in one table)."""
+    rows = read_table(spark, base_dir, "survey_rows").where(F.col("doc_id").startswith(BOARD_PREFIX))
+    return zip_rows(rows, "pad").unionByName(zip_rows(rows, "cut"))
