@@ -1,0 +1,39 @@
+"""Registered employment workbooks to the provincial panel.
+
+The workbook lays provinces across the columns: a header row of province
+names (mixed case, some broken over two lines), then one row per month with
+the jobs in thousands (Spanish number style), a blank row and footer notes.
+Printed month labels are ignored: the nth data row is the start month plus
+n-1 months.  Header labels are matched to province codes by their comparison
+key; labels that match no province are kept with a null code.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statpanel.functions.parsing import parse_number_es
+from statpanel.functions.text import name_key
+from statpanel.operators import grid
+
+PANEL_START = "2009-01-01"
+
+
+def employment_panel_from_grid(cells: DataFrame, geo: DataFrame, start: str = PANEL_START,
+                               header_row: int = 1) -> DataFrame:
+    """(doc_id, sheet, province_id, label, period, jobs_thousands) for every
+    workbook sheet in ``cells``."""
+    body = grid.cut_at_blank(cells, header_row + 1)
+    labelled = grid.promote_header(body, header_row).where(F.col("col") >= 1)
+    codes = geo.select(name_key("province_name").alias("__key"), "province_id").distinct()
+    header = labelled.select(*grid.SHEET, "col", "header").distinct() \
+        .withColumn("__key", name_key(F.regexp_replace("header", r"\s+", " "))) \
+        .join(F.broadcast(codes), "__key", "left").drop("__key")
+    rows = body.where(F.col("row") > header_row).select(*grid.SHEET, "row").distinct()
+    dated = grid.assign_calendar(rows, grid.SHEET, "row", start)
+    values = body.where((F.col("row") > header_row) & (F.col("col") >= 1))
+    j = values.join(dated, [*grid.SHEET, "row"]).join(header, [*grid.SHEET, "col"], "left")
+    return j.select("doc_id", "sheet", F.col("province_id").cast("int"),
+                    F.regexp_replace("header", r"\s+", " ").alias("label"), "period",
+                    parse_number_es(F.trim("text")).alias("jobs_thousands"))
