@@ -81,9 +81,14 @@ def asof_nearest(left: DataFrame, right: DataFrame, left_date: str, right_date:
     """
     from pyspark.sql import Window
 
+    from statpanel.session import checkpoint_dir
+
     by = list(by)
     rd, nx, hit, bk = "__rd", "__next", "__hit", "__b"
     rcols = [c for c in right.columns if c not in by and c != right_date]
+    # The right side is read four times (dates, bounds, values); materialise it once.
+    checkpoint_dir(right.sparkSession)
+    right = right.select(*by, right_date, *rcols).checkpoint()
     dates = right.select(*by, F.col(right_date).alias(rd)).distinct()
     w = Window.partitionBy(*by).orderBy(rd) if by else Window.partitionBy(F.lit(0)).orderBy(rd)
     intervals = dates.withColumn(nx, F.lead(rd).over(w))

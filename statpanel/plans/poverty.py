@@ -59,7 +59,12 @@ def poverty_lines(baskets: DataFrame, regional_cpi: DataFrame, target_region: in
     ``baskets``: region_id, period, cba, cbt (per adult equivalent).
     ``regional_cpi``: region_id, period, value (general level).
     """
-    ext = extrapolate_region(baskets, target_region, driver_region, cutoff)
+    from statpanel.session import checkpoint_dir
+
+    # Baskets (regions x months) are read by every step below: materialise once.
+    checkpoint_dir(baskets.sparkSession)
+    baskets = baskets.checkpoint()
+    ext = extrapolate_region(baskets, target_region, driver_region, cutoff).checkpoint()
     ext = ext.withColumns({f"{b}_household": F.col(b) * household_factor for b in BASKETS})
     for b in BASKETS:
         ext = period_changes(ext, ["region_id"], "period", b, scale=1.0,
