@@ -201,3 +201,21 @@ def parallel_rankings(df: DataFrame, keys: Sequence[str], label_col: str,
     for part in parts[1:]:
         out = out.join(part, on=[*keys, rank_col], how="full")
     return out
+
+
+def per_capita(values: DataFrame, population: DataFrame, keys: Sequence[str], value_col: str,
+               population_col: str = "population", value_scale: float = 1000.0,
+               per: float = 1000.0, month: int = 1) -> DataFrame:
+    """Values per ``per`` inhabitants in the given month of each year.
+
+    ``values`` has (keys, period, value) with the value in units of
+    ``value_scale`` (jobs in thousands by default); ``population`` has
+    (keys, year, population).  Result: value * value_scale / population * per,
+    null when the population is missing or 0.  Total rows must be excluded by
+    the caller so that national totals are not counted twice.
+    """
+    v = values.where(F.month("period") == month).withColumn("year", F.year("period"))
+    j = v.join(population, [*keys, "year"], "left")
+    rate = F.when(F.col(population_col) != 0,
+                  F.col(value_col) * value_scale / F.col(population_col) * per)
+    return j.select(*keys, "period", value_col, population_col, rate.alias("per_thousand"))
