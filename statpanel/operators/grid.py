@@ -170,3 +170,18 @@ def assign_calendar(rows: DataFrame, keys: Sequence[str], order_col: str, start:
     w = Window.partitionBy(*keys).orderBy(order_col)
     n = F.row_number().over(w)
     return rows.withColumn(out_col, F.add_months(F.lit(start).cast("date"), n - 1))
+
+
+def wide_to_long(cells: DataFrame, header_row: int, first_row: int, label_col: int = 0,
+                 first_value_col: int = 1) -> DataFrame:
+    """Unpivot a wide grid: every value cell at or below ``first_row`` and at
+    or right of ``first_value_col`` becomes a row with its row label (the
+    ``label_col`` text of its row) and its column header (the header-row text
+    of its column).  Positions are kept for calendars by position."""
+    header = cells.where((F.col("row") == header_row) & (F.col("col") >= first_value_col)) \
+        .select(*SHEET, "col", F.col("text").alias("header"))
+    labels = cells.where((F.col("row") >= first_row) & (F.col("col") == label_col)) \
+        .select(*SHEET, "row", F.col("text").alias("label"))
+    values = cells.where((F.col("row") >= first_row) & (F.col("col") >= first_value_col))
+    return (values.join(labels, [*SHEET, "row"], "left").join(header, [*SHEET, "col"], "left")
+            .select(*SHEET, "row", "col", "label", "header", "text"))
