@@ -213,7 +213,7 @@ def cpi_release_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- upsert
 
-UPSERT_CUTOFF = "2024-01-01 00:00:00"
+UPSERT_CUTOFF = "2024-01-01T00:00:00Z"
 
 
 def cpi_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from statpanel.sources.tables import read_table
 BULLETIN_AS_OF = "2024-06-28"
 TRAILING_DAYS = 30
 # Quotes scraped before this instant form the stored table of the incremental loads.
-TARGET_SCRAPED_BEFORE = "2024-01-01 00:00:00"
+TARGET_SCRAPED_BEFORE = "2024-01-01T00:00:00Z"
 QUOTE_OUT = ["series", "source", "day", "buy", "sell"]
 
 

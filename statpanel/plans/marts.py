@@ -15,8 +15,8 @@ from statpanel.sinks import write_table
 from statpanel.sources.tables import read_table
 
 SERIES_EXPORT_START = "2018-12-01"
-# Rows known by the end of 2023 form the stored side of every incremental load.
-STORED_BEFORE = "2024-01-01 00:00:00"
+# Rows known by the end of 2023 (UTC) form the stored side of every incremental load.
+STORED_BEFORE = "2024-01-01T00:00:00Z"
 STORED_LAST_FILE = "puestos_depto_sector_202312.csv"
 
 

@@ -13,7 +13,7 @@ from statpanel.sources.html import first_link, resolve_url, table_cells, url_que
 from statpanel.sources.tables import read_table
 
 # Pages fetched before this instant form the stored panel of the yearly reload.
-TARGET_FETCHED_BEFORE = "2024-01-01 00:00:00"
+TARGET_FETCHED_BEFORE = "2024-01-01T00:00:00Z"
 NATIONAL_MARK = "/inscripciones?"
 OFFICE_MARK = "/seccionales?"
 PANEL = ["vehicle_type", "province_id", "period", "quantity"]
