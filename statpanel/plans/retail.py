@@ -297,7 +297,7 @@ def retail_release_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     # The panel feeds both sides of every comparison: checkpoint it once.
     panel = read_retail_panel(spark, base_dir).checkpoint()
-    docs = panel.select("doc_id").distinct()
+    docs = workbook_cells(spark, base_dir, RETAIL_PREFIX).select("doc_id").distinct()
     order = Window.partitionBy(F.lit(0)).orderBy("doc_id")
     pairs = docs.withColumn("previous_doc_id", F.lag("doc_id").over(order)) \
         .where(F.col("previous_doc_id").isNotNull())
