@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from statpanel.operators.loads import latest_per_key
 from statpanel.plans.cpi import bulletin_from_panel
-from statpanel.plans.lake import (CPI_KEY, FX_COLUMNS, FX_KEY, JOBS_COLUMNS, JOBS_KEY,
-                                  clean_sector, current_quotes)
-from statpanel.sinks import write_by_year
+from statpanel.plans.lake import (CPI_KEY, FX_COLUMNS, JOBS_COLUMNS, JOBS_KEY, clean_sector,
+                                  current_quotes)
 from statpanel.sources.tables import read_stream, read_table
 
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
@@ -74,14 +73,9 @@ def run_merge_stream(spark: SparkSession, source: DataFrame, merge: Merge, root:
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The newest epoch snapshot under ``root``."""
-    from pyspark.sql.utils import AnalysisException
-
     all_epochs = spark.read.parquet(root)
     last = all_epochs.agg(F.max("epoch")).scalar()
-    try:
-        return all_epochs.where(F.col("epoch") == last).drop("epoch")
-    except AnalysisException:
-        raise
+    return all_epochs.where(F.col("epoch") == last).drop("epoch")
 
 
 # ---------------------------------------------------------------- merge rules
@@ -172,4 +166,4 @@ def ingest_jobs(spark: SparkSession, base_dir: str, root: str, checkpoint: str,
 
 
 __all__ = ["ingest_quotes", "ingest_prices", "ingest_jobs", "run_merge_stream", "merge_quotes",
-           "merge_prices", "merge_jobs", "write_by_year"]
+           "merge_prices", "merge_jobs"]
