@@ -206,7 +206,7 @@ def employment_bulletin(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.max("period")).scalar()
     at = ch.where(F.col("period") == month)
     total = F.max(F.when(F.col("unit") == "total", F.col("jobs"))).over(Window.partitionBy("period"))
-    at = at.withColumn("share_pct", F.col("jobs") * 100.0 / total)
+    at = at.withColumn("share_pct", F.when(total != 0, F.col("jobs") * 100.0 / total))
     pk = peaks(series, ["unit"]).select("unit", "peak_jobs", "peak_period")
     return at.join(pk, "unit", "left").select(
         "unit", "period", "jobs", *[F.col(b + "_diff").cast("bigint").alias(b + "_diff")

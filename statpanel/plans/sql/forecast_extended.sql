@@ -2,7 +2,7 @@
 WITH fr AS (
     SELECT trim(variable) AS variable, reference, vintage, file_row, period, period_label, median,
            row_number() OVER (PARTITION BY trim(variable), reference, vintage ORDER BY file_row) AS rn
-    FROM forecast_rows
+    FROM (SELECT DISTINCT * FROM forecast_rows) AS forecast_rows
 ), firsts AS (SELECT * FROM fr WHERE rn = 1), lv AS (SELECT variable, reference, max(vintage) AS vintage FROM fr GROUP BY ALL),
 second AS (SELECT f.* FROM fr f JOIN lv USING (variable, reference, vintage) WHERE f.rn = 2),
 ext AS (

@@ -1,5 +1,5 @@
 -- Indicator board rows to monthly fractions cut to three decimals.
-WITH b AS (SELECT * FROM survey_rows WHERE starts_with(doc_id, 'tablero-')),
+WITH b AS (SELECT * FROM (SELECT DISTINCT * FROM survey_rows) AS survey_rows WHERE starts_with(doc_id, 'tablero-')),
 hdr AS (SELECT doc_id, CAST(generate_subscripts(cells, 1) AS INTEGER) AS pos, unnest(cells) AS label
         FROM b WHERE row_no = 0),
 m AS (SELECT doc_id, pos, CASE

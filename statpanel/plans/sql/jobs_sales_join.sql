@@ -1,5 +1,5 @@
 -- Provincial retail sales per registered job.
-WITH cells_s AS (SELECT * FROM sheet_cells WHERE starts_with(doc_id, 'super-') AND sheet = 0),
+WITH cells_s AS (SELECT * FROM (SELECT DISTINCT * FROM sheet_cells) AS sheet_cells WHERE starts_with(doc_id, 'super-') AND sheet = 0),
 srows AS (SELECT doc_id, sheet, row, count(*) AS n, min(col) AS min_col,
                  max(CASE WHEN col = 0 THEN text END) AS printed FROM cells_s GROUP BY ALL),
 gapc AS (
@@ -23,7 +23,7 @@ months AS (
 overrides(label_key, province_id, region_id) AS (VALUES ('total del país', 1, 1),
     ('partidos del conurbano', 6, 2), ('llanura grande', 6, 3)),
 labels AS (SELECT * FROM overrides UNION ALL
-           SELECT DISTINCT lower(trim(province_name)), province_id, region_id FROM geo
+           SELECT DISTINCT lower(trim(province_name)), province_id, region_id FROM (SELECT DISTINCT * FROM geo) AS geo
            WHERE lower(trim(province_name)) NOT IN (SELECT label_key FROM overrides)),
 measures(col, measure) AS (VALUES (1, 'total'), (2, 'drinks'), (3, 'groceries'), (4, 'bakery'),
     (5, 'dairy'), (6, 'meat'), (7, 'produce'), (8, 'prepared_food'), (9, 'cleaning'), (10, 'clothing'),

@@ -11,4 +11,4 @@ SELECT doc_id, row, text, CASE
         list_position(['enero','febrero','marzo','abril','mayo','junio','julio','agosto','septiembre',
                        'octubre','noviembre','diciembre'], split_part(lower(regexp_replace(trim(text), '\*$', '')), ' ', 1)), 1)
 END AS period
-FROM sheet_cells WHERE starts_with(doc_id, 'super-') AND col = 0 AND row >= 2
+FROM (SELECT DISTINCT * FROM sheet_cells) AS sheet_cells WHERE starts_with(doc_id, 'super-') AND col = 0 AND row >= 2

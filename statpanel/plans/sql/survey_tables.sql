@@ -1,5 +1,5 @@
 -- Typed table of finalised survey rows.
-WITH s AS (SELECT doc_id, row_no, cells FROM survey_rows WHERE starts_with(doc_id, 'encuesta-') AND row_no >= 2)
+WITH s AS (SELECT doc_id, row_no, cells FROM (SELECT DISTINCT * FROM survey_rows) AS survey_rows WHERE starts_with(doc_id, 'encuesta-') AND row_no >= 2)
 SELECT doc_id, row_no, trim(cells[1]) AS area,
        CASE WHEN regexp_full_match(trim(cells[2]), '[0-9]+') THEN TRY_CAST(trim(cells[2]) AS INTEGER) END AS year,
        CASE WHEN regexp_full_match(trim(cells[3]), '[0-9]+') THEN TRY_CAST(trim(cells[3]) AS INTEGER) END AS quarter,

@@ -46,9 +46,25 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Tables whose rows are copies when they agree on these columns: copies count once.
+COPY_KEYS: dict[str, list[str]] = {
+    "sheet_cells": ["doc_id", "sheet", "row", "col"],
+    "survey_rows": ["doc_id", "row_no"],
+    "geo": ["province_id", "region_id"],
+    "forecast_rows": ["vintage", "file_row"],
+}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read input table ``name`` from ``base_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_file(base_dir, name))
+    """Read input table ``name`` from ``base_dir`` with its declared schema.
+
+    Exact copies of a row (same key, hence same content) are dropped for the
+    tables that may repeat rows; the dedup aggregates partially before its
+    shuffle.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_file(base_dir, name))
+    keys = COPY_KEYS.get(name)
+    return df.dropDuplicates(keys) if keys else df
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str,

@@ -1,0 +1,54 @@
+"""Exact copies of rows in the tables that may repeat rows count once: the
+jobs give the same result when every such row is doubled."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from oracle_compare import compare
+from statpanel.plans import forecasts, registry, retail, survey
+from statpanel.plans.oracles import oracle_queries
+from statpanel.sources.tables import COPY_KEYS, SCHEMAS
+
+JOBS = {
+    "retail_panel_load": retail.retail_panel_load,
+    "product_prices": retail.product_prices,
+    "stride_blocks": retail.stride_blocks,
+    "cut_at_blank": retail.cut_at_blank,
+    "survey_status_gate": survey.survey_status_gate,
+    "indicator_board": survey.indicator_board,
+    "forecast_extended": forecasts.forecast_extended,
+    "registry_national_panel": registry.registry_national_panel,
+}
+
+
+@pytest.fixture(scope="module")
+def doubled_dir(spark, small_dir):
+    import tempfile
+
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, schema in SCHEMAS.items():
+        src = os.path.join(small_dir, f"{name}.parquet")
+        if not os.path.exists(src):
+            continue
+        df = spark.read.schema(schema).parquet(src)
+        if name in COPY_KEYS:
+            df = df.unionByName(df).orderBy(F.rand(5))
+        df.write.parquet(os.path.join(target, f"{name}.parquet"))
+    return target
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_copies_count_once(spark, small_dir, doubled_dir, name):
+    once = JOBS[name](spark, small_dir).collect()
+    twice = JOBS[name](spark, doubled_dir).collect()
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(once, key=key) == sorted(twice, key=key)
+
+
+@pytest.mark.parametrize("name", sorted(n for n in JOBS if n in oracle_queries()))
+def test_sql_agrees_with_copies(spark, doubled_dir, name):
+    assert compare(JOBS[name](spark, doubled_dir), oracle_queries()[name], doubled_dir) == []
