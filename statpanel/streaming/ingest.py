@@ -30,12 +30,22 @@ def snapshot_path(root: str, epoch: int) -> str:
 
 
 def _read_snapshot(spark: SparkSession, root: str, epoch: int) -> DataFrame | None:
-    if epoch < 0:
+    """The newest complete snapshot written before ``epoch``, or None.
+
+    Snapshots are found through the partitioned read of ``root``, which skips
+    folders holding only unfinished (temporary) output, so an epoch that was
+    interrupted and is being replayed never hides the history before it.
+    """
+    if epoch <= 0:
         return None
     try:
-        return spark.read.parquet(snapshot_path(root, epoch))
+        snapshots = spark.read.parquet(root)
     except Exception:
         return None
+    earlier = snapshots.where(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
+    if earlier is None:
+        return None
+    return spark.read.parquet(snapshot_path(root, int(earlier)))
 
 
 def run_merge_stream(spark: SparkSession, source: DataFrame, merge: Merge, root: str,
@@ -47,27 +57,47 @@ def run_merge_stream(spark: SparkSession, source: DataFrame, merge: Merge, root:
     ``stop_after`` stops the query after that many batches (used to check
     that a restart resumes where it stopped).  Returns the last epoch written.
     """
-    state = {"last": -1, "batches": 0}
+    import time
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        prev = _read_snapshot(spark, root, epoch_id - 1)
+    state = {"last": -1, "batches": 0, "running": 0}
+
+    def body(batch: DataFrame, epoch_id: int) -> None:
+        prev = _read_snapshot(spark, root, epoch_id)
         merged = merge(prev, batch)
         merged.write.mode("overwrite").parquet(snapshot_path(root, epoch_id))
         snap = spark.read.parquet(snapshot_path(root, epoch_id))
         if after_batch is not None:
             after_batch(spark, snap)
-        state["last"] = epoch_id
-        state["batches"] += 1
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        # Spark calls made inside the callback would run nested on the stream
+        # thread's stack; a worker thread gets its own JVM thread and stack.
+        from concurrent.futures import ThreadPoolExecutor
+
+        state["running"] += 1
+        try:
+            with ThreadPoolExecutor(max_workers=1) as pool:
+                pool.submit(body, batch, epoch_id).result()
+            state["last"] = epoch_id
+            state["batches"] += 1
+        finally:
+            state["running"] -= 1
 
     query = (source.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     if stop_after is None:
         query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(f"stream stopped with an error: {query.exception()}")
     else:
         while query.isActive and state["batches"] < stop_after:
             query.awaitTermination(0.5)
         query.stop()
+        # The batch function runs in this process: let an interrupted batch
+        # finish before a restart may touch the same snapshot.
+        while state["running"]:
+            time.sleep(0.1)
     return state["last"]
 
 

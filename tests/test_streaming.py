@@ -38,3 +38,22 @@ def test_jobs_stream_any_split(spark, small_dir, scratch_dir):
     want = jobs_lake(read_table(spark, small_dir, "dept_jobs"))
     key = lambda r: tuple((v is None, str(v)) for v in r)
     assert sorted(got.collect(), key=key) == sorted(want.select(*got.columns).collect(), key=key)
+
+
+def test_price_stream_restart_gives_batch_bulletin(spark, small_dir, scratch_dir):
+    from statpanel.plans.cpi import bulletin_from_panel
+    from statpanel.plans.lake import cpi_panel
+    from statpanel.streaming.ingest import ingest_prices
+
+    _landed(spark, small_dir, scratch_dir, "cpi_values", 3)
+    src = read_table(spark, small_dir, "cpi_hierarchy")
+    src.write.parquet(os.path.join(scratch_dir, "cpi_hierarchy.parquet"))
+    root, ckpt = os.path.join(scratch_dir, "p"), os.path.join(scratch_dir, "ckpt_p")
+    ingest_prices(spark, scratch_dir, root, ckpt, stop_after=1, max_files=1)
+    got = ingest_prices(spark, scratch_dir, root, ckpt, max_files=1)
+    panel = cpi_panel(read_table(spark, small_dir, "cpi_values"), src)
+    want = bulletin_from_panel(panel)
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+    lake = spark.read.parquet(root + "_panel")
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(lake.collect(), key=key) == sorted(panel.select(*lake.columns).collect(), key=key)
