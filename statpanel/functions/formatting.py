@@ -84,15 +84,19 @@ def trend_word(c: Column | str) -> Column:
     return F.when(x > 0, "up").when(x < 0, "down").when(x == 0, "flat")
 
 
-def trend_label(c: Column | str) -> Column:
+def trend_label(c: Column | str, two_way: bool = False) -> Column:
     """Marker and signed percent: 1.2345 -> '▲ +1,23%', -0.5 -> '▼ -0,50%', 0 -> '= 0,00%'.
 
     The percent is rounded half away from zero to 2 decimals; the sign
-    follows the rounded value.
+    follows the rounded value.  The two-way form has no flat marker: 0 counts
+    as up.
     """
     x = _col(c)
     r = F.round(x, 2)
     digits = F.regexp_replace(F.format_string("%.2f", F.abs(r)), r"\.", ",")
     sign = F.when(r > 0, "+").when(r < 0, "-").otherwise("")
-    marker = F.when(x > 0, "▲").when(x < 0, "▼").otherwise("=")
+    if two_way:
+        marker = F.when(x < 0, "▼").otherwise("▲")
+    else:
+        marker = F.when(x > 0, "▲").when(x < 0, "▼").otherwise("=")
     return F.when(x.isNotNull(), F.concat(marker, F.lit(" "), sign, digits, F.lit("%")))

@@ -68,3 +68,36 @@ def patch_values(df: DataFrame, patches: DataFrame, keys: Sequence[str], order_c
                             "patched": new.isNotNull()}) \
         .drop("__pos", "__nth", *[f"__{x}_{m}" for x in ("m", "v")
                                   for m in ("old_value", "position", "nth_missing")])
+
+
+def status_gate(df: DataFrame, status_col: str, mode: str = "final", cells_col: str = "cells",
+                n_cells: int = 8, final_word: str = "finalizado") -> DataFrame:
+    """Keep finalised survey rows and drop the status column.
+
+    ``final``: trimmed status equals the final word in any case; ``non_blank``:
+    any non-empty status passes; ``complete``: the row has all ``n_cells``
+    cells.
+    """
+    s = F.col(status_col)
+    if mode == "final":
+        keep = F.lower(F.trim(s)) == final_word
+    elif mode == "non_blank":
+        keep = s.isNotNull() & (F.trim(s) != "")
+    elif mode == "complete":
+        keep = F.size(cells_col) >= n_cells
+    else:
+        raise ValueError(f"unknown status gate: {mode}")
+    return df.where(keep).drop(status_col)
+
+
+def ordered_rows(df: DataFrame, by: Sequence[Column | str], limit: int | None = None,
+                 ordinal_col: str = "ordinal") -> DataFrame:
+    """Sort by several keys with nulls last, optionally keep the first
+    ``limit`` rows, and number them from 1.  With a limit Spark keeps only
+    the top rows per task before the final sort."""
+    order = [(F.col(c) if isinstance(c, str) else c) for c in by]
+    ranked = df.orderBy(*order)
+    if limit is not None:
+        ranked = ranked.limit(limit)
+    w = Window.partitionBy(F.lit(0)).orderBy(*order)
+    return ranked.withColumn(ordinal_col, F.row_number().over(w).cast("int"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from statpanel.functions.formatting import format_amount_es, month_label_es
 from statpanel.functions.text import name_key
+from statpanel.operators.cleaning import ordered_rows
 from statpanel.operators.joins import encode_labels, join_on_keys, month_spine, restrict_to_span
 from statpanel.operators.loads import replace_partitions
 from statpanel.operators.series import latest_n, month_index, period_changes, zscore_by_group
@@ -154,11 +155,8 @@ def top_departments(spark: SparkSession, base_dir: str, n: int = 20) -> DataFram
     month = lake.where(F.col("period") == latest)
     per_dept = month.groupBy("department_id").agg(F.sum("jobs").alias("jobs"),
                                                   F.max("period").alias("period"))
-    top = per_dept.orderBy(F.col("jobs").desc_nulls_last(), F.col("department_id")).limit(n)
-    w = Window.partitionBy(F.lit(0)).orderBy(F.col("jobs").desc_nulls_last(),
-                                             F.col("department_id"))
-    return top.select(F.row_number().over(w).cast("int").alias("ordinal"), "department_id",
-                      "period", "jobs")
+    top = ordered_rows(per_dept, [F.col("jobs").desc_nulls_last(), F.col("department_id")], n)
+    return top.select("ordinal", "department_id", "period", "jobs")
 
 
 # ---------------------------------------------------------------- regional marts

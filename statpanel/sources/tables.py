@@ -109,3 +109,24 @@ def read_csv_extracts(spark: SparkSession, path: str, schema: T.StructType,
         df = df.withColumn("source_file",
                            F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
     return df.select(*names)
+
+
+def table_scan(spark: SparkSession, source: str, columns: list[str] | None = None,
+               predicate: str | None = None, jdbc: dict[str, str] | None = None) -> DataFrame:
+    """Read a catalog table or view, or a database table over JDBC.
+
+    ``columns`` prune the read and ``predicate`` (SQL text) filters it; both
+    reach the source (Parquet pushdown, or the JDBC query).  For JDBC, pass
+    the connection options in ``jdbc`` (url, user, ...) and, for a parallel
+    read, ``partitionColumn``, ``lowerBound``, ``upperBound`` and
+    ``numPartitions``.
+    """
+    if jdbc is None:
+        df = spark.table(source)
+    else:
+        df = spark.read.format("jdbc").options(dbtable=source, **jdbc).load()
+    if columns:
+        df = df.select(*columns)
+    if predicate:
+        df = df.where(predicate)
+    return df
