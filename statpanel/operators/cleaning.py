@@ -41,7 +41,7 @@ def patch_values(df: DataFrame, patches: DataFrame, keys: Sequence[str], order_c
     'position' or 'nth_missing'), ``match`` (the old value, the 1-based
     position in ``order_col`` order, or n for the nth null value) and
     ``new_value``.  Adds ``patched`` (true where a correction applied).  The
-    patch table is small and hand-kept, so it is broadcast.
+    patch table has no fixed size, so the join strategy is left to AQE.
     """
     w = Window.partitionBy(*keys).orderBy(order_col)
     missing = F.when(F.col(value_col).isNull(), 1).otherwise(0)
@@ -51,8 +51,8 @@ def patch_values(df: DataFrame, patches: DataFrame, keys: Sequence[str], order_c
                         F.sum(missing).over(w.rowsBetween(Window.unboundedPreceding, 0))
                         .cast("double")),
     })
-    p = F.broadcast(patches.select(*keys, "mode", F.col("match").cast("double").alias("match"),
-                                   F.col("new_value").cast("double").alias("new_value")))
+    p = patches.select(*keys, "mode", F.col("match").cast("double").alias("match"),
+                       F.col("new_value").cast("double").alias("new_value"))
     out = ranked
     for mode, col in (("old_value", F.col(value_col).cast("double")), ("position", F.col("__pos")),
                       ("nth_missing", F.col("__nth"))):
