@@ -142,3 +142,23 @@ def fx_asof_cpi(spark: SparkSession, base_dir: str) -> DataFrame:
     return j.select("source", "day", "sell", "cpi_period",
                     F.datediff("day", "cpi_period").cast("int").alias("distance_days"), "cpi",
                     real.alias("real_sell"))
+
+
+# Exchange-rate series of the daily gap table, the official rate first.
+GAP_SERIES = ["oficial", "mayorista", "blue", "mep", "ccl"]
+
+
+def fx_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily gap of the parallel and market rates to the official rate.
+
+    Per day and series the rate is the mean sell over the quoting houses with
+    a sell; ``<series>_gap_pct`` = 100 x (rate / official - 1), null when
+    either is missing or the official rate is 0.  One row per day with any
+    quote.
+    """
+    quotes = read_current_quotes(spark, base_dir).where(F.col("series").isin(GAP_SERIES))
+    wide = quotes.groupBy("day").pivot("series", GAP_SERIES).agg(F.avg("sell"))
+    official = F.col("oficial")
+    gaps = {f"{s}_gap_pct": F.when(official != 0, (F.col(s) / official - 1.0) * 100.0)
+            for s in GAP_SERIES[1:]}
+    return wide.withColumns(gaps).select("day", *GAP_SERIES, *gaps)

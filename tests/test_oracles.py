@@ -76,6 +76,7 @@ JOBS = {
     "fx_new_keys": fx.fx_new_keys,
     "fx_asof_cpi": fx.fx_asof_cpi,
     "cut_decimals": fx.fx_cut_decimals,
+    "fx_gap": fx.fx_gap,
     "load_summary": marts.load_summary,
     "monthly_indicator_grid": marts.monthly_indicator_grid,
     "series_export": marts.series_export,
