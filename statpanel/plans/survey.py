@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from statpanel.functions.formatting import cut_decimals
 from statpanel.functions.parsing import (implied_decimals as implied, parse_day_first,
                                          parse_month_es, parse_percent_es, parse_rate_es)
+from statpanel.operators.cleaning import status_gate
 from statpanel.session import table_path
 from statpanel.sinks import write_table
 from statpanel.sources.ragged import explode_cells, name_cells
@@ -59,7 +60,7 @@ def survey_table(rows: DataFrame) -> DataFrame:
     named = name_cells(rows, SURVEY_FIELDS)
     t = F.trim(F.col("load_date"))
     day = F.when(t.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(t, "d/M/yyyy"))
-    return named.where(status_is_final(F.col("status"))).select(
+    return status_gate(named, "status", "final").select(
         "doc_id", "row_no", F.trim("area").alias("area"), _digits(F.col("year")).alias("year"),
         _digits(F.col("quarter")).alias("quarter"), day.alias("load_date"),
         parse_rate_es("activity").alias("activity_rate"),
