@@ -439,3 +439,17 @@ def cell_numbers_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every workbook cell read as a Spanish-style number, or null."""
     cells = read_table(spark, base_dir, "sheet_cells")
     return cells.select("doc_id", "sheet", "row", "col", parse_number_es("text").alias("number"))
+
+
+def real_retail_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly, yearly and year-to-date change (percent) of every retail series
+    at constant prices (national rows excluded), per workbook, area and
+    measure; null when a base month is absent, null or 0."""
+    panel = read_retail_panel(spark, base_dir)
+    cpi = cpi_panel(read_table(spark, base_dir, "cpi_values"),
+                    read_table(spark, base_dir, "cpi_hierarchy"))
+    real = real_sales(panel, cpi)
+    keys = ["doc_id", "province_id", "region_id", "measure"]
+    ch = period_changes(real, keys, "period", "real_value")
+    return ch.select("doc_id", "province_id", "region_id", "period", "measure", "real_value",
+                     "mom_pct", "yoy_pct", "ytd_pct")

@@ -26,6 +26,7 @@ JOBS = {
     "cpi_upsert": cpi.cpi_upsert,
     "retail_panel_load": retail.retail_panel_load,
     "real_retail_sales": retail.real_retail_sales,
+    "real_retail_changes": retail.real_retail_changes,
     "retail_sales_correlation": retail.retail_sales_correlation,
     "retail_sales_zscore": retail.retail_sales_zscore,
     "retail_log_rates": retail.retail_log_rates,
