@@ -18,4 +18,13 @@ Layout:
 * ``streaming``  - incremental ingestion with Structured Streaming.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run in Python workers (pandas UDFs, grouped
+# and partition maps) are shipped by value, so executors need no copy of the
+# package on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["functions", "operators", "sources", "plans", "streaming", "session"]
