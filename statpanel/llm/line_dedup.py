@@ -29,7 +29,7 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 LINES = pa.schema([("line", pa.binary()), ("doc_key", pa.int64()), ("text_key", pa.int64()),
                    ("places", pa.list_(pa.int32())), ("n_lines", pa.int32())])
 LINES_DDL = "line binary, doc_key long, text_key long, places array<int>, n_lines int"
-MARKED = pa.schema([*LINES, ("open", pa.bool_())])
+MARKED = pa.schema([*LINES, ("open", pa.bool_()), ("new_doc", pa.int32())])
 
 
 def _code_points(raw: bytes) -> int:
@@ -60,7 +60,8 @@ def _shared(min_docs: int):
                 yield from zip(*(c.to_pylist() for c in batch.columns))
 
         def marked(rows: list, is_open: bool) -> pa.RecordBatch:
-            return arrow_batch(MARKED, **dict(zip(LINES.names, zip(*rows))), open=[is_open] * len(rows))
+            new = [int(i == 0 or r[:2] != rows[i - 1][:2]) for i, r in enumerate(rows)]
+            return arrow_batch(MARKED, **dict(zip(LINES.names, zip(*rows))), open=[is_open] * len(rows), new_doc=new)
 
         first, held, drops = True, [], []
         for _, run in groupby(stream(), itemgetter(0)):
@@ -108,10 +109,10 @@ def shared_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     lines = stored(keyed_texts(docs, doc_id, text).mapInArrow(_line_rows(min_chars), LINES_DDL), "lines")
     order = ["line", F.desc("doc_key")]
     marked = stored(lines.repartitionByRange(partitions(docs), *order).sortWithinPartitions(*order)
-                    .mapInArrow(_shared(min_docs), LINES_DDL + ", open boolean"), "shared-lines")
+                    .mapInArrow(_shared(min_docs), LINES_DDL + ", open boolean, new_doc int"), "shared-lines")
     held = marked.where("open")
-    # At most two lines of each partition are open.
-    totals = F.broadcast(held.groupBy("line").agg(F.countDistinct("doc_key").alias("n_docs"),
+    # At most two lines of each partition are open, and a document's rows for a line share a partition.
+    totals = F.broadcast(held.groupBy("line").agg(F.sum("new_doc").alias("n_docs"),
                                                   F.max("doc_key").alias("last_doc")))
     drops = marked.where("not open").unionByName(
         held.join(totals, "line").where(f"n_docs >= {int(min_docs)} and doc_key < last_doc")

@@ -180,11 +180,14 @@ def rule_verdicts(docs: DataFrame, min_words: int = 50, most_repeated: float = 0
     found = stored(grouped.groupBy("level", "lang", "source").applyInPandas(
         _estimates(share, floor),
         "level int, lang string, source string, n long, mean array<double>, white array<double>"), "estimates")
-    for level, on in ((2, ["lang", "source"]), (1, ["lang"]), (0, [])):
-        part = found.where((F.col("level") == level) & (F.lit(level == 0) | (F.col("n") >= min_group))) \
+    for level, on in ((2, ["lang", "source"]), (1, ["lang"])):
+        part = found.where((F.col("level") == level) & (F.col("n") >= min_group)) \
             .select(*on, F.struct("mean", "white").alias(f"e{level}"))
-        rated = rated.join(part, on, "left") if on else rated.join(F.broadcast(part), F.lit(True), "left")  # one row
-    rated = rated.withColumn("e", F.coalesce("e2", "e1", "e0"))
+        rated = rated.join(part, on, "left")
+    whole = found.where("level = 0").first()  # one row, or none without any passing document
+    numbers = lambda x: F.array(*map(F.lit, x))
+    e0 = F.struct(numbers(whole.mean).alias("mean"), numbers(whole.white).alias("white")) if whole else F.lit(None)
+    rated = rated.withColumn("e", F.coalesce("e2", "e1", e0))
     away = [F.col("x")[i] - F.col("e.mean")[i] for i in range(n)]
     rows = [sum((F.col("e.white")[n * j + i] * away[i] for i in range(j + 1)), F.lit(0.0)) for j in range(n)]
     distance = sum((r * r for r in rows), F.lit(0.0))

@@ -7,12 +7,13 @@ files are reduced to lengths and digests, so that results can be compared.
 from __future__ import annotations
 
 import hashlib
+import os
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.llm import line_dedup, quality_neighbours, quality_rules, simhash_dedup
+from statpanel.llm import line_dedup, packing, quality_neighbours, quality_rules, simhash_dedup
 from statpanel.llm.common import id_back, with_edits
 from statpanel.session import table_file
 
@@ -66,3 +67,13 @@ def neighbour_quality(spark: SparkSession, base_dir: str) -> DataFrame:
         id_back(F.col("doc_key")).alias("doc_id"),
         F.coalesce(quality_neighbours.held_out(id_back(F.col("doc_key"))), F.lit(False)).alias("held_out"),
         "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's token pieces with their places in sequences of 1,024 ids.
+    The vocabulary file lies in the folder that TOKENIZER_DIR names."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(_table(spark, base_dir, "documents"), vocabulary, capacity=1024, end_id=2)
+    return packing.packed(pieces, capacity=1024).select(
+        id_back(F.col("doc_key")).alias("doc_id"), "piece", "start", F.col("length").cast("long").alias("length"),
+        "ids_crc32", "sequence_id", "offset")
