@@ -140,6 +140,5 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     """``docs`` with the lines dropped from its texts; all rows and columns stay."""
     edits = shared_line_bitmaps(docs, min_chars, min_docs, doc_id, text)
     return (with_edits(docs, edits, doc_id, text)
-            .withColumn(text, F.when(F.col("_edit_keep").isNull(), F.col(text))
-                        .otherwise(F.arrow_udf(_kept_text, "string")(F.col(text), F.col("_edit_keep"))))
+            .withColumn(text, F.arrow_udf(_kept_text, "string")(F.col(text), F.col("_edit_keep")))
             .select(*docs.columns))

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.llm import line_dedup, packing, quality_neighbours, quality_rules, simhash_dedup
+from statpanel.llm import (line_dedup, packing, passage_dedup, quality_neighbours, quality_rules,
+                           simhash_dedup, substring_dedup)
 from statpanel.llm.common import id_back, with_edits
 from statpanel.session import table_file
 
@@ -77,3 +78,40 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return packing.packed(pieces, capacity=1024).select(
         id_back(F.col("doc_key")).alias("doc_id"), "piece", "start", F.col("length").cast("long").alias("length"),
         "ids_crc32", "sequence_id", "offset")
+
+
+def _passage_digest(text: pa.Array, spans: pa.Array) -> pa.Array:
+    rows = []
+    for body, found in zip(text.to_pylist(), spans.to_pylist()):
+        n, kept = passage_dedup.kept_words((body or "").encode(), found, 50)
+        rows.append({"n_words": n, "n_removed": n - len(kept), "kept_sha256": hashlib.sha256(b" ".join(kept)).hexdigest()})
+    return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())]))
+
+
+def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document holds: words
+    before, words removed and a digest of what stays, per document."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    digest = F.arrow_udf(_passage_digest, "n_words long, n_removed long, kept_sha256 string")
+    return (with_edits(docs, passage_dedup.repeated_passages(docs, width=50))
+            .select("doc_id", digest("text", "_edit_spans").alias("d")).select("doc_id", "d.*"))
+
+
+def _substring_digest(text: pa.Array, spans: pa.Array) -> pa.Array:
+    rows = []
+    for body, found in zip(text.to_pylist(), spans.to_pylist()):
+        raw = (body or "").encode()
+        runs, kept = substring_dedup.kept_bytes(raw, found, 100)
+        rows.append({"n_bytes": len(raw), "n_removed": len(raw) - len(kept), "n_spans": runs,
+                     "kept_sha256": hashlib.sha256(kept).hexdigest()})
+    return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
+                                     ("kept_sha256", pa.string())]))
+
+
+def repeated_substrings_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strings of 100 bytes or more that start earlier in the corpus: bytes
+    before, bytes and runs removed, and a digest of what stays, per document."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    digest = F.arrow_udf(_substring_digest, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return (with_edits(docs, substring_dedup.repeated_substrings(docs, width=100))
+            .select("doc_id", digest("text", "_edit_spans").alias("d")).select("doc_id", "d.*"))
