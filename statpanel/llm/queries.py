@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.llm import (line_dedup, packing, passage_dedup, quality_neighbours, quality_rules,
-                           simhash_dedup, substring_dedup)
+from statpanel.llm import (chat_format, line_dedup, packing, passage_dedup, piece_encoding,
+                           quality_neighbours, quality_rules, simhash_dedup, substring_dedup,
+                           vector_search)
 from statpanel.llm.common import id_back, with_edits
 from statpanel.session import table_file
 
@@ -115,3 +116,41 @@ def repeated_substrings_removed(spark: SparkSession, base_dir: str) -> DataFrame
     digest = F.arrow_udf(_substring_digest, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     return (with_edits(docs, substring_dedup.repeated_substrings(docs, width=100))
             .select("doc_id", digest("text", "_edit_spans").alias("d")).select("doc_id", "d.*"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, by cosine."""
+    vectors = vector_search.usable_vectors(_table(spark, base_dir, "embeddings"))
+    return vector_search.nearest_vectors(vector_search.build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def formatted_chat_digests(rows: DataFrame) -> DataFrame:
+    """Format conversations given as (conv_id, turn, role, text) rows and read
+    them back: turns, and the texts under the loss mask, as digests.
+
+    Null turns come first; rows with one turn number are ordered by role and text.
+    """
+    empty = lambda c: F.coalesce(F.col(c), F.lit("")).alias(c)
+    turns = F.sort_array(F.collect_list(F.struct("turn", empty("role"), empty("text"))))
+    records = rows.groupBy("conv_id").agg(turns.alias("turns")).withColumn(
+        "turns", F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))))
+    text = chat_format.formatted(chat_format.canonical_turns(records, "conv_id"), "conv_id").withColumns({
+        "read": chat_format.read_turns(F.col("formatted")),
+        "trained": F.array_join(chat_format.read_loss(F.col("formatted"), F.col("loss")), "")})
+    lines = F.transform("read", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    digest = lambda c: F.sha2(c.cast("binary"), 256)
+    return text.select("conv_id", F.size("read").cast("long").alias("n_turns"),
+                       digest(F.array_join(lines, "")).alias("turns_sha256"),
+                       F.length("trained").cast("long").alias("loss_chars"), digest(F.col("trained")).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def encoded_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document encoded with a 32,000-piece model and decoded again:
+    number and checksum of its ids, and whether the text came back.  The model
+    lies in the folder that TOKENIZER_DIR names."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_encoding.encoded_texts(_table(spark, base_dir, "documents"), model)
+    return piece_encoding.decoded_texts(encoded, model).select(
+        id_back(F.col("doc_key")).alias("doc_id"), (F.length("ids") / 4).cast("long").alias("n_ids"),
+        F.crc32("ids").alias("ids_crc32"), (F.xxhash64("text") == F.col("text_key")).alias("came_back"))
