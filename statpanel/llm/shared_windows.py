@@ -80,7 +80,7 @@ def _blocks(cut: Callable, buckets: int, within_doc: bool):
 
 
 def _squeezed(raw: bytes) -> bytes:
-    return pa.compress(raw, codec="zstd", asbytes=True) if raw else b""
+    return pa.Codec("zstd", compression_level=3).compress(raw, asbytes=True) if raw else b""
 
 
 def _opened(docs: bytes, runs: bytes, texts: bytes, size: int) -> tuple[np.ndarray, np.ndarray, bytes]:
@@ -187,10 +187,10 @@ def repeated_windows(texts: DataFrame, cut: Callable, classes: Callable, within_
     ``texts`` has the columns of ``keyed_texts``.  Earlier means in a smaller
     document, or with ``within_doc`` also at a smaller place of the same one.
     """
-    buckets = 4 * partitions(texts)
+    buckets = partitions(texts)
     spans = (texts.mapInArrow(_blocks(cut, buckets, within_doc),
                               "bucket int, docs binary, runs binary, texts binary, size long")
-             .repartition(partitions(texts), "bucket")
+             .repartitionById(buckets, F.col("bucket"))
              .mapInArrow(_repeats(classes, within_doc, most_bytes),
                          "doc_key long, text_key long, start int, count int"))
     return spans.groupBy(*KEYS).agg(F.collect_list(F.struct("start", "count")).alias("spans"))

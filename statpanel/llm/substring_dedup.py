@@ -10,6 +10,8 @@ are still together begin with the same string.
 
 from __future__ import annotations
 
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,42 +23,66 @@ from statpanel.llm.shared_windows import RUN, covered, mixed, repeated_windows,
 CHUNK = 1 << 20
 
 
-def _cut(width: int, gram: int = 16):
-    low = np.uint64((1 << 31) - 1)
+GRAM = 12
+LOW = np.uint64((1 << 31) - 1)
+
+
+def gram_hashes(text: np.ndarray) -> np.ndarray:
+    """A 33-bit hash of the 12 bytes from each place on, in the upper bits."""
+    part = text.astype(np.uint64)
+    for step in (1, 2, 4):
+        part = part[:-step] | part[step:] << np.uint64(8 * step)
+    return mixed(mixed(part[:8 - GRAM]) + part[GRAM - 8:]) & ~LOW
+
+
+def _cut(width: int):
 
     def runs(body: bytes) -> tuple[np.ndarray, list[bytes]]:
         found, strings = [np.empty(0, RUN)], []
         for begin in range(0, len(body) - width + 1, CHUNK):
-            part = np.frombuffer(body, np.uint8, min(CHUNK + width - 1, len(body) - begin), begin).astype(np.uint64)
-            for step in (1, 2, 4):
-                part = part[:-step] | part[step:] << np.uint64(8 * step)
-            hashes = mixed(mixed(part[:8 - gram]) + part[gram - 8:]) & ~low
+            hashes = gram_hashes(np.frombuffer(body, np.uint8, min(CHUNK + width - 1, len(body) - begin), begin))
             at = np.arange(len(hashes), dtype=np.uint64)
-            left = sliding_min(hashes | at, width - gram + 1)
-            right = sliding_min(hashes | low - at, width - gram + 1)
-            edges = np.flatnonzero(np.r_[True, (left[1:] ^ left[:-1]) > low, True])
+            left = sliding_min(hashes | at, width - GRAM + 1)
+            right = sliding_min(hashes | LOW - at, width - GRAM + 1)
+            edges = np.flatnonzero(np.r_[True, (left[1:] ^ left[:-1]) > LOW, True])
             a, b = edges[:-1], edges[1:]
             rows = np.zeros(len(a), RUN)
-            rows["key"], rows["start"], rows["count"] = mixed(left[a] & ~low) >> np.uint64(32), a + begin, b - a
+            rows["key"], rows["start"], rows["count"] = mixed(left[a] & ~LOW) >> np.uint64(32), a + begin, b - a
             rows["size"] = b - a + width - 1
-            rows["loops"] = (left[a] & low) != low - (right[b - 1] & low)
+            rows["loops"] = (left[a] & LOW) != LOW - (right[b - 1] & LOW)
             found.append(rows)
             strings += [body[i:j] for i, j in zip((a + begin).tolist(), (b + begin + width - 1).tolist())]
         return np.concatenate(found), strings
     return runs
 
 
+def places_in_order(values: np.ndarray, most: int) -> np.ndarray:
+    """Like a stable argsort of values from 0 to ``most``; sorting value and
+    place in one number is several times faster."""
+    bits = len(values).bit_length()
+    if most >> (63 - bits):
+        return np.argsort(values, kind="stable")
+    packed = values << bits | np.arange(len(values))
+    packed.sort()
+    return packed & ((1 << bits) - 1)
+
+
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Places of all suffixes, ordered by their first ``depth`` symbols (below 512) or more."""
-    padded, done = np.concatenate([text, np.zeros(7, text.dtype)]).astype(np.int64), 7
-    key = sum(padded[i:i + len(text)] << 9 * (6 - i) for i in range(7))
-    rank = np.unique(key, return_inverse=True)[1]
-    while done < depth and rank.max(initial=0) + 1 < len(rank):
-        after = np.zeros_like(rank)
-        after[:-done] = rank[done:] + 1
-        rank = np.unique(rank * (len(rank) + 1) + after, return_inverse=True)[1]
+    n, done = len(text), 4
+    padded = np.concatenate([text, np.zeros(3, text.dtype)]).astype(np.int64)
+    key, most = sum(padded[i:i + n] << 9 * (3 - i) for i in range(4)), 1 << 36
+    while True:
+        order = places_in_order(key, most)
+        ranked = key[order]
+        new = np.concatenate([[0], ranked[1:] != ranked[:-1]])
+        if done >= depth or new.sum() == n - 1:
+            return order
+        rank = np.empty(n, np.int64)
+        rank[order] = np.cumsum(new)
+        key, most = rank * (n + 1), (n + 1) ** 2
+        key[:-done] += rank[done:] + 1
         done *= 2
-    return np.argsort(rank, kind="stable")
 
 
 def prefix_classes(text: np.ndarray, depth: int) -> np.ndarray:
@@ -84,7 +110,7 @@ def prefix_classes(text: np.ndarray, depth: int) -> np.ndarray:
         if not len(members):
             break
         target = step[members]
-        turn = np.argsort(target)
+        turn = places_in_order(target, n)
         target, interval, symbol = target[turn], interval[turn], before[members][turn]
         edge = np.flatnonzero(np.r_[True, (interval[1:] != interval[:-1]) | (symbol[1:] != symbol[:-1]), True])
         low, high = target[edge[:-1]], target[edge[1:] - 1] + 1
@@ -94,9 +120,44 @@ def prefix_classes(text: np.ndarray, depth: int) -> np.ndarray:
     return np.cumsum(border[:-1])[place]
 
 
+def may_share(strings: list[bytes], width: int) -> np.ndarray:
+    """Which strings can have a window in common with another one.
+
+    A common window lies around the same least gram in both, and so holds the
+    gram with at least half of the rest on one side of it.
+    """
+    lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+    start = np.cumsum(lengths) - lengths
+    hashes = gram_hashes(np.frombuffer(b"".join(strings) + bytes(GRAM), np.uint8))[:lengths.sum()]
+    inside = np.arange(len(hashes)) - np.repeat(start, lengths)
+    hashes[inside > np.repeat(lengths - GRAM, lengths)] = ~np.uint64(0)
+    number, place = np.repeat(np.arange(len(strings)), lengths), inside
+    least = hashes == np.repeat(np.minimum.reduceat(hashes, start), lengths)
+    half = (width - GRAM) // 2
+    owner: dict[tuple[bool, bytes], int] = {}
+    found = np.zeros(len(strings), bool)
+    for i, at in zip(number[least].tolist(), place[least].tolist()):
+        text = strings[i]
+        for side, part in ((False, text[at - half:at + GRAM] if at >= half else b""), (True, text[at:at + GRAM + half])):
+            if len(part) == GRAM + half:
+                first = owner.setdefault((side, part), i)
+                if first != i:
+                    found[i] = found[first] = True
+    many = np.bincount(number[least], minlength=len(strings)) > 1  # such a string can repeat its own windows
+    return found | many
+
+
 def _extended_windows(width: int):
     def classes(strings: list[bytes], counts: np.ndarray) -> np.ndarray:
+        compared = may_share(strings, width)
+        result = -1 - np.arange(counts.sum())  # windows of the others are all different
+        result[np.repeat(compared, counts)] = extended(list(compress(strings, compared)), counts[compared])
+        return result - result.min()
+
+    def extended(strings: list[bytes], counts: np.ndarray) -> np.ndarray:
         text = np.zeros(sum(map(len, strings)) + len(strings), np.int16)
+        if not len(text):
+            return np.empty(0, np.int64)
         lengths = counts + width - 1
         start = np.cumsum(lengths + 1) - lengths - 1
         inside = np.ones(len(text), bool)
