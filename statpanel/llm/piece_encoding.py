@@ -11,7 +11,7 @@ and exactly one piece passes at each position.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -27,7 +27,7 @@ from statpanel.llm.substring_dedup import suffix_order
 MARK = "▁".encode()
 CHUNKS = regex.compile(r"▁*[^▁]+|▁+")
 KNOWN_CHUNKS = 400_000
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 
 
 class Pieces(NamedTuple):
@@ -103,8 +103,8 @@ def stay_apart(pieces: Pieces, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return result
 
 
-def encode_chunks(pieces: Pieces, chunks: list[bytes]) -> list[np.ndarray]:
-    """The ids of each chunk."""
+def encode_chunks(pieces: Pieces, chunks: list[bytes]) -> list[bytes]:
+    """The ids of each chunk as little-endian 32-bit numbers."""
     text = np.frombuffer(b"\0".join(chunks) + b"\0", np.uint8)
     lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
     start = np.cumsum(lengths + 1) - lengths - 1
@@ -128,7 +128,7 @@ def encode_chunks(pieces: Pieces, chunks: list[bytes]) -> list[np.ndarray]:
     at = np.concatenate([at, other])
 
     offset = at - np.repeat(start, lengths + 1)[at]
-    turn = np.argsort(offset, kind="stable")
+    turn = np.argsort(offset.astype(np.uint16) if lengths.max() < 1 << 16 else offset, kind="stable")
     at, end, piece = at[turn], end[turn], piece[turn]
     last, back = np.full(len(text) + 1, -1), np.zeros(len(text) + 1, np.int64)
     edges = np.flatnonzero(np.r_[True, np.diff(offset[turn]) > 0, True])
@@ -153,39 +153,51 @@ def encode_chunks(pieces: Pieces, chunks: list[bytes]) -> list[np.ndarray]:
     chunk, number, place = chunk[turn], number[turn], place[turn]
     ids = np.append(pieces.ids, 0)[number]
     cuts = np.searchsorted(chunk, np.arange(len(chunks) + 1)).tolist()
-    out = [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+    raw = ids.astype("<u4").tobytes()
+    out = [raw[4 * a:4 * b] for a, b in zip(cuts[:-1], cuts[1:])]
     for c in np.unique(chunk[number == unknown]).tolist():
         a, b = cuts[c], cuts[c + 1]
-        out[c] = np.array(list(chain.from_iterable(
+        out[c] = _packed(chain.from_iterable(
             map(pieces.byte_ids.__getitem__, text[back[p]:p].tolist()) if n == unknown else [i]
-            for i, n, p in zip(ids[a:b].tolist(), number[a:b].tolist(), place[a:b].tolist()))), np.uint32)
+            for i, n, p in zip(ids[a:b].tolist(), number[a:b].tolist(), place[a:b].tolist())))
     return out
 
 
-def _stepwise(pieces: Pieces, chunk: str) -> np.ndarray:
+def _packed(ids: Iterable[int]) -> bytes:
+    return np.array(list(ids), "<u4").tobytes()
+
+
+def _stepwise(pieces: Pieces, chunk: str) -> bytes:
     """For chunks that begin with several space marks, whose pieces have equal scores."""
     numbers = dict(zip(pieces.texts, pieces.ids.tolist()))
     symbols = [s.encode() for s in merged(list(chunk), pieces.scores)[0]]
-    return np.array(list(chain.from_iterable([numbers[s]] if s in numbers else [pieces.byte_ids[b] for b in s]
-                                             for s in symbols)), np.uint32)
+    return _packed(chain.from_iterable([numbers[s]] if s in numbers else [pieces.byte_ids[b] for b in s] for s in symbols))
+
+
+def chunks_of(text: str) -> list[str]:
+    """The text's chunks without their first space mark."""
+    if not text:
+        return []
+    if "  " in text or "▁" in text or text[0] == " " or text[-1] == " ":
+        return [c[1:] for c in CHUNKS.findall("▁" + text.replace(" ", "▁"))]
+    return text.split(" ")
 
 
 def encode_texts(pieces: Pieces, texts: list[str], known: dict[str, bytes]) -> list[bytes]:
-    """Each text's ids as little-endian 32-bit numbers; ``known`` keeps encoded chunks."""
-    cut = [CHUNKS.findall("▁" + t.replace(" ", "▁")) if t else [] for t in texts]
+    """Each text's ids; ``known`` keeps the ids of chunks between calls."""
+    cut = [chunks_of(t) for t in texts]
     if len(known) > KNOWN_CHUNKS:
         known.clear()
-    new = [c for c in dict.fromkeys(chain.from_iterable(cut)) if c not in known]
-    for c in [c for c in new if c.startswith("▁▁")]:
-        known[c] = _stepwise(pieces, c).tobytes()
+    new = [c for c in set(chain.from_iterable(cut)) if c not in known]
+    known.update((c, _stepwise(pieces, "▁" + c)) for c in new if c.startswith("▁"))
     group, size = [], 0
-    for c in chain((c for c in new if c not in known), [None]):
+    for c in chain((c for c in new if not c.startswith("▁")), [None]):
         if group and (c is None or size > GROUP_BYTES):
-            known.update(zip(group, (x.astype("<u4").tobytes() for x in encode_chunks(pieces, [g.encode() for g in group]))))
+            known.update(zip(group, encode_chunks(pieces, [MARK + g.encode() for g in group])))
             group, size = [], 0
         if c is not None:
             group.append(c)
-            size += len(c) + 1
+            size += len(c) + 4
     return [b"".join(map(known.__getitem__, c)) for c in cut]
 
 
@@ -194,7 +206,7 @@ def _encode_rows(shared):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, known = Pieces(*shared.value), {}
-        for batch in sliced(batches):
+        for batch in sliced(batches, 4 << 20):
             texts = [b.decode() for b in batch["body"].to_pylist()]
             yield arrow_batch(schema, doc_key=batch["doc_key"], text_key=batch["text_key"],
                               ids=encode_texts(pieces, texts, known))
