@@ -40,7 +40,7 @@ def patch_values(df: DataFrame, patches: DataFrame, keys: Sequence[str], order_c
     ``patches`` has the series ``keys`` plus ``mode`` ('old_value',
     'position' or 'nth_missing'), ``match`` (the old value, the 1-based
     position in ``order_col`` order, or n for the nth null value) and
-    ``new_value``.  Adds ``patched`` (true where a correction applied).  The
+    ``new_value``; of several patches for one match the largest value counts.  Adds ``patched`` (true where a correction applied).  The
     patch table has no fixed size, so the join strategy is left to AQE.
     """
     w = Window.partitionBy(*keys).orderBy(order_col)
@@ -56,7 +56,8 @@ def patch_values(df: DataFrame, patches: DataFrame, keys: Sequence[str], order_c
     out = ranked
     for mode, col in (("old_value", F.col(value_col).cast("double")), ("position", F.col("__pos")),
                       ("nth_missing", F.col("__nth"))):
-        sub = p.where(F.col("mode") == mode).select(
+        once = p.where(F.col("mode") == mode).groupBy(*keys, "match").agg(F.max("new_value").alias("new_value"))
+        sub = once.select(
             *[F.col(k).alias("__k_" + k) for k in keys], F.col("match").alias("__m_" + mode),
             F.col("new_value").alias("__v_" + mode))
         cond = col == F.col("__m_" + mode)

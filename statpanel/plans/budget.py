@@ -25,8 +25,8 @@ def statement_records(docs: DataFrame, year: int = STATEMENT_YEAR) -> DataFrame:
     line; the last line of a group wins and an absent group is 0.  Every
     document is parsed on its own, so nothing carries between documents."""
     lines = text_lines(docs)
-    tokens = F.split(F.trim(F.col("line")), r"\s+")
-    month_re = "(" + "|".join(MONTH_NAMES_ES) + ")"
+    tokens = F.split(F.regexp_replace("line", r"^\s+|\s+$", ""), r"\s+")
+    month_re = r"(?U)\b(" + "|".join(MONTH_NAMES_ES) + r")\b"
     month_map = F.create_map(*[x for k, v in MONTH_NAMES_ES.items() for x in (F.lit(k), F.lit(v))])
     tagged = lines.select(
         "doc_id", "line_no", "line",
@@ -42,7 +42,7 @@ def statement_records(docs: DataFrame, year: int = STATEMENT_YEAR) -> DataFrame:
     month_name = F.regexp_extract(F.lower(F.col("ministerio.line")), month_re, 1)
     return per_doc.select(
         "doc_id", F.lit(year).cast("int").alias("year"), month_map[month_name].cast("int").alias("month"),
-        first_integer(F.col("line5")).cast("int").alias("jurisdiction"),
+        first_integer(F.col("line5")).try_cast("int").alias("jurisdiction"),
         *[F.coalesce(F.col(f"g{c}.amount"), F.lit(0.0)).alias(name)
           for c, name in SPENDING_GROUPS.items()])
 

@@ -270,12 +270,16 @@ def basket_frame(region_periods: DataFrame) -> DataFrame:
                     .alias("area_id")))
 
 
-def deflators_from_panel(panel: DataFrame) -> DataFrame:
+def deflators_from_panel(panel: DataFrame, region_periods: DataFrame | None = None) -> DataFrame:
     """Deflator per region, month and retail measure: the plain mean of the
-    basket's subdivision indices, null if any component is missing or null."""
-    region_periods = (panel.where(F.col("area_id").isin(REGION_AREAS))
-                      .select(F.col("area_id").cast("int").alias("region_id"), "period")
-                      .distinct())
+    basket's subdivision indices, null if any component is missing or null.
+
+    ``region_periods`` names the regions and months to cover, by default those
+    of the regional price series."""
+    if region_periods is None:
+        region_periods = (panel.where(F.col("area_id").isin(REGION_AREAS))
+                          .select(F.col("area_id").cast("int").alias("region_id"), "period")
+                          .distinct())
     comps = basket_frame(region_periods)
     vals = panel.select("area_id", "subdivision_id", "period", "value")
     j = comps.join(vals, ["area_id", "subdivision_id", "period"], "left")
@@ -324,8 +328,8 @@ def inflation_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
               .agg(F.min("fp").alias("start"), F.max("np").alias("end")))
     names = F.array(*[F.lit(f"area_{a}") for a in range(1, 8)], F.lit("forecast"))
     spine = (bounds.select(F.greatest(F.col("start"), F.lit("2017-01-01").cast("date")).alias("s"),
-                           "end", F.explode(names).alias("series"))
-             .where(F.col("s") <= F.col("end"))
+                           "start", "end", F.explode(names).alias("series"))
+             .where(F.col("start").isNotNull() & (F.col("s") <= F.col("end")))
              .select("series", F.explode(F.sequence("s", "end", F.expr("INTERVAL 1 MONTH")))
                      .alias("period")))
     path = spine.join(rates, ["series", "period"], "left")

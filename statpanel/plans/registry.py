@@ -38,7 +38,7 @@ def data_rows(pages: DataFrame) -> DataFrame:
         "page_id", "row", F.col("col").alias("month"),
         F.regexp_replace(F.col("text"), r"\.", "").alias("digits"))
     counts = counts.where(F.col("digits").rlike(r"^\d+$")).withColumn(
-        "quantity", F.col("digits").cast("bigint")).where(F.col("quantity") != 0)
+        "quantity", F.col("digits").try_cast("bigint")).where(F.col("quantity") != 0)
     return keep.join(counts, ["page_id", "row"]).select("page_id", "row", "row_index", "label",
                                                         "month", "quantity")
 

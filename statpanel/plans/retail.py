@@ -146,7 +146,7 @@ def parse_month_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- deflation and models
 
 def real_sales(panel: DataFrame, cpi: DataFrame) -> DataFrame:
-    d = deflators_from_panel(cpi)
+    d = deflators_from_panel(cpi, panel.select("region_id", "period").distinct())
     j = panel.where(F.col("province_id") != 1).join(d, ["region_id", "period", "measure"], "left")
     real = F.when(F.col("deflator") != 0, F.col("value") / (F.col("deflator") / 100.0))
     return j.select(*PANEL_COLUMNS, "deflator", real.alias("real_value"))

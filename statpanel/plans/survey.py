@@ -10,7 +10,7 @@ from statpanel.functions.formatting import cut_decimals
 from statpanel.functions.parsing import (implied_decimals as implied, parse_day_first,
                                          parse_month_es, parse_percent_es, parse_rate_es)
 from statpanel.operators.cleaning import status_gate
-from statpanel.session import table_path
+from statpanel.session import folder_exists, table_path
 from statpanel.sinks import write_table
 from statpanel.sources.ragged import explode_cells, name_cells
 from statpanel.sources.tables import read_table
@@ -82,10 +82,8 @@ def survey_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 def reload_if_count_changed(df: DataFrame, spark: SparkSession, name: str) -> bool:
     """Overwrite table ``name`` with ``df`` when their row counts differ (or
     the table does not exist yet); returns whether it reloaded."""
-    try:
-        stored = spark.read.parquet(table_path(spark, name)).count()
-    except Exception:
-        stored = None
+    path = table_path(spark, name)
+    stored = spark.read.parquet(path).count() if folder_exists(spark, path) else None
     if stored is None or stored != df.count():
         write_table(df, spark, name)
         return True

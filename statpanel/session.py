@@ -10,6 +10,7 @@ tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -79,6 +80,17 @@ def run_dir(spark: SparkSession, prefix: str) -> str:
     return f"{lake_dir(spark)}/_runs/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``, on any file system Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def input_state_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The folder where job ``name`` keeps its state about one input folder."""
+    return f"{lake_dir(spark)}/_state/{name}-{hashlib.sha256(base_dir.encode()).hexdigest()[:16]}"
+
+
 def table_file(base_dir: str, name: str) -> str:
     """Path of one input table stored as ``<base_dir>/<name>.parquet``."""
     return os.path.join(base_dir, f"{name}.parquet")

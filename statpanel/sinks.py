@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.session import table_path
+from statpanel.session import folder_exists, table_path
 
 
 def write_table(df: DataFrame, spark: SparkSession, name: str,
@@ -64,9 +64,7 @@ def append_new_keys(df: DataFrame, spark: SparkSession, name: str, keys: list[st
     files being appended.
     """
     path = table_path(spark, name)
-    try:
-        stored = spark.read.parquet(path).select(*keys)
-        fresh = df.join(stored, on=keys, how="left_anti")
-    except Exception:
-        fresh = df
+    fresh = df
+    if folder_exists(spark, path):
+        fresh = df.join(spark.read.parquet(path).select(*keys), on=keys, how="left_anti")
     fresh.write.mode("append").parquet(path)

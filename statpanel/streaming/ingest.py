@@ -32,20 +32,16 @@ def snapshot_path(root: str, epoch: int) -> str:
 def _read_snapshot(spark: SparkSession, root: str, epoch: int) -> DataFrame | None:
     """The newest complete snapshot written before ``epoch``, or None.
 
-    Snapshots are found through the partitioned read of ``root``, which skips
-    folders holding only unfinished (temporary) output, so an epoch that was
-    interrupted and is being replayed never hides the history before it.
+    A snapshot is complete when its write was committed, so an epoch that was
+    interrupted and is being replayed never hides the history before it.  An
+    error while reading stops the stream: only missing snapshots mean that
+    there is no history.
     """
-    if epoch <= 0:
-        return None
-    try:
-        snapshots = spark.read.parquet(root)
-    except Exception:
-        return None
-    earlier = snapshots.where(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
-    if earlier is None:
-        return None
-    return spark.read.parquet(snapshot_path(root, int(earlier)))
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/epoch=*/_SUCCESS")
+    written = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    epochs = [int(f.getPath().getParent().getName().removeprefix("epoch=")) for f in written]
+    earlier = max((e for e in epochs if e < epoch), default=None)
+    return None if earlier is None else spark.read.parquet(snapshot_path(root, earlier))
 
 
 def run_merge_stream(spark: SparkSession, source: DataFrame, merge: Merge, root: str,
