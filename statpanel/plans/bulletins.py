@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from statpanel.functions.parsing import MONTH_NAMES_ES, parse_month_es, parse_number_es
 from statpanel.functions.text import decode_entities, extract_es_numbers, strip_tags, trim_all
 from statpanel.operators.loads import new_keys
-from statpanel.session import table_path
+from statpanel.session import folder_exists, input_state_dir, table_path
 from statpanel.sources.html import visible_html
+from statpanel.sources.tables import read_table
 
 RECORD_COLUMNS = ["period", "monthly_rate", "yoy_rate", "ytd_rate", "page_id"]
 _MONTH_YEAR = r"(?i)(" + "|".join(MONTH_NAMES_ES) + r")\s+(?:de\s+|del\s+)?(\d{4})"
@@ -56,3 +57,31 @@ def append_new_months(spark: SparkSession, stored: DataFrame, records: DataFrame
     fresh = new_keys(records.select(*RECORD_COLUMNS), stored, ["period"])
     fresh.write.mode("append").parquet(table_path(spark, name))
     return spark.read.parquet(table_path(spark, name)).select(*RECORD_COLUMNS)
+
+
+ARTICLE = r"(?is)<article\b.*?</article\s*>"
+
+
+def site_records(pages: DataFrame) -> DataFrame:
+    """One record per site and month from all articles of all fetched pages.
+
+    Older articles fill months that were never fetched on their own; of
+    several readings of a month the one fetched last counts.
+    """
+    articles = pages.select("url", "fetched_at", F.col("page_id").alias("page"), F.explode(
+        F.regexp_extract_all(visible_html("html"), F.lit(ARTICLE), 0)).alias("html"))
+    read = bulletin_records(articles.withColumn("page_id", F.struct("url", "fetched_at", "page")))
+    return (read.where(F.col("period").isNotNull()).groupBy(F.col("page_id.url").alias("url"), "period")
+            .agg(F.max(F.struct("page_id.fetched_at", "page_id.page", "monthly_rate", "yoy_rate", "ytd_rate")).alias("r"))
+            .select("url", "period", "r.monthly_rate", "r.yoy_rate", "r.ytd_rate", F.col("r.page").alias("page_id")))
+
+
+def online_cpi_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price bulletins of all sites as monthly records.  Each run appends the
+    months that the stored table lacks; stored months stay as they are."""
+    path = input_state_dir(spark, "online_cpi_pages", base_dir)
+    records = site_records(read_table(spark, base_dir, "bulletin_pages"))
+    if folder_exists(spark, path):
+        records = new_keys(records, spark.read.parquet(path), ["url", "period"])
+    records.write.mode("append").parquet(path)
+    return spark.read.parquet(path)

@@ -296,6 +296,24 @@ def retail_deflators(spark: SparkSession, base_dir: str) -> DataFrame:
     return deflators_from_panel(cpi_panel(raw, hierarchy))
 
 
+def cpi_named_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prices with region, category, division and subdivision names, published
+    as the temporary view ``cpi_named``.  Headline rows have no division."""
+    raw, hierarchy = _inputs(spark, base_dir)
+    name = F.col("name")
+    regions = read_table(spark, base_dir, "geo").select("region_id", F.col("region_name").alias("region")).distinct()
+    categories = hierarchy.where("is_headline").groupBy("category_id").agg(F.min_by(name, "subdivision_id").alias("category"))
+    divisions = hierarchy.where("division_id is not null").groupBy("division_id") \
+        .agg(F.min_by(name, "subdivision_id").alias("division"))
+    subdivisions = hierarchy.select("subdivision_id", name.alias("subdivision"))
+    out = (cpi_panel(raw, hierarchy).join(F.broadcast(regions), "region_id")
+           .join(F.broadcast(categories), "category_id", "left").join(F.broadcast(divisions), "division_id", "left")
+           .join(F.broadcast(subdivisions), "subdivision_id")
+           .select("period", "area_id", "subdivision_id", "region", "category", "division", "subdivision", "value"))
+    out.createOrReplaceTempView("cpi_named")
+    return out
+
+
 # ---------------------------------------------------------------- comparison
 
 def forecast_inflation_path(forecasts_first: DataFrame) -> DataFrame:

@@ -42,6 +42,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "survey_rows": _schema(("doc_id", S), ("row_no", I), ("cells", T.ArrayType(S))),
     "registry_pages": _schema(("page_id", L), ("url", S), ("fetched_at", TS), ("html", S)),
     "budget_texts": _schema(("doc_id", S), ("text", S)),
+    "bulletin_pages": _schema(("page_id", L), ("url", S), ("fetched_at", TS), ("html", S)),
+    "fuel_rows": _schema(("year", I), ("month", I), ("company", S), ("channel", S), ("product", S),
+                         ("province", S), ("unit", S), ("quantity", D)),
     "pages": _schema(("page_id", L), ("url", S), ("html", S)),
 }
 

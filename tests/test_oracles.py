@@ -24,6 +24,7 @@ JOBS = {
     "retail_deflators": cpi.retail_deflators,
     "cpi_regions_wide": cpi.cpi_regions_wide,
     "cpi_upsert": cpi.cpi_upsert,
+    "cpi_named_view": cpi.cpi_named_view,
     "retail_panel_load": retail.retail_panel_load,
     "real_retail_sales": retail.real_retail_sales,
     "real_retail_changes": retail.real_retail_changes,
