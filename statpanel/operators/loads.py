@@ -1,6 +1,7 @@
-"""Incremental load policies as pure functions ``(target, batch) -> result``.
+"""Incremental load policies as pure functions of the stored and incoming rows.
 
-Each policy returns the rows to write (or the new table state) without
+Most take one frame with both sides of every key (:func:`latest_sides`,
+:func:`both_sides`), so a raw feed is read once.  Each policy returns the rows to write (or the new table state) without
 touching storage, so it can be checked against SQL and replayed safely; the
 plans pair them with the writers in :mod:`statpanel.sinks`.  Every policy is a
 join or an aggregate keyed by the table key, so none of them collects data to
@@ -43,77 +44,90 @@ def replace_keys(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     return kept.unionByName(batch.select(*target.columns))
 
 
-def append_after_max(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-                     date_col: str) -> DataFrame:
-    """Batch rows dated after the target's latest date of the same key.
+def latest_sides(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], keep_cols: Sequence[str],
+                 stored: Column, batch: Column | None = None) -> DataFrame:
+    """Both sides of an incremental load from one scan and one shuffle.
 
-    Keys without stored rows append everything.
+    Per key, ``stored`` is the latest of the rows where ``stored`` holds and
+    ``batch`` the latest of those where ``batch`` holds (all rows by default),
+    each a struct, null when the side has no such row.
     """
-    latest = target.groupBy(*keys).agg(F.max(date_col).alias("__max"))
-    return (batch.join(latest, on=list(keys), how="left")
-            .where(F.col("__max").isNull() | (F.col(date_col) > F.col("__max")))
-            .drop("__max"))
+    packed = F.struct(*order_cols, *keep_cols)
+    return df.groupBy(*keys).agg(F.max(F.when(stored, packed)).alias("stored"),
+                                 F.max(packed if batch is None else F.when(batch, packed)).alias("batch"))
 
 
-def append_tail(target: DataFrame, batch: DataFrame, series_keys: Sequence[str],
-                order_col: str) -> DataFrame:
+def both_sides(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The frame of :func:`latest_sides` from a stored table and a batch."""
+    def side(df: DataFrame, name: str) -> DataFrame:
+        rest = [c for c in df.columns if c not in keys]
+        return df.select(*keys, F.struct(F.lit(True).alias("__present"), *rest).alias(name))
+
+    return side(target, "stored").join(side(batch, "batch"), list(keys), "full")
+
+
+def side_rows(sides: DataFrame, side: str | Column) -> DataFrame:
+    """One side as plain rows: the keys and the fields of its struct."""
+    row = F.col(side) if isinstance(side, str) else side
+    keys = [c for c in sides.columns if c not in ("stored", "batch")]
+    return sides.select(*keys, row.alias("__row")).where(F.col("__row").isNotNull()) \
+        .select(*keys, "__row.*").drop("__present")
+
+
+def append_after_max(sides: DataFrame, series_keys: Sequence[str], date_col: str) -> DataFrame:
+    """Batch rows dated after the latest stored date of their series.
+
+    Series without stored rows append everything.
+    """
+    latest = F.max(F.when(F.col("stored").isNotNull(), F.col(date_col))).over(Window.partitionBy(*series_keys))
+    later = sides.withColumn("__max", latest).where(F.col("__max").isNull() | (F.col(date_col) > F.col("__max")))
+    return side_rows(later.drop("__max"), "batch")
+
+
+def append_tail(sides: DataFrame, series_keys: Sequence[str], order_col: str) -> DataFrame:
     """Count-based append: per series, the batch rows ranked (by ``order_col``)
-    beyond the number of rows the target already stores.
+    beyond the number of rows already stored.
 
-    A series whose batch is not longer than its target appends nothing;
+    A series whose batch is not longer than its stored side appends nothing;
     revisions of stored periods are not picked up, which is the known limit
     of count-based loads.
     """
-    counts = target.groupBy(*series_keys).agg(F.count(F.lit(1)).alias("__stored"))
-    w = Window.partitionBy(*series_keys).orderBy(F.col(order_col))
-    ranked = batch.withColumn("__pos", F.row_number().over(w))
-    return (ranked.join(counts, on=list(series_keys), how="left")
-            .where(F.col("__pos") > F.coalesce(F.col("__stored"), F.lit(0)))
-            .drop("__pos", "__stored"))
+    series = Window.partitionBy(*series_keys)
+    so_far = series.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = sides.withColumns({"__pos": F.count("batch").over(so_far), "__stored": F.count("stored").over(series)})
+    return side_rows(ranked.where(F.col("__pos") > F.col("__stored")).drop("__pos", "__stored"), "batch")
 
 
-def replace_partitions(target: DataFrame, batch: DataFrame, part_col: Column,
-                       flag_col: str = "from_batch") -> DataFrame:
+def replace_partitions(sides: DataFrame, part_col: Column, flag_col: str = "from_batch") -> DataFrame:
     """Partition-level reload: a partition comes from the batch when its row
-    count differs from the target's (or only the batch has it); otherwise the
-    target's rows stay, even with different values."""
-    t = target.withColumn("__part", part_col)
-    b = batch.withColumn("__part", part_col)
-    tc = t.groupBy("__part").agg(F.count(F.lit(1)).alias("__tn"))
-    bc = b.groupBy("__part").agg(F.count(F.lit(1)).alias("__bn"))
-    decision = tc.join(bc, "__part", "full").select(
-        "__part", (F.col("__bn").isNotNull()
-                   & (F.col("__tn").isNull() | (F.col("__tn") != F.col("__bn")))).alias("__take"))
-    from_b = b.join(decision.where("__take"), "__part", "left_semi").withColumn(flag_col, F.lit(True))
-    from_t = t.join(decision.where("NOT __take"), "__part", "left_semi") \
-        .withColumn(flag_col, F.lit(False))
-    return from_t.unionByName(from_b).drop("__part")
-
-
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-           value_cols: Sequence[str], status_col: str = "status") -> DataFrame:
+    count differs from the stored one (or only the batch has it); otherwise the
+    stored rows stay, even with different values."""
+    parted = sides.withColumn("__part", part_col)
+    taken = parted.groupBy("__part").agg(F.count("stored").alias("s"), F.count("batch").alias("b")) \
+        .select("__part", ((F.col("b") > 0) & (F.col("b") != F.col("s"))).alias(flag_col))
+    decided = parted.join(taken, parted["__part"].eqNullSafe(taken["__part"])).drop("__part")
+    rows = side_rows(decided, F.when(F.col(flag_col), F.col("batch")).otherwise(F.col("stored")))
+    return rows.select(*[c for c in rows.columns if c != flag_col], flag_col)
+
+
+def upsert(sides: DataFrame, value_cols: Sequence[str], status_col: str = "status") -> DataFrame:
     """Merge a batch into a table by key and say what happened to every key.
 
     Matched keys take the batch's values (an incoming null overwrites);
-    batch-only keys are inserted; target-only keys stay.  ``status`` is
+    batch-only keys are inserted; stored-only keys stay.  ``status`` is
     'inserted', 'updated' (some value differs, nulls equal each other),
     'unchanged' or 'kept'.
     """
-    t = target.select(*keys, *[F.col(c).alias("__t_" + c) for c in value_cols],
-                      F.lit(True).alias("__in_t"))
-    b = batch.select(*keys, *[F.col(c).alias("__b_" + c) for c in value_cols],
-                     F.lit(True).alias("__in_b"))
-    j = t.join(b, on=list(keys), how="full")
-    in_t = F.col("__in_t").isNotNull()
-    in_b = F.col("__in_b").isNotNull()
+    in_t, in_b = F.col("stored").isNotNull(), F.col("batch").isNotNull()
     differs = F.lit(False)
     for c in value_cols:
-        differs = differs | ~F.col("__t_" + c).eqNullSafe(F.col("__b_" + c))
+        differs = differs | ~F.col("stored." + c).eqNullSafe(F.col("batch." + c))
     status = (F.when(in_b & ~in_t, "inserted").when(in_b & differs, "updated")
               .when(in_b, "unchanged").otherwise("kept"))
-    vals = [F.when(in_b, F.col("__b_" + c)).otherwise(F.col("__t_" + c)).alias(c)
-            for c in value_cols]
-    return j.select(*keys, *vals, status.alias(status_col))
+    keys = [c for c in sides.columns if c not in ("stored", "batch")]
+    return sides.where(in_t | in_b).select(
+        *keys, *[F.when(in_b, F.col("batch." + c)).otherwise(F.col("stored." + c)).alias(c) for c in value_cols],
+        status.alias(status_col))
 
 
 def multiset_difference_counts(left: DataFrame, right: DataFrame,
@@ -143,18 +157,8 @@ def multiset_difference_counts(left: DataFrame, right: DataFrame,
                  F.sum("only_right").cast("bigint").alias("only_right")))
 
 
-def keys_added(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-               null_safe: bool = False) -> DataFrame:
-    """One-row count of batch keys absent from the target.
-
-    With ``null_safe`` null key parts match each other (a missing sector code
-    is a real key).
-    """
-    t = target.select(*keys).distinct()
-    b = batch.select(*keys).distinct()
-    if null_safe:
-        from statpanel.operators.joins import join_on_keys
-        fresh = join_on_keys(b, t, keys, "left_anti")
-    else:
-        fresh = new_keys(b, t, keys)
-    return fresh.agg(F.count(F.lit(1)).cast("bigint").alias("rows_added"))
+def keys_added(df: DataFrame, keys: Sequence[str], stored: Column) -> DataFrame:
+    """One-row count of the keys none of whose rows is ``stored`` yet; null key
+    parts match each other."""
+    return (df.groupBy(*keys).agg(F.max(F.coalesce(stored, F.lit(False))).alias("known"))
+            .where(~F.col("known")).agg(F.count(F.lit(1)).cast("bigint").alias("rows_added")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from statpanel.functions.parsing import MONTH_NAMES_ES, parse_number_es
 from statpanel.functions.text import extract_es_numbers, first_integer
+from statpanel.session import input_state_dir
 from statpanel.sinks import append_new_keys
 from statpanel.sources.ragged import text_lines
 from statpanel.sources.tables import read_table
@@ -54,7 +55,7 @@ def budget_statements(spark: SparkSession, base_dir: str) -> DataFrame:
     stop does not duplicate records.
     """
     out = statement_records(read_table(spark, base_dir, "budget_texts"))
-    append_new_keys(out, spark, "budget_execution", ["doc_id"])
+    append_new_keys(out, input_state_dir(spark, "budget_execution", base_dir), ["doc_id"])
     return out
 
 

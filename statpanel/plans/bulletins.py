@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from statpanel.functions.parsing import MONTH_NAMES_ES, parse_month_es, parse_number_es
 from statpanel.functions.text import decode_entities, extract_es_numbers, strip_tags, trim_all
 from statpanel.operators.loads import new_keys
-from statpanel.session import folder_exists, input_state_dir, table_path
+from statpanel.session import folder_exists, input_state_dir
 from statpanel.sources.html import visible_html
 from statpanel.sources.tables import read_table
 
@@ -50,15 +50,6 @@ def latest_page_per_month(records: DataFrame) -> DataFrame:
                           ["monthly_rate", "yoy_rate", "ytd_rate"]).select(*RECORD_COLUMNS)
 
 
-def append_new_months(spark: SparkSession, stored: DataFrame, records: DataFrame,
-                      name: str = "online_cpi_bulletins") -> DataFrame:
-    """Write the stored records, append the months they lack, return the table."""
-    stored.select(*RECORD_COLUMNS).write.mode("overwrite").parquet(table_path(spark, name))
-    fresh = new_keys(records.select(*RECORD_COLUMNS), stored, ["period"])
-    fresh.write.mode("append").parquet(table_path(spark, name))
-    return spark.read.parquet(table_path(spark, name)).select(*RECORD_COLUMNS)
-
-
 ARTICLE = r"(?is)<article\b.*?</article\s*>"
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statpanel.functions.formatting import cut_decimals
-from statpanel.operators.loads import upsert
+from statpanel.operators.loads import latest_sides, upsert
 from statpanel.operators.series import (compound_rates, month_index, period_changes,
                                         ratio_extrapolate)
-from statpanel.plans.lake import (CPI_PANEL_COLUMNS, cpi_panel, cpi_quarantine, general_level,
+from statpanel.plans.lake import (CPI_KEY, CPI_PANEL_COLUMNS, cpi_panel, cpi_quarantine, general_level,
                                   read_cpi_panel)
-from statpanel.sinks import read_written, write_table
+from statpanel.sinks import write_table
 from statpanel.sources.tables import read_table
 
 REGION_AREAS = [2, 3, 4, 5, 6, 7]
@@ -44,13 +44,12 @@ def cpi_lake_load(spark: SparkSession, base_dir: str) -> DataFrame:
     One effective value per (period, area, subdivision): latest release,
     then latest load, then the largest value.  Rows of unknown subdivisions
     are written to a quarantine table instead of the panel.  Both writes are
-    full overwrites of deterministic content, so a rerun after a stop leaves
-    the same tables.
+    new versions of deterministic content, so a rerun after a stop leaves
+    equal tables.
     """
     raw, hierarchy = _inputs(spark, base_dir)
     write_table(cpi_quarantine(raw, hierarchy), spark, "cpi_quarantine")
-    write_table(cpi_panel(raw, hierarchy), spark, "cpi_lake_panel")
-    return read_written(spark, "cpi_lake_panel", CPI_PANEL_COLUMNS)
+    return write_table(cpi_panel(raw, hierarchy), spark, "cpi_lake_panel")
 
 
 # ---------------------------------------------------------------- change history
@@ -223,14 +222,11 @@ def cpi_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     inserted, others stay; the merged panel is written and the counts of
     inserted and updated keys are written next to it.
     """
-    cut = F.lit(UPSERT_CUTOFF).cast("timestamp")
-    target = read_cpi_panel(spark, base_dir, F.col("loaded_at") < cut)
-    batch = read_cpi_panel(spark, base_dir, F.col("loaded_at") >= cut)
-    merged = upsert(target, batch, ["period", "area_id", "subdivision_id"],
-                    ["value", "release_date"])
-    path_cols = ["period", "area_id", "subdivision_id", "value", "release_date", "status"]
-    write_table(merged, spark, "cpi_upsert_panel")
-    out = read_written(spark, "cpi_upsert_panel", path_cols)
+    earlier = F.col("loaded_at") < F.lit(UPSERT_CUTOFF).cast("timestamp")
+    raw, hierarchy = _inputs(spark, base_dir)
+    known = raw.join(F.broadcast(hierarchy.select("subdivision_id")), "subdivision_id", "left_semi")
+    sides = latest_sides(known, CPI_KEY, ["release_date", "loaded_at", "value"], ["region_id"], earlier, ~earlier)
+    out = write_table(upsert(sides, ["value", "release_date"]), spark, "cpi_upsert_panel")
     write_table(out.groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
                 .where(F.col("status").isin("inserted", "updated")), spark, "cpi_upsert_report")
     return out

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.operators.series import first_per_key
-from statpanel.sinks import read_written, write_table
+from statpanel.sinks import write_table
 from statpanel.sources.tables import read_table
 
 FIRST_COLUMNS = ["variable", "reference", "vintage", "file_row", "period", "period_label",
@@ -83,6 +83,4 @@ def market_expectations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median inflation and exchange-rate expectations per month; the table is
     rewritten on every run."""
     out = expectations(extend_with_latest(read_table(spark, base_dir, "forecast_rows")))
-    write_table(out, spark, "market_expectations")
-    return read_written(spark, "market_expectations",
-                        ["period", "inflation_median", "fx_median"])
+    return write_table(out, spark, "market_expectations")

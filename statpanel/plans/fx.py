@@ -4,17 +4,16 @@ match to the national price level."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statpanel.functions.formatting import cut_decimals, trend_label, trend_word
 from statpanel.operators.joins import asof_nearest
-from statpanel.operators.loads import append_after_max, new_keys
+from statpanel.operators.loads import append_after_max, latest_sides, side_rows
 from statpanel.operators.series import previous_observation
-from statpanel.plans.lake import (FX_COLUMNS, FX_KEY, current_quotes, general_level,
+from statpanel.plans.lake import (FX_KEY, current_quotes, general_level,
                                   read_cpi_panel, read_current_quotes)
-from statpanel.session import table_path
-from statpanel.sinks import read_written, write_json_records, write_table
+from statpanel.sinks import append_rows, new_version, write_json_records, write_table
 from statpanel.sources.tables import read_table
 
 BULLETIN_AS_OF = "2024-06-28"
@@ -28,30 +27,33 @@ def _stored_filter():
     return F.col("scraped_at") < F.lit(TARGET_SCRAPED_BEFORE).cast("timestamp")
 
 
+def _quote_sides(spark: SparkSession, base_dir: str, batch: Column | None = None) -> DataFrame:
+    return latest_sides(read_table(spark, base_dir, "fx_quotes"), FX_KEY, ["scraped_at", "sell", "buy"], [],
+                        _stored_filter(), batch)
+
+
 def fx_quote_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current quote per series, quoting house and day: a day scraped again
     replaces its stored quote with the latest scrape.  Written as the quote
     table."""
     quotes = current_quotes(read_table(spark, base_dir, "fx_quotes"))
-    write_table(quotes, spark, "fx_current_quotes")
-    return read_written(spark, "fx_current_quotes", FX_COLUMNS)
+    return write_table(quotes, spark, "fx_current_quotes")
 
 
 def fx_new_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quotes scraped since 2024 whose (series, house, day) is not stored yet."""
-    target = read_current_quotes(spark, base_dir, _stored_filter())
-    batch = read_current_quotes(spark, base_dir, ~_stored_filter())
-    return new_keys(batch, target, FX_KEY).select(*QUOTE_OUT)
+    sides = _quote_sides(spark, base_dir, ~_stored_filter())
+    return side_rows(sides.where(F.col("stored").isNull()), "batch").select(*QUOTE_OUT)
 
 
 def fx_append_after_max(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append only days later than the latest stored day of each series and
     house; late scrapes of older days are not appended."""
-    target = read_current_quotes(spark, base_dir, _stored_filter())
-    batch = read_current_quotes(spark, base_dir)
-    rows = append_after_max(target, batch, ["series", "source"], "day").select(*QUOTE_OUT)
-    write_table(target.select(*QUOTE_OUT), spark, "fx_quote_table")
-    rows.write.mode("append").parquet(table_path(spark, "fx_quote_table"))
+    sides = write_table(_quote_sides(spark, base_dir), spark, "fx_quote_load")
+    rows = append_after_max(sides, ["series", "source"], "day").select(*QUOTE_OUT)
+    table = new_version(spark, "fx_quote_table")
+    append_rows(table, side_rows(sides, "stored").select(*QUOTE_OUT))
+    append_rows(table, rows)
     return rows
 
 

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from statpanel.functions.formatting import format_amount_es, month_label_es
 from statpanel.functions.text import name_key
 from statpanel.operators.cleaning import ordered_rows
-from statpanel.operators.joins import encode_labels, join_on_keys, month_spine, restrict_to_span
-from statpanel.operators.loads import replace_partitions
+from statpanel.operators.joins import encode_labels, month_spine, restrict_to_span
+from statpanel.operators.loads import append_tail, replace_partitions, side_rows
 from statpanel.operators.series import latest_n, month_index, period_changes, zscore_by_group
-from statpanel.plans.lake import (JOBS_COLUMNS, general_level, jobs_lake, national_wage,
+from statpanel.plans.lake import (general_level, jobs_lake, jobs_sides, national_wage,
                                   read_cpi_panel, read_jobs_lake, unknown_department_lines)
-from statpanel.session import checkpoint_dir, table_path
-from statpanel.sinks import read_written, write_by_year, write_table
+from statpanel.session import checkpoint_dir
+from statpanel.sinks import append_rows, new_version, write_by_year, write_table
 from statpanel.sources.tables import read_table
 
 # Last extract file known at the end of 2023; later files form the incremental batch.
@@ -41,8 +41,7 @@ def dept_jobs_load(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_table(spark, base_dir, "dept_jobs")
     departments = read_table(spark, base_dir, "departments")
     write_table(unknown_department_lines(raw, departments), spark, "dept_jobs_unknown_departments")
-    write_by_year(jobs_lake(raw), spark, "dept_jobs_lake", "period")
-    return read_written(spark, "dept_jobs_lake", JOBS_COLUMNS)
+    return write_by_year(jobs_lake(raw), new_version(spark, "dept_jobs_lake"), "period")
 
 
 def named_view(lake: DataFrame, departments: DataFrame, geo: DataFrame) -> DataFrame:
@@ -189,10 +188,7 @@ def regional_mart(lake: DataFrame, members: list[int]) -> DataFrame:
 def employment_regional(spark: SparkSession, base_dir: str) -> DataFrame:
     """Jobs of the four north-eastern provinces and their total with changes;
     written as the regional mart table."""
-    write_table(regional_mart(read_jobs_lake(spark, base_dir), NEA_MEMBERS), spark,
-                "employment_regional")
-    return read_written(spark, "employment_regional",
-                        ["unit", "period", "jobs", "mom_pct", "yoy_pct", "ytd_pct"])
+    return write_table(regional_mart(read_jobs_lake(spark, base_dir), NEA_MEMBERS), spark, "employment_regional")
 
 
 def employment_bulletin(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,8 +304,9 @@ def append_if_moved(spark: SparkSession, base_dir: str, tolerance: float = 1.99)
     moved = last.withColumn("observed", observed.agg(F.max("observed")).scalar())
     out = moved.where(F.abs(F.col("observed") - F.col("last_wage")) >= tolerance).select(
         F.add_months("last_period", 1).alias("period"), F.col("observed").alias("wage"))
-    write_table(target.select("period", "wage"), spark, "wage_series")
-    out.write.mode("append").parquet(table_path(spark, "wage_series"))
+    table = new_version(spark, "wage_series")
+    append_rows(table, target.select("period", "wage"))
+    append_rows(table, out)
     return out
 
 
@@ -356,43 +353,29 @@ def dept_jobs_append_tail(spark: SparkSession, base_dir: str) -> DataFrame:
     lake is staged once as a table, the tail is appended to the stored table,
     and the number of rows added is written as a report.
     """
-    write_table(read_jobs_lake(spark, base_dir, _target_filter()).select(*LAKE_OUT), spark,
-                "dept_jobs_tail_table")
-    write_table(read_jobs_lake(spark, base_dir).select(*LAKE_OUT), spark, "dept_jobs_batch_stage")
-    target = read_written(spark, "dept_jobs_tail_table", LAKE_OUT)
-    batch = read_written(spark, "dept_jobs_batch_stage", LAKE_OUT)
-    write_table(_append_tail_null_safe(target, batch).select(*LAKE_OUT), spark, "dept_jobs_tail")
-    tail = read_written(spark, "dept_jobs_tail", LAKE_OUT)
-    tail.write.mode("append").parquet(table_path(spark, "dept_jobs_tail_table"))
+    sides = write_table(jobs_sides(read_table(spark, base_dir, "dept_jobs"), _target_filter()), spark,
+                        "dept_jobs_tail_stage")
+    tail = write_table(append_tail(sides, ["department_id", "sector_code"], "period").select(*LAKE_OUT), spark,
+                       "dept_jobs_tail")
+    table = new_version(spark, "dept_jobs_tail_table")
+    append_rows(table, side_rows(sides, "stored").select(*LAKE_OUT))
+    append_rows(table, tail)
     write_table(tail.agg(F.count(F.lit(1)).alias("rows_added")), spark, "dept_jobs_tail_report")
     return tail
 
 
-def _append_tail_null_safe(target: DataFrame, batch: DataFrame) -> DataFrame:
-    keys = ["department_id", "sector_code"]
-    counts = target.groupBy(*keys).agg(F.count(F.lit(1)).alias("__stored"))
-    w = Window.partitionBy(*keys).orderBy(F.col("period"))
-    ranked = batch.withColumn("__pos", F.row_number().over(w))
-    j = join_on_keys(ranked, counts, keys, "left")
-    return j.where(F.col("__pos") > F.coalesce(F.col("__stored"), F.lit(0))) \
-        .drop("__pos", "__stored")
-
-
 def dept_jobs_replace_years(spark: SparkSession, base_dir: str) -> DataFrame:
     """Partition-level reload: a year's rows come from the batch when its row
     count differs from the stored table's.  The stored table is written by
     year, the batch staged once, and only the replaced years are overwritten."""
     cols = ["period", "department_id", "sector_code", "jobs", "mean_wage"]
-    write_by_year(read_jobs_lake(spark, base_dir, _target_filter()).select(*cols), spark,
-                  "dept_jobs_by_year", "period")
-    write_table(read_jobs_lake(spark, base_dir).select(*cols), spark, "dept_jobs_year_stage")
-    target = spark.read.parquet(table_path(spark, "dept_jobs_by_year")).select(*cols)
-    batch = read_written(spark, "dept_jobs_year_stage", cols)
-    final = replace_partitions(target, batch, F.year("period"))
-    write_table(final, spark, "dept_jobs_year_decision")
-    decided = read_written(spark, "dept_jobs_year_decision", [*cols, "from_batch"])
-    write_by_year(decided.where("from_batch").select(*cols), spark, "dept_jobs_by_year", "period",
-                  replace_all=False)
+    sides = write_table(jobs_sides(read_table(spark, base_dir, "dept_jobs"), _target_filter()), spark,
+                        "dept_jobs_year_stage")
+    decided = write_table(replace_partitions(sides, F.year("period")).select(*cols, "from_batch"), spark,
+                          "dept_jobs_year_decision")
+    table = new_version(spark, "dept_jobs_by_year")
+    write_by_year(side_rows(sides, "stored").select(*cols), table, "period")
+    write_by_year(decided.where("from_batch").select(*cols), table, "period")
     return decided
 
 

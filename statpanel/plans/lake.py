@@ -7,10 +7,11 @@ partial-aggregating ``max(struct(...))`` and are shared by every mart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.operators.loads import latest_per_key
+from statpanel.operators.cleaning import clamp_negative
+from statpanel.operators.loads import latest_per_key, latest_sides
 from statpanel.sources.tables import read_table
 
 CPI_KEY = ["period", "area_id", "subdivision_id"]
@@ -85,11 +86,23 @@ def jobs_lake(raw: DataFrame) -> DataFrame:
                          ["province_id"])
     return eff.select(
         "period", "department_id", "province_id", "sector_code",
-        F.when(F.col("jobs") < 0, F.lit(0).cast("bigint")).otherwise(F.col("jobs")).alias("jobs"),
-        F.when(F.col("mean_wage") < 0, F.lit(0.0)).otherwise(F.col("mean_wage")).alias("mean_wage"),
+        clamp_negative("jobs").alias("jobs"), clamp_negative("mean_wage").alias("mean_wage"),
         "source_file")
 
 
+def jobs_sides(raw: DataFrame, stored: Column) -> DataFrame:
+    """The jobs lake as built from the ``stored`` lines and from all lines."""
+    cleaned = raw.withColumn("sector_code", clean_sector(F.col("sector_code")))
+    sides = latest_sides(cleaned, JOBS_KEY, ["source_file", "jobs", "mean_wage"], ["province_id"], stored)
+
+    def published(side: str) -> Column:
+        row = F.struct(F.col(side + ".province_id"), clamp_negative(side + ".jobs").alias("jobs"),
+                       clamp_negative(side + ".mean_wage").alias("mean_wage"))
+        return F.when(F.col(side).isNotNull(), row)
+
+    return sides.withColumns({side: published(side) for side in ("stored", "batch")})
+
+
 def read_jobs_lake(spark: SparkSession, base_dir: str, raw_filter=None) -> DataFrame:
     raw = read_table(spark, base_dir, "dept_jobs")
     if raw_filter is not None:

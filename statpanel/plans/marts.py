@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from statpanel.functions.formatting import month_label_es
 from statpanel.operators.joins import month_spine
 from statpanel.operators.loads import keys_added
-from statpanel.plans.lake import (CPI_KEY, FX_KEY, JOBS_KEY, general_level, national_wage,
+from statpanel.plans.lake import (CPI_KEY, FX_KEY, JOBS_KEY, clean_sector, general_level, national_wage,
                                   read_cpi_panel, read_current_quotes, read_jobs_lake)
-from statpanel.sinks import write_table
+from statpanel.sinks import new_version, write_table
 from statpanel.sources.tables import read_table
 
 SERIES_EXPORT_START = "2018-12-01"
@@ -46,12 +46,12 @@ def load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows added per lake table by the incremental run after 2023, and
     whether every table changed (the gate for marts and bulletins)."""
     cut = F.lit(STORED_BEFORE).cast("timestamp")
-    cpi = keys_added(read_cpi_panel(spark, base_dir, F.col("loaded_at") < cut),
-                     read_cpi_panel(spark, base_dir), CPI_KEY)
-    jobs = keys_added(read_jobs_lake(spark, base_dir, F.col("source_file") <= STORED_LAST_FILE),
-                      read_jobs_lake(spark, base_dir), JOBS_KEY, null_safe=True)
-    fx = keys_added(read_current_quotes(spark, base_dir, F.col("scraped_at") < cut),
-                    read_current_quotes(spark, base_dir), FX_KEY)
+    known = F.broadcast(read_table(spark, base_dir, "cpi_hierarchy").select("subdivision_id"))
+    prices = read_table(spark, base_dir, "cpi_values").join(known, "subdivision_id", "left_semi")
+    lines = read_table(spark, base_dir, "dept_jobs").withColumn("sector_code", clean_sector(F.col("sector_code")))
+    cpi = keys_added(prices, CPI_KEY, F.col("loaded_at") < cut)
+    jobs = keys_added(lines, JOBS_KEY, F.col("source_file") <= STORED_LAST_FILE)
+    fx = keys_added(read_table(spark, base_dir, "fx_quotes"), FX_KEY, F.col("scraped_at") < cut)
     rows = (cpi.select(F.lit("cpi").alias("table_name"), "rows_added")
             .unionByName(jobs.select(F.lit("dept_jobs").alias("table_name"), "rows_added"))
             .unionByName(fx.select(F.lit("fx_quotes").alias("table_name"), "rows_added")))
@@ -75,14 +75,9 @@ def series_export(spark: SparkSession, base_dir: str) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("period", "value"))).alias("pts"))
     out = out.select(*keys, "first_period", "last_period",
                      F.transform("pts", lambda p: p["value"]).alias("values"))
-    write_table(out, spark, "cpi_series_export")
-    out.write.mode("overwrite").json(_json_path(spark))
-    return out
-
-
-def _json_path(spark: SparkSession) -> str:
-    from statpanel.session import table_path
-    return table_path(spark, "cpi_series_export_json")
+    written = write_table(out, spark, "cpi_series_export")
+    written.write.json(new_version(spark, "cpi_series_export_json"))
+    return written
 
 
 def month_labels_es(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ page jobs: table cells and download links."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.operators.loads import latest_per_key, replace_partitions
-from statpanel.sinks import write_by_year
-from statpanel.sources.html import first_link, resolve_url, table_cells, url_query_param
+from statpanel.operators.loads import latest_per_key, latest_sides, replace_partitions, side_rows
+from statpanel.sinks import new_version, write_by_year, write_table
+from statpanel.sources.html import (CELL, ROW, TABLE, cell_text, first_link, resolve_url, table_cells, url_query_param,
+                                    visible_html)
 from statpanel.sources.tables import read_table
 
 # Pages fetched before this instant form the stored panel of the yearly reload.
@@ -24,84 +25,67 @@ def html_table_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_cells(read_table(spark, base_dir, "registry_pages"))
 
 
-def data_rows(pages: DataFrame) -> DataFrame:
-    """Data rows of each page's first visible table: after the two header
-    rows, without the 'Total' row; one row per (page, row, month) with a
-    non-zero count.  Columns 1 to 12 (0-based) are January to December."""
-    cells = table_cells(pages.select("page_id", "html")).where(F.col("table_no") == 0)
-    rows = cells.where(F.col("row") >= 2)
-    label = rows.where(F.col("col") == 0).select("page_id", "row", F.col("text").alias("label"))
-    keep = label.where(F.col("label") != "Total")
-    w = Window.partitionBy("page_id").orderBy("row")
-    keep = keep.withColumn("row_index", F.row_number().over(w).cast("int"))
-    counts = rows.where(F.col("col").between(1, 12)).select(
-        "page_id", "row", F.col("col").alias("month"),
-        F.regexp_replace(F.col("text"), r"\.", "").alias("digits"))
-    counts = counts.where(F.col("digits").rlike(r"^\d+$")).withColumn(
-        "quantity", F.col("digits").try_cast("bigint")).where(F.col("quantity") != 0)
-    return keep.join(counts, ["page_id", "row"]).select("page_id", "row", "row_index", "label",
-                                                        "month", "quantity")
-
-
-def _page_meta(pages: DataFrame, mark: str) -> DataFrame:
-    sel = pages.where(F.col("url").contains(mark))
-    return sel.select("page_id", "url", "fetched_at", "html",
-                      url_query_param("url", "anio").try_cast("int").alias("year"),
-                      url_query_param("url", "tipo").try_cast("int").alias("vehicle_type"),
-                      url_query_param("url", "prov").try_cast("int").alias("prov"))
-
-
-def national_panel(pages: DataFrame, geo: DataFrame) -> DataFrame:
-    """Province-by-month registrations per vehicle type from the national
-    pages; a repeated (type, province, month) keeps the latest fetched page,
-    then the greatest page id."""
-    meta = _page_meta(pages, NATIONAL_MARK)
-    rows = data_rows(meta)
-    names = F.broadcast(geo.select(F.lower(F.trim("province_name")).alias("__name"),
-                                   "province_id").distinct())
-    j = (rows.join(meta.select("page_id", "fetched_at", "year", "vehicle_type"), "page_id")
-         .withColumn("__name", F.lower(F.trim("label"))).join(names, "__name"))
-    j = j.withColumn("period", F.make_date(F.col("year"), F.col("month"), F.lit(1)))
-    best = latest_per_key(j, ["vehicle_type", "province_id", "period"],
-                          ["fetched_at", "page_id"], ["quantity"])
-    return best.select(F.col("vehicle_type").cast("int"), F.col("province_id").cast("int"),
-                       "period", "quantity")
+def month_counts(pages: DataFrame, mark: str) -> DataFrame:
+    """Non-zero monthly counts of the pages whose url contains ``mark``.
+
+    They come from each page's first visible table: after two header rows, one
+    row per label with January to December in the cells behind it; 'Total' rows
+    are left out.  ``row_index`` counts the rows kept on a page.
+    """
+    def cells(row: Column) -> Column:
+        return F.transform(F.regexp_extract_all(row, F.lit(CELL), 0), cell_text)
+
+    table = F.get(F.regexp_extract_all(visible_html("html"), F.lit(TABLE), 0), 0)
+    body = F.slice(F.regexp_extract_all(table, F.lit(ROW), 0), 3, 1 << 30)
+    rows = pages.where(F.col("url").contains(mark)).select(
+        "page_id", "fetched_at", url_query_param("url", "anio").try_cast("int").alias("year"),
+        url_query_param("url", "tipo").try_cast("int").alias("vehicle_type"),
+        url_query_param("url", "prov").try_cast("int").alias("prov"),
+        F.posexplode(F.filter(F.transform(body, cells), lambda c: F.get(c, 0) != "Total")).alias("at", "cells"))
+    months = rows.select("*", F.posexplode(F.slice("cells", 2, 12)).alias("month", "text"))
+    digits = F.regexp_replace("text", r"\.", "")
+    return months.withColumn("quantity", F.when(digits.rlike(r"^\d+$"), digits.try_cast("bigint"))) \
+        .where(F.col("quantity") != 0) \
+        .select("page_id", "fetched_at", "vehicle_type", "prov", F.get("cells", 0).alias("label"),
+                (F.col("at") + 1).alias("row_index"),
+                F.make_date("year", F.col("month") + 1, F.lit(1)).alias("period"), "quantity")
+
+
+def _province_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of the national pages with the province their label names."""
+    names = read_table(spark, base_dir, "geo").select(F.lower(F.trim("province_name")).alias("__name"),
+                                                      "province_id").distinct()
+    counts = month_counts(read_table(spark, base_dir, "registry_pages"), NATIONAL_MARK)
+    return counts.withColumn("__name", F.lower(F.trim("label"))).join(F.broadcast(names), "__name")
 
 
 def registry_national_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Province-by-month registration panel per vehicle type, zero counts
-    dropped, written partitioned by year."""
-    panel = national_panel(read_table(spark, base_dir, "registry_pages"),
-                           read_table(spark, base_dir, "geo"))
-    write_by_year(panel, spark, "registry_national_panel", "period")
-    return panel
+    dropped, written partitioned by year.  A month found on several pages comes
+    from the page fetched last, then from the greatest page id."""
+    panel = latest_per_key(_province_counts(spark, base_dir), PANEL[:3], ["fetched_at", "page_id"], ["quantity"])
+    return write_by_year(panel.select(*PANEL), new_version(spark, "registry_national_panel"), "period")
 
 
 def registry_office_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly registrations per registry office from the office pages."""
-    meta = _page_meta(read_table(spark, base_dir, "registry_pages"), OFFICE_MARK)
-    rows = data_rows(meta)
-    j = rows.join(meta.select("page_id", "year", "vehicle_type", "prov"), "page_id")
-    return j.select("page_id", "row_index", F.col("label").alias("office"),
-                    F.col("prov").cast("int").alias("province_id"),
-                    F.col("vehicle_type").cast("int"),
-                    F.make_date(F.col("year"), F.col("month"), F.lit(1)).alias("period"),
-                    "quantity")
+    counts = month_counts(read_table(spark, base_dir, "registry_pages"), OFFICE_MARK)
+    return counts.select("page_id", "row_index", F.col("label").alias("office"), F.col("prov").alias("province_id"),
+                         "vehicle_type", "period", "quantity")
 
 
 def registry_year_reload(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reload the registration panel a year at a time: a year comes from the
     new scrape when its row count changed; only those years are overwritten."""
-    pages = read_table(spark, base_dir, "registry_pages")
-    geo = read_table(spark, base_dir, "geo")
-    cut = F.lit(TARGET_FETCHED_BEFORE).cast("timestamp")
-    target = national_panel(pages.where(F.col("fetched_at") < cut), geo)
-    batch = national_panel(pages, geo)
-    final = replace_partitions(target, batch, F.year("period"))
-    write_by_year(target, spark, "registry_panel_by_year", "period")
-    write_by_year(final.where("from_batch").select(*PANEL), spark, "registry_panel_by_year",
-                  "period", replace_all=False)
-    return final.select(*PANEL, "from_batch")
+    known = F.col("fetched_at") < F.lit(TARGET_FETCHED_BEFORE).cast("timestamp")
+    sides = write_table(latest_sides(_province_counts(spark, base_dir), PANEL[:3], ["fetched_at", "page_id"],
+                                     ["quantity"], known), spark, "registry_year_stage")
+    final = write_table(replace_partitions(sides, F.year("period")).select(*PANEL, "from_batch"), spark,
+                        "registry_year_decision")
+    table = new_version(spark, "registry_panel_by_year")
+    write_by_year(side_rows(sides, "stored").select(*PANEL), table, "period")
+    write_by_year(final.where("from_batch").select(*PANEL), table, "period")
+    return final
 
 
 def page_links(spark: SparkSession, base_dir: str) -> DataFrame:

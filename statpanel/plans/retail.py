@@ -18,7 +18,7 @@ from statpanel.plans.cpi import deflators_from_panel
 from statpanel.plans.jobs import province_monthly
 from statpanel.plans.lake import cpi_panel, read_jobs_lake
 from statpanel.session import checkpoint_dir
-from statpanel.sinks import read_written, write_table
+from statpanel.sinks import write_table
 from statpanel.sources.tables import read_table
 
 RETAIL_PREFIX = "super-"
@@ -122,8 +122,7 @@ def retail_panel_load(spark: SparkSession, base_dir: str) -> DataFrame:
     panel, unmatched = retail_panel_with_unmatched(
         workbook_cells(spark, base_dir, RETAIL_PREFIX, 0), read_table(spark, base_dir, "geo"))
     write_table(unmatched, spark, "retail_unmatched_labels")
-    write_table(panel, spark, "retail_panel")
-    return read_written(spark, "retail_panel", PANEL_COLUMNS)
+    return write_table(panel, spark, "retail_panel")
 
 
 def printed_month_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,8 +156,7 @@ def real_retail_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     panel = read_retail_panel(spark, base_dir)
     cpi = cpi_panel(read_table(spark, base_dir, "cpi_values"),
                     read_table(spark, base_dir, "cpi_hierarchy"))
-    write_table(real_sales(panel, cpi), spark, "real_retail_sales")
-    return read_written(spark, "real_retail_sales", [*PANEL_COLUMNS, "deflator", "real_value"])
+    return write_table(real_sales(panel, cpi), spark, "real_retail_sales")
 
 
 def retail_sales_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -282,13 +280,10 @@ def retail_reload_if_grown(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("replacements"), F.max("doc_id").alias("doc_id"))
     final = panel.join(summary, "doc_id").select(
         "doc_id", "province_id", "region_id", "period", "measure", "value", "replacements")
-    write_table(final, spark, "retail_lake_table")
     write_table(summary.select("doc_id", "replacements",
                                (F.col("replacements") > 0).alias("changed")), spark,
                 "retail_lake_reload_report")
-    return read_written(spark, "retail_lake_table",
-                        ["doc_id", "province_id", "region_id", "period", "measure", "value",
-                         "replacements"])
+    return write_table(final, spark, "retail_lake_table")
 
 
 def retail_release_diff(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -361,8 +356,7 @@ def product_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average price of each product by region and month from the price
     workbooks' anchored blocks, written as a table."""
     out = price_blocks(workbook_cells(spark, base_dir, PRICES_PREFIX, 0))
-    write_table(out, spark, "product_prices")
-    return read_written(spark, "product_prices", PRICE_COLUMNS)
+    return write_table(out, spark, "product_prices")
 
 
 def excel_serial_dates(spark: SparkSession, base_dir: str) -> DataFrame:

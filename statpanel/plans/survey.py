@@ -10,8 +10,7 @@ from statpanel.functions.formatting import cut_decimals
 from statpanel.functions.parsing import (implied_decimals as implied, parse_day_first,
                                          parse_month_es, parse_percent_es, parse_rate_es)
 from statpanel.operators.cleaning import status_gate
-from statpanel.session import folder_exists, table_path
-from statpanel.sinks import write_table
+from statpanel.session import folder_exists, input_state_dir
 from statpanel.sources.ragged import explode_cells, name_cells
 from statpanel.sources.tables import read_table
 
@@ -75,17 +74,17 @@ def survey_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     (a count gate, the only scalar fetched by the job).
     """
     out = survey_table(_survey_rows(spark, base_dir))
-    reload_if_count_changed(out, spark, "survey_rates")
+    reload_if_count_changed(out, input_state_dir(spark, "survey_rates", base_dir))
     return out
 
 
-def reload_if_count_changed(df: DataFrame, spark: SparkSession, name: str) -> bool:
-    """Overwrite table ``name`` with ``df`` when their row counts differ (or
+def reload_if_count_changed(df: DataFrame, path: str) -> bool:
+    """Overwrite the table at ``path`` with ``df`` when their row counts differ (or
     the table does not exist yet); returns whether it reloaded."""
-    path = table_path(spark, name)
+    spark = df.sparkSession
     stored = spark.read.parquet(path).count() if folder_exists(spark, path) else None
     if stored is None or stored != df.count():
-        write_table(df, spark, name)
+        df.write.mode("overwrite").parquet(path)
         return True
     return False
 

@@ -1,70 +1,76 @@
 """Writers for lake tables, marts and exports.
 
-Writes are deterministic overwrites of a path derived from the session, so a
-job rerun after a stop produces the same files.  Year-partitioned tables are
-overwritten partition by partition (dynamic partition overwrite), which only
-touches the years a batch carries.
+Every run writes a new version of its table, ``<lake>/<name>/v<time>-<id>``,
+and returns it, so a result stays readable when the job runs again, for the
+same input folder or another one.  A version counts once its write has
+committed; :func:`current_version` finds the newest.  Old versions are left to
+the storage's retention rules.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.session import folder_exists, table_path
 
 
-def write_table(df: DataFrame, spark: SparkSession, name: str,
-                partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
-    """Write ``df`` as the Parquet table ``name``; returns its location."""
-    path = table_path(spark, name)
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+def new_version(spark: SparkSession, name: str) -> str:
+    """The folder of the next version of table ``name``."""
+    now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{table_path(spark, name)}/v{now}-{uuid.uuid4().hex[:8]}"
 
 
-def write_by_year(df: DataFrame, spark: SparkSession, name: str, date_col: str,
-                  replace_all: bool = True) -> str:
-    """Write ``df`` partitioned by the year of ``date_col``.
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """The folder of the newest committed version of ``name``, or None."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path(spark, name)}/v*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return max((f.getPath().getParent().toString() for f in found), default=None)
 
-    With ``replace_all`` the whole table is replaced; otherwise only the years
-    present in ``df`` are overwritten and other years stay as stored.
-    """
-    path = table_path(spark, name)
-    out = df.withColumn("year", F.year(date_col))
-    writer = out.write.mode("overwrite").partitionBy("year")
-    if replace_all:
-        writer = writer.option("partitionOverwriteMode", "static")
-    else:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-    return path
+
+def write_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Write ``df`` as a new version of table ``name`` and read it back."""
+    path = new_version(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def read_written(spark: SparkSession, name: str, columns: list[str]) -> DataFrame:
-    """Read a table written by :func:`write_table`, projected to ``columns``."""
-    return spark.read.parquet(table_path(spark, name)).select(*columns)
+def append_rows(table: str, df: DataFrame) -> None:
+    """Add ``df`` to the table version stored at ``table``."""
+    df.write.mode("append").parquet(table)
+
+
+def write_by_year(df: DataFrame, path: str, date_col: str) -> DataFrame:
+    """Write ``df`` to ``path`` partitioned by the year of ``date_col``.
+
+    Only the years that ``df`` holds are overwritten; others stay as stored.
+    Rows are gathered by year first, so a year is a few files and not one per
+    task; large years are split.
+    """
+    out = df.withColumn("year", F.year(date_col)).hint("rebalance", F.col("year"))
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
+    return df.sparkSession.read.schema(out.schema).parquet(path).select(*df.columns)
 
 
 def write_json_records(df: DataFrame, spark: SparkSession, name: str,
                        json_col: str = "json") -> str:
     """Write one JSON document per row (JSON lines) from a string column."""
-    path = table_path(spark, name)
-    df.select(json_col).write.mode("overwrite").text(path)
+    path = new_version(spark, name)
+    df.select(json_col).write.text(path)
     return path
 
 
-def append_new_keys(df: DataFrame, spark: SparkSession, name: str, keys: list[str]) -> None:
-    """Append the rows of ``df`` whose key is not in table ``name`` yet.
+def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows of ``df`` whose key is not in the table at ``path`` yet.
 
     Rerunning the same load appends nothing the second time.  The stored
     files are listed before the write starts, so the anti join never sees the
     files being appended.
     """
-    path = table_path(spark, name)
     fresh = df
-    if folder_exists(spark, path):
-        fresh = df.join(spark.read.parquet(path).select(*keys), on=keys, how="left_anti")
+    if folder_exists(df.sparkSession, path):
+        fresh = df.join(df.sparkSession.read.parquet(path).select(*keys), on=keys, how="left_anti")
     fresh.write.mode("append").parquet(path)

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statpanel.operators.cleaning import clamp_negative
 from statpanel.operators.loads import latest_per_key
 from statpanel.plans.cpi import bulletin_from_panel
 from statpanel.plans.lake import (CPI_KEY, FX_COLUMNS, JOBS_COLUMNS, JOBS_KEY, clean_sector,
@@ -142,8 +143,7 @@ def merge_jobs(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
 def publish_jobs(state: DataFrame) -> DataFrame:
     return state.select(
         "period", "department_id", "province_id", "sector_code",
-        F.when(F.col("jobs") < 0, F.lit(0).cast("bigint")).otherwise(F.col("jobs")).alias("jobs"),
-        F.when(F.col("mean_wage") < 0, F.lit(0.0)).otherwise(F.col("mean_wage")).alias("mean_wage"),
+        clamp_negative("jobs").alias("jobs"), clamp_negative("mean_wage").alias("mean_wage"),
         "source_file")
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statpanel.operators.joins import asof_nearest, join_on_keys, restrict_to_span, zip_by_position
-from statpanel.operators.loads import (append_after_max, append_tail, latest_per_key,
+from statpanel.operators.loads import (append_after_max, append_tail, both_sides, latest_per_key,
                                        multiset_difference_counts, new_keys, replace_keys,
                                        replace_partitions, upsert)
 from statpanel.plans.cpi import weighted_index
@@ -36,7 +36,7 @@ def test_new_keys_and_replace_keys(spark):
 def test_append_after_max(spark):
     target = spark.createDataFrame([("a", 5), ("b", 2)], "s string, d int")
     batch = spark.createDataFrame([("a", 4), ("a", 6), ("b", 3), ("c", 1)], "s string, d int")
-    got = sorted(tuple(r) for r in append_after_max(target, batch, ["s"], "d").collect())
+    got = sorted(tuple(r) for r in append_after_max(both_sides(target, batch, ["s", "d"]), ["s"], "d").collect())
     assert got == [("a", 6), ("b", 3), ("c", 1)]
 
 
@@ -44,25 +44,25 @@ def test_append_tail_count_based(spark):
     target = spark.createDataFrame([("a", 1), ("a", 2)], "s string, d int")
     batch = spark.createDataFrame([("a", 1), ("a", 2), ("a", 3), ("b", 1)], "s string, d int")
     shrunk = spark.createDataFrame([("a", 1)], "s string, d int")
-    assert sorted(tuple(r) for r in append_tail(target, batch, ["s"], "d").collect()) == \
+    assert sorted(tuple(r) for r in append_tail(both_sides(target, batch, ["s", "d"]), ["s"], "d").collect()) == \
         [("a", 3), ("b", 1)]
-    assert append_tail(target, shrunk, ["s"], "d").count() == 0
+    assert append_tail(both_sides(target, shrunk, ["s", "d"]), ["s"], "d").count() == 0
 
 
 def test_replace_partitions(spark):
     target = spark.createDataFrame([(2020, 1, 1.0), (2021, 1, 1.0), (2021, 2, 1.0)], "y int, k int, v double")
     batch = spark.createDataFrame([(2020, 1, 5.0), (2021, 1, 1.0), (2022, 1, 1.0)], "y int, k int, v double")
-    got = sorted(tuple(r) for r in replace_partitions(target, batch, F.col("y")).collect())
+    got = sorted(tuple(r) for r in replace_partitions(both_sides(target, batch, ["y", "k"]), F.col("y")).collect())
     assert got == [(2020, 1, 1.0, False), (2021, 1, 1.0, True), (2022, 1, 1.0, True)]
 
 
 def test_upsert_statuses(spark):
     target = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, None)], "k int, v double")
     batch = spark.createDataFrame([(2, 2.0), (3, None), (1, None), (4, 4.0)], "k int, v double")
-    got = {r.k: (r.v, r.status) for r in upsert(target, batch, ["k"], ["v"]).collect()}
+    got = {r.k: (r.v, r.status) for r in upsert(both_sides(target, batch, ["k"]), ["v"]).collect()}
     assert got == {1: (None, "updated"), 2: (2.0, "unchanged"), 3: (None, "unchanged"),
                    4: (4.0, "inserted")}
-    kept = upsert(target, batch.where("k = 4"), ["k"], ["v"]).where("status = 'kept'").count()
+    kept = upsert(both_sides(target, batch.where("k = 4"), ["k"]), ["v"]).where("status = 'kept'").count()
     assert kept == 3
 
 

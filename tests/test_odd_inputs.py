@@ -11,7 +11,6 @@ import pytest
 from statpanel.operators.cleaning import patch_values
 from statpanel.plans.budget import statement_records
 from statpanel.plans.cpi import deflators_from_panel
-from statpanel.session import table_path
 from statpanel.sinks import append_new_keys
 from statpanel.sources.html import first_link, resolve_url
 from statpanel.streaming.ingest import ingest_quotes
@@ -56,16 +55,15 @@ def test_equal_patches_do_not_repeat_rows(spark):
     assert sorted(r.v for r in patch_values(rows, patches, ["k"], "t", "v").collect()) == [6.0, 7.0]
 
 
-def test_a_damaged_table_is_not_taken_for_an_empty_one(spark):
-    name = "damaged_table_of_a_test"
+def test_a_damaged_table_is_not_taken_for_an_empty_one(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
     rows = spark.createDataFrame([(1,)], "k int")
-    append_new_keys(rows, spark, name, ["k"])
-    append_new_keys(rows, spark, name, ["k"])
-    path = table_path(spark, name)
+    append_new_keys(rows, path, ["k"])
+    append_new_keys(rows, path, ["k"])
     assert spark.read.parquet(path).count() == 1
     _damage(path)
     with pytest.raises(Exception, match="not a Parquet file|CANNOT_READ_FILE_FOOTER"):
-        append_new_keys(rows, spark, name, ["k"])
+        append_new_keys(rows, path, ["k"])
 
 
 def _damage(folder):

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from statpanel.functions.parsing import parse_number_es, parse_percent_es
-from statpanel.operators.loads import append_after_max, new_keys, upsert
+from statpanel.operators.loads import append_after_max, both_sides, new_keys, upsert
 from statpanel.plans import cpi
 from statpanel.plans.retail import real_sales
 
@@ -88,10 +88,10 @@ def test_wide_regions_unpivot_to_panel(spark, small_dir):
 def test_load_policies_are_idempotent(spark):
     target = spark.createDataFrame([("a", 1, 1.0), ("a", 3, 3.0)], "s string, d int, v double")
     batch = spark.createDataFrame([("a", 2, 2.0), ("a", 4, 4.0), ("b", 1, 1.0)], "s string, d int, v double")
-    once = target.unionByName(append_after_max(target, batch, ["s"], "d"))
-    assert append_after_max(once, batch, ["s"], "d").count() == 0
+    once = target.unionByName(append_after_max(both_sides(target, batch, ["s", "d"]), ["s"], "d"))
+    assert append_after_max(both_sides(once, batch, ["s", "d"]), ["s"], "d").count() == 0
     once = target.unionByName(new_keys(batch, target, ["s", "d"]))
     assert new_keys(batch, once, ["s", "d"]).count() == 0
-    merged = upsert(target, batch, ["s", "d"], ["v"]).drop("status")
-    again = upsert(merged, batch, ["s", "d"], ["v"])
+    merged = upsert(both_sides(target, batch, ["s", "d"]), ["v"]).drop("status")
+    again = upsert(both_sides(merged, batch, ["s", "d"]), ["v"])
     assert {r.status for r in again.collect()} <= {"unchanged", "kept"}
