@@ -218,4 +218,4 @@ def per_capita(values: DataFrame, population: DataFrame, keys: Sequence[str], va
     j = v.join(population, [*keys, "year"], "left")
     rate = F.when(F.col(population_col) != 0,
                   F.col(value_col) * value_scale / F.col(population_col) * per)
-    return j.select(*keys, "period", value_col, population_col, rate.alias("per_thousand"))
+    return j.select(*values.columns, population_col, rate.alias("per_thousand"))

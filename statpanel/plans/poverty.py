@@ -1,82 +1,83 @@
-"""Regional poverty lines: food (CBA) and total (CBT) baskets per adult
-equivalent, extrapolated past a cutoff for a region that stopped publishing,
-scaled to a reference household, with changes and the nearest regional
-price level."""
+"""Regional poverty lines: the food (cba) and total (cbt) baskets per adult and
+per household, estimated for a region that stopped publishing, with changes and
+the nearest regional price level."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.operators.joins import asof_nearest, zip_by_position
+from statpanel.functions.parsing import excel_serial_date, parse_number_es
+from statpanel.operators.joins import asof_nearest
 from statpanel.operators.series import period_changes, ratio_extrapolate
+from statpanel.plans.lake import general_level, read_cpi_panel
+from statpanel.plans.workbook_panels import fixed_columns, report_cells
+from statpanel.sinks import write_table
 
 # Adult-equivalent units of the reference household.
 HOUSEHOLD_FACTOR = 3.09
-BASKETS = ["cba", "cbt"]
-
-
-def zip_basket_sheets(sheets: dict[str, DataFrame]) -> DataFrame:
-    """Zip per-basket sheets (region_id, position, period, <basket>) by month
-    position within each region, cutting to the shortest sheet."""
-    frames = [df.select("region_id", "position", F.col("period").alias(f"period_{name}"), name)
-              for name, df in sheets.items()]
-    z = zip_by_position(frames, ["region_id"], "position", how="inner")
-    first = next(iter(sheets))
-    return z.select("region_id", F.col(f"period_{first}").alias("period"), *sheets)
-
-
-def extrapolate_region(baskets: DataFrame, target_region: int, driver_region: int,
-                       cutoff: str | Column, n_base: int = 6) -> DataFrame:
-    """Replace the target region's baskets after the cutoff by the driver's
-    value times the ratio of their sums over the last ``n_base`` common
-    months up to the cutoff; ``estimated`` marks replaced rows."""
-    out = baskets.withColumn("estimated", F.lit(False))
-    for name in BASKETS:
-        target = baskets.where(F.col("region_id") == target_region).select(
-            "region_id", "period", F.col(name).alias("target_value"),
-            F.lit(driver_region).alias("driver_key"))
-        driver = baskets.where(F.col("region_id") == driver_region).select(
-            F.col("region_id").alias("driver_key"), "period", F.col(name).alias("driver_value"))
-        est = ratio_extrapolate(target, driver, ["region_id"], "period", cutoff, n_base) \
-            .select("region_id", "period", F.col("estimated_value").alias("__est_" + name))
-        out = out.join(est, ["region_id", "period"], "full")
-    cut = cutoff if isinstance(cutoff, Column) else F.lit(cutoff).cast("date")
-    after = F.col("period") > cut
-    is_target = F.col("region_id") == target_region
-    cols = {name: F.when(is_target & after, F.col("__est_" + name)).otherwise(F.col(name))
-            for name in BASKETS}
-    cols["estimated"] = is_target & after
-    return out.withColumns(cols).drop(*["__est_" + n for n in BASKETS])
-
-
-def poverty_lines(baskets: DataFrame, regional_cpi: DataFrame, target_region: int,
-                  driver_region: int, cutoff: str | Column,
-                  household_factor: float = HOUSEHOLD_FACTOR) -> DataFrame:
-    """Baskets per region and month with household values, changes as
-    fractions and the nearest monthly regional price level with its changes.
-
-    ``baskets``: region_id, period, cba, cbt (per adult equivalent).
-    ``regional_cpi``: region_id, period, value (general level).
+CAPITAL_REGION, NORTH_EAST = 2, 4
+SERIES = ["doc_id", "region_id", "basket"]
+
+
+def published_baskets(cells: DataFrame) -> DataFrame:
+    """(doc_id, region_id, basket, period, adult, household) of every basket workbook.
+
+    The capital region's baskets stand on sheet 0 per adult and on sheet 3 per
+    household, the north-eastern region's on sheet 4 per adult.  Sheets are
+    matched by their month, so a gap in one does not shift the others.
     """
-    from statpanel.session import checkpoint_dir
-
-    # Baskets (regions x months) are read by every step below: materialise once.
-    checkpoint_dir(baskets.sparkSession)
-    baskets = baskets.checkpoint()
-    ext = extrapolate_region(baskets, target_region, driver_region, cutoff).checkpoint()
-    ext = ext.withColumns({f"{b}_household": F.col(b) * household_factor for b in BASKETS})
-    for b in BASKETS:
-        ext = period_changes(ext, ["region_id"], "period", b, scale=1.0,
-                             suffix="").withColumnsRenamed(
-            {"mom": f"{b}_mom", "yoy": f"{b}_yoy", "ytd": f"{b}_ytd"})
-    cpi = period_changes(regional_cpi, ["region_id"], "period", "value", bases=("mom", "yoy"),
-                         scale=1.0, suffix="")
-    right = cpi.select("region_id", F.col("period").alias("cpi_period"), F.col("value").alias("cpi"),
-                       F.col("mom").alias("cpi_mom"), F.col("yoy").alias("cpi_yoy"))
-    matched = asof_nearest(ext, right.where(F.col("cpi").isNotNull()), "period", "cpi_period",
-                           by=["region_id"])
-    return matched.select(
-        "region_id", "period", "estimated", *BASKETS, *[f"{b}_household" for b in BASKETS],
-        *[f"{b}_{k}" for b in BASKETS for k in ("mom", "yoy", "ytd")],
-        "cpi_period", "cpi", "cpi_mom", "cpi_yoy")
+    rows = fixed_columns(cells, date=0, c1=1, c2=2, c3=3, c6=6).withColumn("period", excel_serial_date("date"))
+
+    def cell(sheet: int, column: str) -> Column:
+        return F.max(F.when(F.col("sheet") == sheet, parse_number_es(column)))
+
+    def basket(region: int, name: str, adult: str, household: Column) -> Column:
+        return F.struct(F.lit(region).alias("region_id"), F.lit(name).alias("basket"), F.col(adult).alias("adult"),
+                        household.cast("double").alias("household"))
+
+    by_month = rows.where(F.col("period").isNotNull()).groupBy("doc_id", "period").agg(
+        cell(0, "c1").alias("cba"), cell(0, "c3").alias("cbt"), cell(3, "c2").alias("home_cba"),
+        cell(3, "c6").alias("home_cbt"), cell(4, "c1").alias("north_cba"), cell(4, "c2").alias("north_cbt"))
+    baskets = [basket(CAPITAL_REGION, b, b, F.col("home_" + b)) for b in ("cba", "cbt")] + \
+              [basket(NORTH_EAST, b, "north_" + b, F.lit(None)) for b in ("cba", "cbt")]
+    return by_month.select("doc_id", "period", F.explode(F.array(*baskets)).alias("b")) \
+        .select("doc_id", "b.region_id", "b.basket", "period", "b.adult", "b.household")
+
+
+def estimate_region(baskets: DataFrame, region: int, driver: int, cutoff: str, n_base: int = 6) -> DataFrame:
+    """Replace a region's baskets after ``cutoff`` by the driver region's, times
+    the ratio of their sums over the last ``n_base`` months that both published.
+    ``estimated`` marks these rows."""
+    key = F.concat_ws("|", "doc_id", "basket")
+    target = baskets.where(F.col("region_id") == region).select(
+        "doc_id", "basket", "period", F.col("adult").alias("target_value"), key.alias("driver_key"))
+    leader = baskets.where(F.col("region_id") == driver).select(
+        key.alias("driver_key"), "period", F.col("adult").alias("driver_value"))
+    later = ratio_extrapolate(target, leader, ["doc_id", "basket"], "period", cutoff, n_base).select(
+        "doc_id", F.lit(region).alias("region_id"), "basket", "period", F.col("estimated_value").alias("adult"),
+        F.lit(None).cast("double").alias("household"), F.lit(True).alias("estimated"))
+    kept = baskets.where((F.col("region_id") != region) | (F.col("period") <= F.lit(cutoff).cast("date")))
+    return kept.withColumn("estimated", F.lit(False)).unionByName(later)
+
+
+def with_price_levels(baskets: DataFrame, regional_cpi: DataFrame) -> DataFrame:
+    """Add household values, changes as fractions, and the region's price level
+    (region_id, period, value) of the nearest month with its changes."""
+    home = F.coalesce("household", F.col("adult") * HOUSEHOLD_FACTOR)
+    changed = period_changes(baskets.withColumn("household", home), SERIES, "period", "adult", scale=1.0, suffix="")
+    levels = period_changes(regional_cpi, ["region_id"], "period", "value", bases=("mom", "yoy"), scale=1.0, suffix="")
+    levels = levels.where(F.col("value").isNotNull()).select(
+        "region_id", F.col("period").alias("cpi_period"), F.col("value").alias("cpi"), F.col("mom").alias("cpi_mom"),
+        F.col("yoy").alias("cpi_yoy"))
+    return asof_nearest(changed, levels, "period", "cpi_period", by=["region_id"])
+
+
+def poverty_lines(spark: SparkSession, base_dir: str, cutoff: str = "2023-12-01") -> DataFrame:
+    """Poverty lines of the capital and the north-eastern region from every basket
+    workbook; the latter stopped publishing after ``cutoff``."""
+    published = write_table(published_baskets(report_cells(spark, base_dir, "canastas")), spark, "published_baskets")
+    cpi = general_level(read_cpi_panel(spark, base_dir), [CAPITAL_REGION, NORTH_EAST]).select(
+        F.col("area_id").cast("int").alias("region_id"), "period", "value")
+    lines = with_price_levels(estimate_region(published, NORTH_EAST, CAPITAL_REGION, cutoff), cpi)
+    return write_table(lines, spark, "poverty_lines")

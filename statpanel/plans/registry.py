@@ -59,12 +59,18 @@ def _province_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.withColumn("__name", F.lower(F.trim("label"))).join(F.broadcast(names), "__name")
 
 
+def read_province_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registrations per vehicle type, province and month.  A month found on
+    several pages comes from the page fetched last, then from the greatest
+    page id."""
+    return latest_per_key(_province_counts(spark, base_dir), PANEL[:3], ["fetched_at", "page_id"],
+                          ["quantity"]).select(*PANEL)
+
+
 def registry_national_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Province-by-month registration panel per vehicle type, zero counts
-    dropped, written partitioned by year.  A month found on several pages comes
-    from the page fetched last, then from the greatest page id."""
-    panel = latest_per_key(_province_counts(spark, base_dir), PANEL[:3], ["fetched_at", "page_id"], ["quantity"])
-    return write_by_year(panel.select(*PANEL), new_version(spark, "registry_national_panel"), "period")
+    dropped, written partitioned by year."""
+    return write_by_year(read_province_counts(spark, base_dir), new_version(spark, "registry_national_panel"), "period")
 
 
 def registry_office_panel(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ run over the same workbooks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statpanel.functions.parsing import excel_serial_date, parse_month_es, parse_number_es
@@ -266,6 +266,12 @@ def retail_log_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- release policies
 
+def largest_workbook(panel: DataFrame) -> Column:
+    """The first workbook, by name, with the most distinct months."""
+    months = panel.groupBy("doc_id").agg(F.count_distinct("period").alias("months"))
+    return months.agg(F.min(F.struct(-F.col("months"), "doc_id")).alias("w")).select("w.doc_id").scalar()
+
+
 def retail_reload_if_grown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply every workbook in order to an initially empty retail table,
     replacing it only when a batch has more distinct months; the final table

@@ -1,170 +1,275 @@
-"""Indicator workbooks recovered to long panels: national employment shares,
-activity by sector, industrial production, airport passengers, census
-population and construction activity.
+"""Panels recovered from the decoded workbooks of statistics offices:
+registered employment, activity, industrial production, airport passengers,
+census figures, construction and basic baskets.
 
-Every job takes the workbook's cell table, so it runs for all documents at
-once; the layouts are the ones the statistics office publishes (see each
-docstring).
+A workbook's kind is the prefix of its ``doc_id``; workbooks of one kind are
+releases of one publication and are all read.  Sheets are either wide, with a
+header over every value column, or have a few fixed columns; each function
+names the layout it reads.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statpanel.functions.formatting import cut_decimals
-from statpanel.functions.parsing import parse_number_es
+from statpanel.functions.parsing import excel_serial_date, parse_month_es, parse_number_es
 from statpanel.functions.text import name_key, trim_all
 from statpanel.operators import grid
 from statpanel.operators.cleaning import patch_values
-from statpanel.operators.series import parallel_rankings, period_changes
-
-KEYS = ["doc_id", "sheet"]
-
-
-def _value(text) -> F.Column:
-    """Cell value: '///', 's' and blanks are not published (null); '-' and
-    '...' mean zero; other text is read in Spanish number style."""
-    t = F.trim(text)
-    return (F.when(t.isin("///", "s", ""), F.lit(None).cast("double"))
-            .when(t.isin("-", "..."), F.lit(0.0)).otherwise(parse_number_es(t)))
-
-
-def employment_national(panel: DataFrame, categories: Sequence[str],
-                        total: str = "total", private: str = "private") -> DataFrame:
-    """National employment mart from a long panel (period, category, jobs):
-    each worker category as a percent of the total (cut to one decimal) and
-    monthly, yearly and year-to-date changes of total and private jobs."""
-    wide = panel.groupBy("period").pivot("category", [total, private, *categories]) \
-        .agg(F.first("jobs"))
-    out = wide
-    for name in (total, private):
-        ch = period_changes(wide.select("period", F.col(name).alias("v")).withColumn("k", F.lit(0)),
-                            ["k"], "period", "v")
-        out = out.join(ch.select("period", *[F.col(f"{b}_pct").alias(f"{name}_{b}_pct")
-                                             for b in ("mom", "yoy", "ytd")]), "period", "left")
-    shares = {f"{c}_share_pct": cut_decimals(F.when(F.col(total) != 0, F.col(c) * 100.0 / F.col(total)),
-                                             1, "trunc") for c in categories}
-    return out.withColumns(shares)
-
-
-def activity_by_sector(cells: DataFrame, start: str = "2004-01-01") -> DataFrame:
-    """Activity estimator workbook: sectors across (header row 1, sector id =
-    column position), months down from row 2 (nth row = start + n - 1).
-    Returns the sector panel with computed changes (percent)."""
-    long = grid.wide_to_long(cells, 1, 2)
-    rows = long.select(*KEYS, "row").distinct()
-    dated = grid.assign_calendar(rows, KEYS, "row", start)
-    panel = long.join(dated, [*KEYS, "row"]).select(
-        *KEYS, F.col("col").alias("sector_id"), trim_all("header").alias("sector"), "period",
-        _value(F.col("text")).alias("value"))
-    return period_changes(panel, [*KEYS, "sector_id"], "period", "value")
-
-
-def latest_sector_rankings(panel: DataFrame) -> DataFrame:
-    """Sectors of each workbook ranked by the latest month's changes, side by side."""
-    latest = panel.groupBy(*KEYS).agg(F.max("period").alias("period"))
-    at = panel.join(latest, [*KEYS, "period"])
-    return parallel_rankings(at, KEYS, "sector", ["mom_pct", "yoy_pct", "ytd_pct"])
-
-
-def industrial_production(cells: DataFrame, series: Sequence[str], start: str = "2016-01-01",
-                          rates_from: str = "2017-01-01") -> DataFrame:
-    """Industrial production workbook: one level column per series and, for
-    each, published yearly and cumulative rates in the following two
-    columns (header row 1, months from row 2).  Returns levels with the
-    computed monthly change, and the published rates from ``rates_from``
-    (fractions converted to percent)."""
-    long = grid.wide_to_long(cells, 1, 2)
-    rows = long.select(*KEYS, "row").distinct()
-    dated = grid.assign_calendar(rows, KEYS, "row", start)
-    j = long.join(dated, [*KEYS, "row"]).withColumn("value", _value(F.col("text")))
-    heads = j.select(*KEYS, "col", name_key("header").alias("key")).distinct()
-    spark = cells.sparkSession
-    names = spark.createDataFrame([(name_key_py(s), s) for s in series], "key string, series string")
-    level_cols = heads.join(F.broadcast(names), "key").select(*KEYS, F.col("col").alias("lcol"),
-                                                              "series")
-    # Each level column is followed by its two published-rate columns.
-    base = j.join(level_cols, KEYS).where(
-        (F.col("col") >= F.col("lcol")) & (F.col("col") <= F.col("lcol") + 2))
-    tagged = base.withColumn("kind", F.element_at(F.array(F.lit("level"), F.lit("yoy"), F.lit("cum_yoy")),
-                                                  F.col("col") - F.col("lcol") + 1))
-    wide = tagged.groupBy(*KEYS, "series", "period").pivot("kind", ["level", "yoy", "cum_yoy"]) \
-        .agg(F.first("value"))
-    ch = period_changes(wide, [*KEYS, "series"], "period", "level", bases=("mom",))
-    after = F.col("period") >= F.lit(rates_from).cast("date")
-    return ch.select(*KEYS, "series", "period", "level", "mom_pct",
-                     F.when(after, F.col("yoy") * 100).alias("published_yoy_pct"),
-                     F.when(after, F.col("cum_yoy") * 100).alias("published_cum_yoy_pct"))
-
-
-def name_key_py(text: str) -> str:
-    """Python twin of :func:`statpanel.functions.text.name_key` for literals."""
-    import re
-    t = text.lower().translate(str.maketrans("áéíóúüñ", "aeiouun"))
-    return re.sub(r"^_+|_+$", "", re.sub(r"[^a-z0-9]+", "_", t))
-
-
-def airport_passengers(cells: DataFrame, patches: DataFrame | None = None,
-                       anchor: str = "TABLA 11", length: int = 58, start: str = "2019-01-01",
-                       scale: float = 1000.0) -> DataFrame:
-    """Aviation workbook: the ``length`` rows under the anchor cell hold a
-    header row and one row per airport with monthly passengers (thousands)
-    across.  Empty columns are dropped, the block is transposed so months run
-    down, months are assigned by position from ``start``, values are scaled
-    to units and hand-kept patches (by airport, see
-    :func:`statpanel.operators.cleaning.patch_values`) are applied."""
-    spark = cells.sparkSession
-    anchors = spark.createDataFrame([(anchor, 1)], "label string, table int")
-    block = grid.anchor_blocks(cells, anchors, 1, length).drop("table", "block_row")
-    block = grid.drop_empty(block.select(*grid.CELL_COLUMNS))
-    turned = grid.transpose_grid(block)
-    first_row = turned.groupBy(*KEYS).agg(F.min("row").alias("r0"))
-    header_col = turned.join(first_row, KEYS).where(F.col("row") == F.col("r0")) \
-        .select(*KEYS, "col", trim_all("text").alias("airport"))
-    body = turned.join(first_row, KEYS).where(F.col("row") > F.col("r0"))
-    label_col = body.groupBy(*KEYS).agg(F.min("col").alias("c0"))
-    values = body.join(label_col, KEYS).where(F.col("col") > F.col("c0"))
-    rows = values.select(*KEYS, "row").distinct()
-    dated = grid.assign_calendar(rows, KEYS, "row", start)
-    out = values.join(dated, [*KEYS, "row"]).join(header_col, [*KEYS, "col"]).select(
-        *KEYS, "airport", "period", (_value(F.col("text")) * scale).alias("passengers"))
-    if patches is not None:
-        out = patch_values(out, patches, [*KEYS, "airport"], "period", "passengers")
-    return out
+from statpanel.operators.joins import encode_labels
+from statpanel.operators.series import per_capita, period_changes
+from statpanel.sinks import write_table
+from statpanel.sources.tables import read_table
+
+COUNTRY = 1
+CHANGES = ["mom_pct", "yoy_pct", "ytd_pct"]
+
+
+def report_cells(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
+    """The cells of all workbooks of one kind."""
+    return read_table(spark, base_dir, "report_cells").where(F.col("doc_id").startswith(kind + "-"))
+
+
+def number(text: Column | str) -> Column:
+    """A published figure, with or without a percent sign; '...', '///', '-'
+    and other marks are null."""
+    return parse_number_es(F.regexp_replace(trim_all(text), r"\s*%$", ""))
+
+
+def fixed_columns(cells: DataFrame, **columns: int) -> DataFrame:
+    """One row per sheet row with the trimmed texts of the named columns."""
+    texts = [F.max(F.when(F.col("col") == at, trim_all("text"))).alias(name) for name, at in columns.items()]
+    return cells.where(F.col("col").isin(*columns.values())).groupBy(*grid.SHEET, "row").agg(*texts)
+
+
+def month_after(start: str, months: Column) -> Column:
+    return F.add_months(F.lit(start).cast("date"), months)
+
+
+# ---------------------------------------------------------------- employment
+
+# Sheets with a column per province, and with a column per worker category.
+PROVINCE_SHEETS, CATEGORY_SHEETS = (13, 14), (3, 4)
+ORIGINAL_SHEETS = (13, 3)
+# Record types: 1 for provinces, then the worker categories in column order.
+WORKERS = {2: "private", 3: "public", 4: "household", 5: "self_employed", 6: "simplified", 7: "social", 8: "total"}
+
+
+def employment_records(cells: DataFrame, geo: DataFrame) -> DataFrame:
+    """Registered jobs in thousands, original and seasonally adjusted.
+
+    Row 1 heads the columns and months run down from row 2.  ``record_type`` 1
+    has one series per province since 2009 (province 1 is the country), types 2
+    to 8 have the country's worker categories and their total since 2012.  A
+    month that only one of the two sheets has leaves the other value null.
+    """
+    named = grid.promote_header(cells.where(F.col("sheet").isin(*PROVINCE_SHEETS, *CATEGORY_SHEETS)), 1) \
+        .where(F.col("col") >= 1)
+    by_province = F.col("sheet").isin(*PROVINCE_SHEETS)
+    coded = encode_labels(named, "header", F.broadcast(geo), "province_name", "province_id")
+    country = ~by_province | (name_key("header") == "total")
+    months = F.col("row") - 2
+    jobs, original = number("text"), F.col("sheet").isin(*ORIGINAL_SHEETS)
+    return coded.groupBy(
+        "doc_id", F.when(by_province, 1).otherwise(F.col("col") + 1).alias("record_type"),
+        F.when(country, COUNTRY).otherwise(F.col("province_id")).alias("province_id"),
+        F.when(by_province, month_after("2009-01-01", months)).otherwise(month_after("2012-01-01", months)).alias("period"),
+    ).agg(F.max(F.when(original, jobs)).alias("jobs"), F.max(F.when(~original, jobs)).alias("adjusted_jobs"))
+
+
+def employment_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registered employment by province and record type, written as a table."""
+    panel = employment_records(report_cells(spark, base_dir, "empleo"), read_table(spark, base_dir, "geo"))
+    return write_table(panel, spark, "employment_panel")
+
+
+def national_employment(records: DataFrame) -> DataFrame:
+    """Each worker category as a percent of the total, cut to one decimal, and
+    the changes of total and private jobs (original series, percent)."""
+    wide = records.where(F.col("record_type") > 1).groupBy("doc_id", "period") \
+        .pivot("record_type", list(WORKERS)).agg(F.max("jobs")).withColumnsRenamed({str(k): v for k, v in WORKERS.items()})
+    for name in ("total", "private"):
+        wide = period_changes(wide, ["doc_id"], "period", name).withColumnsRenamed({c: f"{name}_{c}" for c in CHANGES})
+    shares = {f"{w}_share_pct": cut_decimals(F.when(F.col("total") != 0, F.col(w) * 100.0 / F.col("total")), 1, "trunc")
+              for w in WORKERS.values() if w != "total"}
+    return wide.withColumns(shares)
+
+
+def employment_national(spark: SparkSession, base_dir: str) -> DataFrame:
+    """National employment mart: category shares and changes of total and private jobs."""
+    cells = report_cells(spark, base_dir, "empleo").where(F.col("sheet").isin(*CATEGORY_SHEETS))
+    return write_table(national_employment(employment_records(cells, read_table(spark, base_dir, "geo"))), spark,
+                       "employment_national")
+
+
+def jobs_per_thousand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registered jobs per thousand inhabitants of each province, every January.
+
+    Jobs come from every employment workbook, inhabitants from the latest
+    census workbook that has the province and year.
+    """
+    cells = report_cells(spark, base_dir, "empleo").where(F.col("sheet").isin(*PROVINCE_SHEETS))
+    jobs = employment_records(cells, read_table(spark, base_dir, "geo")) \
+        .where((F.col("province_id") != COUNTRY) & F.col("jobs").isNotNull()) \
+        .select("doc_id", "province_id", "period", "jobs")
+    people = census_population(report_cells(spark, base_dir, "censo")) \
+        .where(F.col("area_id") == F.col("province_id")).groupBy("province_id", "year") \
+        .agg(F.max_by("value", "doc_id").alias("population"))
+    return per_capita(jobs, people, ["province_id"], "jobs").drop("year")
+
+
+# ---------------------------------------------------------------- activity and industry
 
+def sector_activity(cells: DataFrame) -> DataFrame:
+    """Activity index of every sector (``sector_id`` is its column) and of the
+    whole economy (``sector_id`` 0), with changes in percent.
+
+    Months run down from row 5, from 2004-01 for sectors and 2004-02 for the
+    general index, whose yearly and monthly changes are also published.  The
+    ranks order a month's sectors by each change, largest first.
+    """
+    sectors = grid.promote_header(cells.where(F.col("sheet") == 0), 4).where((F.col("col") >= 2) & F.col("header").isNotNull()) \
+        .select("doc_id", F.col("col").alias("sector_id"), trim_all("header").alias("sector"),
+                month_after("2004-01-01", F.col("row") - 5).alias("period"), number("text").alias("value"))
+    general = fixed_columns(cells.where((F.col("sheet") == 1) & (F.col("row") >= 5)), value=2, yoy=3, mom=5)
+    general = general.select("doc_id", F.lit(0).alias("sector_id"), F.lit("general").alias("sector"),
+                             month_after("2004-02-01", F.col("row") - 5).alias("period"), number("value").alias("value"),
+                             number("yoy").alias("published_yoy_pct"), number("mom").alias("published_mom_pct"))
+    panel = period_changes(sectors.unionByName(general, allowMissingColumns=True), ["doc_id", "sector_id"], "period", "value")
+    ranked = Window.partitionBy("doc_id", "period", F.col("sector_id") == 0)
+    return panel.withColumns({c.replace("pct", "rank"): F.when(
+        (F.col("sector_id") != 0) & F.col(c).isNotNull(), F.row_number().over(ranked.orderBy(F.col(c).desc_nulls_last(), "sector")))
+        for c in CHANGES})
+
+
+def activity_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Economic activity by sector since 2004 with changes and their ranks."""
+    return write_table(sector_activity(report_cells(spark, base_dir, "actividad")), spark, "activity_by_sector")
+
+
+# Columns of the whole industry and its six main branches.
+BRANCH_COLUMNS = [3, 4, 21, 30, 40, 53, 64]
+
+
+def industry_series(cells: DataFrame) -> DataFrame:
+    """Industrial production of the country and of the province, in percent.
+
+    Sheets 2, 3 and 4 hold levels, yearly and cumulative changes; a row with
+    only a year opens its months.  Sheet 5 holds the province's yearly changes,
+    kept where the row has a status.
+    """
+    sheets = cells.where(F.col("sheet").isin(2, 3, 4))
+    labels = fixed_columns(sheets.where(F.col("row") > 4), year=0, month=1)
+    above = Window.partitionBy(*grid.SHEET).orderBy("row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    year = F.last(F.when(F.col("year").rlike(r"^\d{4}$"), F.col("year")), ignorenulls=True).over(above)
+    dated = labels.withColumn("period", parse_month_es(F.concat_ws(" ", "month", year))) \
+        .where(F.col("period").isNotNull()).select(*grid.SHEET, "row", "period")
+    values = grid.promote_header(sheets.where(F.col("col").isin(BRANCH_COLUMNS)), 4).join(dated, [*grid.SHEET, "row"])
+    measure = {name: F.max(F.when(F.col("sheet") == s, number("text"))).alias(name)
+               for s, name in ((2, "level"), (3, "published_yoy_pct"), (4, "published_ytd_pct"))}
+    country = values.groupBy("doc_id", "col", "period").agg(
+        F.max(F.when(F.col("sheet") == 2, trim_all("header"))).alias("series"), *measure.values())
+    country = period_changes(country, ["doc_id", "col"], "period", "level", bases=("mom",)).drop("col")
+    rows = cells.where(F.col("sheet") == 5)
+    status = fixed_columns(rows.where(F.col("row") >= 2), month=0, status=7).where(F.coalesce("status", F.lit("")) != "")
+    province = grid.promote_header(rows.where(F.col("col").between(1, 6)), 0).join(status, [*grid.SHEET, "row"]).select(
+        "doc_id", trim_all("header").alias("series"), parse_month_es("month").alias("period"),
+        number("text").alias("published_yoy_pct")).where(F.col("period").isNotNull())
+    return country.withColumn("area", F.lit("country")).unionByName(
+        province.withColumn("area", F.lit("province")), allowMissingColumns=True)
+
+
+def industrial_production(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Industrial production: levels, computed and published changes, and the
+    province's yearly changes."""
+    return write_table(industry_series(report_cells(spark, base_dir, "industria")), spark, "industrial_production")
+
+
+# ---------------------------------------------------------------- airports and construction
+
+def passengers_by_airport(cells: DataFrame, patches: DataFrame | None = None, table: str = "TABLA 11",
+                          airports: int = 57) -> DataFrame:
+    """Monthly passengers per airport, in persons.
+
+    Under the table's title cell stand a row of month dates and one row per
+    airport with thousands of passengers.  ``patches`` are hand-kept corrections
+    by (doc_id, airport), see :func:`statpanel.operators.cleaning.patch_values`.
+    """
+    titles = cells.sparkSession.createDataFrame([(table, 1)], "label string, found int")
+    block = grid.anchor_blocks(cells, titles, 1, airports + 1).drop("row").withColumnRenamed("block_row", "row")
+    names = fixed_columns(block.where(F.col("row") > 1), airport=1)
+    out = grid.promote_header(block.where(F.col("col") >= 2), 1).join(names, [*grid.SHEET, "row"]).select(
+        "doc_id", "airport", excel_serial_date("header").alias("period"),
+        F.round(number("text") * 1000).alias("passengers"))
+    out = out.where(F.col("period").isNotNull())
+    return out if patches is None else patch_values(out, patches, ["doc_id", "airport"], "period", "passengers")
+
+
+def airport_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passengers per airport and month from every aviation workbook."""
+    return write_table(passengers_by_airport(report_cells(spark, base_dir, "aviacion")), spark, "airport_passengers")
+
+
+def construction_series(cells: DataFrame, geo: DataFrame) -> DataFrame:
+    """Active construction firms and registered jobs of a workbook's province and
+    of the country (province 1), with the published changes in percent."""
+    names = cells.where((F.col("sheet") == 0) & (F.col("row") == 4) & (F.col("col") == 1)).select("doc_id", "text")
+    coded = encode_labels(names, "text", F.broadcast(geo), "province_name", "province_id") \
+        .select("doc_id", F.col("province_id").alias("own_province"))
+    rows = fixed_columns(cells, date=0, **{f"c{i}": i for i in range(1, 9)}) \
+        .withColumn("period", excel_serial_date("date")).where(F.col("period").isNotNull())
+    # The columns of (province, country) on the sheets of firms and of jobs.
+    columns = {"firms": (0, 1, 2), "firms_yoy_pct": (0, 3, 4), "jobs": (1, 1, 2), "jobs_mom_pct": (1, 3, 6),
+               "jobs_yoy_pct": (1, 4, 7), "jobs_ytd_pct": (1, 5, 8)}
+    areas = [F.struct(F.lit(i == 1).alias("country"), *[
+        F.when(F.col("sheet") == at[0], number(f"c{at[1 + i]}")).alias(name) for name, at in columns.items()]) for i in (0, 1)]
+    long = rows.select("doc_id", "period", F.explode(F.array(*areas)).alias("a")).select("doc_id", "period", "a.*")
+    wide = long.groupBy("doc_id", "country", "period").agg(*[F.max(c).alias(c) for c in columns])
+    return wide.join(coded, "doc_id", "left").select(
+        "doc_id", F.when(F.col("country"), COUNTRY).otherwise(F.col("own_province")).alias("province_id"), "period", *columns)
+
+
+def construction_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Construction firms and jobs by province and country with published changes."""
+    out = construction_series(report_cells(spark, base_dir, "construccion"), read_table(spark, base_dir, "geo"))
+    return write_table(out, spark, "construction_activity")
+
+
+# ---------------------------------------------------------------- census
 
 def census_population(cells: DataFrame) -> DataFrame:
-    """Census population sheet: years across the header row (row 0),
-    department names down column 0, counts with dotted thousands."""
-    long = grid.wide_to_long(cells, 0, 1)
-    return long.select(*KEYS, trim_all("label").alias("department"),
-                       F.trim("header").try_cast("int").alias("year"),
-                       _value(F.col("text")).cast("long").alias("population")) \
-        .where(F.col("year").isNotNull())
-
-
-def census_profile(cells: DataFrame, n_columns: int) -> DataFrame:
-    """Census profile table: header row 0 and one row per area with
-    ``n_columns`` values; rows with any missing value are dropped."""
-    long = grid.wide_to_long(cells, 0, 1)
-    complete = long.where(_value(F.col("text")).isNotNull()).groupBy(*KEYS, "row") \
-        .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == n_columns)
-    return long.join(complete.select(*KEYS, "row"), [*KEYS, "row"], "left_semi").select(
-        *KEYS, trim_all("label").alias("area"), trim_all("header").alias("field"),
-        _value(F.col("text")).alias("value"))
-
-
-def construction_activity(cells: DataFrame, skip: int = 3, footer: int = 2) -> DataFrame:
-    """Construction workbook: after ``skip`` title rows, one row per area
-    with active firms, registered jobs and their published yearly changes in
-    columns 1 to 4; footer rows dropped, sentinel cells null."""
-    body = grid.drop_empty(grid.grid_slice(cells, skip=skip, first_col=0, last_col=4, footer=footer))
-    wide = body.groupBy(*KEYS, "row").pivot("col", [0, 1, 2, 3, 4]).agg(F.first("text"))
-    return wide.select(*KEYS, trim_all(F.col("0")).alias("area"),
-                       _value(F.col("1")).cast("long").alias("firms"),
-                       _value(F.col("2")).cast("long").alias("jobs"),
-                       _value(F.col("3")).alias("firms_yoy_pct"),
-                       _value(F.col("4")).alias("jobs_yoy_pct"))
+    """Inhabitants per area and year.  Columns 0, 2 and 3 identify the area; a
+    province has its own code as area code, the country has neither."""
+    population = cells.where(F.col("sheet") == 0)
+    areas = fixed_columns(population.where(F.col("row") >= 1), province=0, country=1, area_id=2, area=3)
+    values = grid.promote_header(population.where(F.col("col") >= 4), 0).withColumn("year", F.trim("header").try_cast("int"))
+    return values.where(F.col("year").isNotNull()).join(areas, [*grid.SHEET, "row"]).select(
+        "doc_id", F.coalesce(F.col("province").try_cast("int"), F.lit(COUNTRY)).alias("province_id"),
+        F.coalesce(F.col("area_id").try_cast("int"), F.lit(COUNTRY)).alias("area_id"),
+        F.coalesce("area", "country").alias("area"), "year", number("text").alias("value"))
+
+
+def census_profile(cells: DataFrame) -> DataFrame:
+    """The profile of every department, one row per figure; departments with a
+    missing or unreadable figure are left out."""
+    profile = cells.where(F.col("sheet") == 1)
+    headers = profile.where((F.col("row") == 0) & (F.col("col") >= 2)).groupBy("doc_id").agg(F.count_distinct("col").alias("fields"))
+    rows = profile.where(F.col("row") >= 1).groupBy("doc_id", "row").agg(
+        F.max(F.when(F.col("col") == 0, F.trim("text").try_cast("int"))).alias("area_id"),
+        F.max(F.when(F.col("col") == 1, trim_all("text"))).alias("area"),
+        F.count_distinct(F.when((F.col("col") >= 2) & number("text").isNotNull(), F.col("col"))).alias("readable"))
+    complete = rows.join(F.broadcast(headers), "doc_id").where(
+        (F.col("readable") == F.col("fields")) & F.col("area_id").isNotNull() & F.col("area").isNotNull())
+    return grid.promote_header(profile.where(F.col("col") >= 2), 0).join(complete, ["doc_id", "row"]).select(
+        "doc_id", "area_id", "area", trim_all("header").alias("field"), number("text").alias("value"))
+
+
+def census_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly population and the census profile as one table of figures; the
+    field of a population figure is 'population' and it has a year."""
+    cells = report_cells(spark, base_dir, "censo")
+    population = census_population(cells).withColumn("field", F.lit("population"))
+    out = population.unionByName(census_profile(cells), allowMissingColumns=True)
+    return write_table(out, spark, "census_tables")

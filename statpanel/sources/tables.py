@@ -39,6 +39,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "sheet_cells": _schema(("doc_id", S), ("sheet", I), ("row", I), ("col", I), ("text", S)),
     "fx_quotes": _schema(("series", S), ("day", DT), ("buy", D), ("sell", D), ("source", S),
                          ("scraped_at", TS)),
+    "report_cells": _schema(("doc_id", S), ("sheet", I), ("row", I), ("col", I), ("text", S)),
+    "living_columns": _schema(("sheet", S), ("position", I), ("name", S), ("kind", S)),
+    "living_rows": _schema(("doc_id", S), ("sheet", S), ("row_no", I), ("cells", T.ArrayType(S))),
     "survey_rows": _schema(("doc_id", S), ("row_no", I), ("cells", T.ArrayType(S))),
     "registry_pages": _schema(("page_id", L), ("url", S), ("fetched_at", TS), ("html", S)),
     "budget_texts": _schema(("doc_id", S), ("text", S)),

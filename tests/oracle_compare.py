@@ -12,7 +12,7 @@ import os
 
 import duckdb
 
-TABLES = ["geo", "cpi_hierarchy", "forecast_rows", "departments", "dept_jobs", "cpi_values",
+TABLES = ["living_columns", "living_rows", "geo", "cpi_hierarchy", "forecast_rows", "departments", "dept_jobs", "cpi_values",
           "sheet_cells", "fx_quotes", "survey_rows", "registry_pages", "budget_texts", "pages"]
 
 

@@ -7,10 +7,11 @@ from __future__ import annotations
 import pytest
 
 from oracle_compare import compare
-from statpanel.plans import budget, cpi, forecasts, fx, jobs, marts, retail, streams, survey
+from statpanel.plans import budget, cpi, forecasts, fx, jobs, living, marts, retail, streams, survey
 from statpanel.plans.oracles import oracle_queries
 
 JOBS = {
+    "living_survey_tables": living.living_survey_tables,
     "cpi_lake_load": cpi.cpi_lake_load,
     "cpi_change_history": cpi.cpi_change_history,
     "cpi_bulletin": cpi.cpi_bulletin,
