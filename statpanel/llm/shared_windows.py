@@ -43,6 +43,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def joined_runs(parts: list[np.ndarray]) -> np.ndarray:
+    """RUN rows end to end; joining their bytes is much faster than ``concatenate``
+    for many short parts."""
+    return parts[0] if len(parts) == 1 else np.frombuffer(bytearray().join(parts), RUN)
+
+
 def _blocks(cut: Callable, buckets: int, within_doc: bool):
     """``cut(body)`` gives the RUN rows of one text, without ``doc``, and their strings."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +62,7 @@ def _blocks(cut: Callable, buckets: int, within_doc: bool):
                 runs["doc"] = i
                 found.append(runs)
                 strings += parts
-            runs, first = np.concatenate(found), {}
+            runs, first = joined_runs(found), {}
             if not len(runs):
                 continue
             earlier = np.fromiter((first.setdefault(s, i) for i, s in enumerate(strings)), np.int64, len(strings))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.llm.common import keyed_texts, with_edits
-from statpanel.llm.shared_windows import RUN, covered, mixed, repeated_windows, sliding_min
+from statpanel.llm.shared_windows import RUN, covered, joined_runs, mixed, repeated_windows, sliding_min
 
 CHUNK = 1 << 20
 
@@ -38,21 +38,21 @@ def gram_hashes(text: np.ndarray) -> np.ndarray:
 def _cut(width: int):
 
     def runs(body: bytes) -> tuple[np.ndarray, list[bytes]]:
-        found, strings = [np.empty(0, RUN)], []
+        found, strings = [], []
         for begin in range(0, len(body) - width + 1, CHUNK):
             hashes = gram_hashes(np.frombuffer(body, np.uint8, min(CHUNK + width - 1, len(body) - begin), begin))
             at = np.arange(len(hashes), dtype=np.uint64)
             left = sliding_min(hashes | at, width - GRAM + 1)
             right = sliding_min(hashes | LOW - at, width - GRAM + 1)
-            edges = np.flatnonzero(np.r_[True, (left[1:] ^ left[:-1]) > LOW, True])
-            a, b = edges[:-1], edges[1:]
+            turns = np.flatnonzero((left[1:] ^ left[:-1]) > LOW) + 1
+            a, b = np.append(0, turns), np.append(turns, len(left))
             rows = np.zeros(len(a), RUN)
             rows["key"], rows["start"], rows["count"] = mixed(left[a] & ~LOW) >> np.uint64(32), a + begin, b - a
             rows["size"] = b - a + width - 1
             rows["loops"] = (left[a] & LOW) != LOW - (right[b - 1] & LOW)
             found.append(rows)
             strings += [body[i:j] for i, j in zip((a + begin).tolist(), (b + begin + width - 1).tolist())]
-        return np.concatenate(found), strings
+        return joined_runs(found), strings
     return runs
 
 
