@@ -53,9 +53,9 @@ def _blocks(cut: Callable, buckets: int, within_doc: bool):
     """``cut(body)`` gives the RUN rows of one text, without ``doc``, and their strings."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            docs = np.stack([batch[c].to_numpy() for c in KEYS], 1)
-            order = np.lexsort(docs.T[::-1])
-            docs, bodies = docs[order], batch["body"].take(pa.array(order)).to_pylist()
+            # One of each row's exact repeats stands for all: spans go back by these keys, and a text is not before itself.
+            docs, order = np.unique(np.stack([batch[c].to_numpy() for c in KEYS], 1), axis=0, return_index=True)
+            bodies = batch["body"].take(pa.array(order)).to_pylist()
             found, strings = [], []
             for i, body in enumerate(bodies):
                 runs, parts = cut(body)

@@ -60,5 +60,14 @@ def test_a_text_that_repeats_itself(spark):
     assert [r[0] for r in rows] == [2, 3]
 
 
+def test_repeated_rows_keep_their_text(spark):
+    text, other = "".join(map(str, range(100))), "".join(map(str, range(900, 1000)))
+    rows = [(1, text), (1, text), (None, other), (None, other), (2, text + "end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = sorted([text, text, other, other, "end"])
+    for parts in (1, 5):
+        assert sorted(r.text for r in remove_repeated_substrings(docs.repartition(parts)).collect()) == want
+
+
 def test_no_documents(spark):
     assert remove_repeated_substrings(spark.createDataFrame([], SCHEMA)).count() == 0
