@@ -47,10 +47,10 @@ def cut_repeated_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces with their places in sequences of 1,024 ids."""
+    """Token pieces, their ids as little-endian 32-bit numbers, and their places in sequences of 1,024 ids."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = token_pieces(docs, vocabulary, capacity=1024, end_id=2)
-    return packed(pieces, capacity=1024).withColumnRenamed("doc_key", "doc_id").drop("text_key", "ids")
+    pieces = token_pieces(docs, vocabulary, capacity=1024, end_id=2, with_ids=True)
+    return packed(pieces, capacity=1024).withColumnRenamed("doc_key", "doc_id").drop("text_key")
 
 
 STAGES = [

@@ -75,10 +75,11 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's token pieces with their places in sequences of 1,024 ids.
     The vocabulary file lies in the folder that TOKENIZER_DIR names."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = packing.token_pieces(_table(spark, base_dir, "documents"), vocabulary, capacity=1024, end_id=2)
+    pieces = packing.token_pieces(_table(spark, base_dir, "documents"), vocabulary, capacity=1024, end_id=2,
+                                  with_ids=True)
     return packing.packed(pieces, capacity=1024).select(
-        id_back(F.col("doc_key")).alias("doc_id"), "piece", "start", F.col("length").cast("long").alias("length"),
-        "ids_crc32", "sequence_id", "offset")
+        id_back(F.col("doc_key")).alias("doc_id"), "piece", "start", (F.length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def _passage_digest(text: pa.Array, spans: pa.Array) -> pa.Array:

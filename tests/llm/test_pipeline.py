@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from corpus import SCHEMA
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 
@@ -36,3 +38,8 @@ def test_stages_on_a_small_corpus(spark, scratch_dir):
     for r in rows:
         sequences[r.sequence_id] = sequences.get(r.sequence_id, 0) + r.length
     assert max(sequences.values()) <= 1024
+    coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = {}
+    for r in sorted(rows, key=lambda r: r.start):
+        ids.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    assert {i: coder.decode(found[:-1]) for i, found in ids.items()} == kept
