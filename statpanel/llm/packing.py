@@ -33,8 +33,9 @@ CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 PIECES = "doc_key long, text_key long, piece int, start long, length int, ids_crc32 long, ids binary"
 
 
-def byte_ranks(vocabulary: str) -> dict[bytes, int]:
-    """Each token's bytes and id, from a byte-level BPE file whose ids follow its merges.
+def byte_ranks(vocabulary: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Each token's bytes and id, and each added token's text and id, from a
+    byte-level BPE file whose ids follow its merges.
 
     Such files write printable Latin-1 bytes as themselves and number the others from U+0100.
     """
@@ -43,9 +44,9 @@ def byte_ranks(vocabulary: str) -> dict[bytes, int]:
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t["content"] for t in model.get("added_tokens", [])}
+    added = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
     return {bytes(map(byte.__getitem__, token)): i for token, i in model["model"]["vocab"].items()
-            if token not in special}
+            if token not in added}, added
 
 
 def _piece_rows(ranks, capacity: int, end_id: int, with_ids: bool):
@@ -53,11 +54,12 @@ def _piece_rows(ranks, capacity: int, end_id: int, with_ids: bool):
                         ("start", pa.int64()), ("length", pa.int32()), ("ids_crc32", pa.int64()), ("ids", pa.binary())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tiktoken.Encoding("bytes", pat_str=CUTS, mergeable_ranks=ranks.value, special_tokens={})
+        tokens, added = ranks.value
+        coder = tiktoken.Encoding("bytes", pat_str=CUTS, mergeable_ranks=tokens, special_tokens=added)
         for batch in sliced(batches):
             out = []
             for doc, text, body in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = coder.encode_ordinary(body.decode())
+                ids = coder.encode(body.decode(), allowed_special="all")
                 ids.append(end_id)
                 raw = np.array(ids, "<u4").tobytes()
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
@@ -73,7 +75,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id:
                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's ids and ``end_id``, cut into pieces of at most ``capacity`` ids.
 
-    Strings of special tokens inside a text are ordinary text; null texts are empty.
+    The vocabulary's added tokens get their own ids inside a text too; null texts are empty.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(byte_ranks(vocabulary))
     return keyed_texts(docs, doc_id, text).mapInArrow(_piece_rows(ranks, capacity, end_id, with_ids), PIECES)

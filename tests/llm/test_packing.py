@@ -18,9 +18,10 @@ VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.jso
 
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="TOKENIZER_DIR names no vocabulary files")
 def test_pieces_and_sequences(spark):
-    docs = odd_documents(spark)
+    marked = "made up  <|endoftext|> for<|endoftext|><|endoftext|>\n the test <|endoftext"
+    docs = odd_documents(spark).unionByName(spark.createDataFrame([(1000, marked)], "doc_id long, text string"), True)
     coder = Tokenizer.from_file(VOCABULARY)
-    coder.encode_special_tokens = True
+    assert coder.encode(marked, add_special_tokens=False).ids.count(coder.token_to_id("<|endoftext|>")) == 3
     want = Counter()
     for r in docs.collect():
         want[tuple(coder.encode(r.text or "", add_special_tokens=False).ids) + (2,)] += 1
