@@ -141,7 +141,7 @@ def _links(radius: int):
         held = None
         for batch in _with_end(batches):
             if batch is not None:
-                new = [batch[c].to_numpy(zero_copy_only=False) for c in ("table", "field", "fingerprint", "doc_key")]
+                new = [batch[c].to_numpy(zero_copy_only=False) for c in ("table", "field", "fingerprint", "node")]
                 held = new if held is None else [np.concatenate(x) for x in zip(held, new)]
             if held is None or not len(held[0]):
                 continue
@@ -165,37 +165,38 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def simhash_groups(docs: DataFrame, shingle: int = 3, radius: int = 2,
-                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                   doc_id: str = "doc_id", text: str = "text", by_id: bool = True) -> DataFrame:
     """(doc_key, text_key, fingerprint, component) for every row of ``docs``.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased.
     Texts whose fingerprints differ in at most ``radius`` bits (0 to 2) are linked; the
     component is the smallest key that links reach.  Texts without words have
     fingerprint 0 and are linked like any other.  All rows of one document,
-    repeats included, share its group.
+    repeats included, share its group.  Without ``by_id`` only the texts count:
+    different texts under one id, or without an id, stay apart, and the
+    component is the smallest fingerprint.
     """
     if not 0 <= radius <= 2:
         raise ValueError("the bit fields find pairs of up to two differing bits")
     prints = stored(keyed_texts(docs, doc_id, text).mapInArrow(
         _fingerprints(shingle), "doc_key long, text_key long, fingerprint long"), "fingerprints")
-    heads = stored(prints.groupBy("fingerprint").agg(F.min("doc_key").alias("doc_key")), "fingerprint-heads")
+    heads = stored(prints.groupBy("fingerprint").agg(F.min("doc_key" if by_id else "fingerprint").alias("node")), "fingerprint-heads")
     fields = [((1 << hi) - (1 << lo)) for lo, hi in ((0, 13), (13, 26), (26, 39), (39, 52), (52, 64))]
     masks = [int(np.uint64(sum(three)).view(np.int64)) for three in combinations(fields, 3)]
-    buckets = heads.select("fingerprint", "doc_key", F.posexplode(F.array(*map(F.lit, masks))).alias("table", "mask")) \
+    buckets = heads.select("fingerprint", "node", F.posexplode(F.array(*map(F.lit, masks))).alias("table", "mask")) \
         .withColumn("field", F.col("fingerprint").bitwiseAND(F.col("mask"))).drop("mask")
     links = (buckets.repartition(partitions(docs), "table", "field")
              .sortWithinPartitions("table", "field", "fingerprint").mapInArrow(_links(radius), "a long, b long"))
     # One document can head several fingerprints when its id repeats with other texts.
-    reached = components(links).withColumnRenamed("node", "doc_key")
-    heads = heads.join(reached, "doc_key", "left").select(
-        "fingerprint", F.coalesce("component", "doc_key").alias("component"))
+    heads = heads.join(components(links), "node", "left").select(
+        "fingerprint", F.coalesce("component", "node").alias("component"))
     return prints.join(heads, "fingerprint").select(*KEYS, "fingerprint", "component")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 2,
                            doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with the smallest id of their group, unchanged."""
-    dropped = simhash_groups(docs, shingle, radius, doc_id, text).where("component <> doc_key") \
-        .select(*KEYS).distinct()
-    return (with_edits(docs, dropped.withColumn("drop", F.lit(True)), doc_id, text)
-            .where("_edit_drop is null").select(*docs.columns))
+    """One row of each group of near-equal texts, unchanged: the smallest id's, and one of its exact repeats."""
+    groups = simhash_groups(docs, shingle, radius, doc_id, text, by_id=False)
+    first = groups.groupBy("component").agg(F.min(F.struct(*KEYS)).alias("first")).select("first.*")
+    return (with_edits(docs, first.withColumn("stays", F.lit(True)), doc_id, text).where("_edit_stays")
+            .dropDuplicates([f"_edit_{key}" for key in KEYS]).select(*docs.columns))

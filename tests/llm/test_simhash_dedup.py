@@ -78,5 +78,14 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{i: 0 for i in range(51)}, 80: 80, 90: 80}
 
 
+def test_one_row_stays_of_repeats_and_copies_without_id(spark):
+    rng = random.Random(6)
+    a, b, c, d = (" ".join(str(rng.getrandbits(20)) for _ in range(80)) for _ in range(4))
+    rows = [(1, a), (1, a), (1, b), (2, a), (None, c), (None, c), (None, c.replace(" ", "  ")), (None, d), (3, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    stay = [(r.doc_id, " ".join(r.text.split())) for r in keep_one_of_each_group(docs).collect()]
+    assert len(stay) == 4 and set(stay) == {(1, a), (1, b), (None, c), (None, d)}
+
+
 def test_no_documents(spark):
     assert keep_one_of_each_group(spark.createDataFrame([], SCHEMA)).count() == 0
