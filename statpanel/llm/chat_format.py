@@ -32,14 +32,18 @@ LAYOUTS = [
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
-def field_paths(schema: StructType) -> dict[str, Column]:
-    """Every text path of a record, with the condition that this row fills it."""
+def field_paths(schema: StructType, whole_lists: bool = False) -> dict[str, Column]:
+    """Every text path of a record, with the condition that this row fills it.
+
+    With ``whole_lists`` a list that is not null fills all its paths, even if it is empty.
+    """
     found = {}
     for field in schema:
         kind, name = field.dataType, f"`{field.name}`"
         if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
             for part in kind.elementType.names:
-                found[f"{field.name}[].{part}"] = F.exists(F.col(f"{name}.`{part}`"), F.isnotnull)
+                found[f"{field.name}[].{part}"] = F.col(name).isNotNull() if whole_lists else \
+                    F.exists(F.col(f"{name}.`{part}`"), F.isnotnull)
         elif kind.typeName() == "string":
             found[field.name] = F.col(name).isNotNull()
     return found
@@ -53,13 +57,20 @@ def fingerprint(paths: list[str]) -> Column:
 def canonical_turns(records: DataFrame, record_id: str, layouts: list[dict] = LAYOUTS) -> DataFrame:
     """(record_id, fingerprint, turns): turns are an array of (role, text), in order.
 
-    Only columns that some layout names count towards a fingerprint.  A record
-    of unknown layout has null turns; a null text or role inside a list is empty.
+    Only columns that some layout names count towards a fingerprint.  Where the
+    filled fields match no layout, lists count as a whole, so empty lists and
+    lists without texts or roles are recognised too.  A record of unknown layout
+    has null turns; a null text or role inside a list is empty.
     """
     known = {p for layout in layouts for p in layout["paths"]}
-    filled = {p: c for p, c in field_paths(records.schema).items() if p in known and p != record_id}
-    paths = F.concat_ws("\n", *(F.when(filled[p], F.lit(p)) for p in sorted(filled))) if filled else F.lit("")
-    seen = records.withColumn("_fingerprint", F.xxhash64(paths))
+    filled = [p for p in sorted(field_paths(records.schema)) if p in known and p != record_id]
+
+    def seen_as(whole_lists: bool) -> Column:
+        found = field_paths(records.schema, whole_lists)
+        return F.xxhash64(F.concat_ws("\n", *(F.when(found[p], F.lit(p)) for p in filled)) if filled else F.lit(""))
+
+    matches = seen_as(False).isin([fingerprint(layout["paths"]) for layout in layouts])
+    seen = records.withColumn("_fingerprint", F.when(matches, seen_as(False)).otherwise(seen_as(True)))
 
     def text(column: Column) -> Column:
         return F.coalesce(column.cast("string"), F.lit(""))
@@ -97,19 +108,21 @@ def formatted(turns: DataFrame, record_id: str, trained: str = "assistant") -> D
     """(record_id, formatted, loss): the training text, and the spans (start,
     length, in code points from 0) of the texts whose role is ``trained``.
 
-    Records without turns give an empty text; null turns are left out.
+    Records without turns give an empty text, those of unknown layout (null turns) a null one.
     """
-    one = turns.where("turns is not null").select(F.col(record_id).alias("id"), F.posexplode_outer("turns").alias("at", "turn"))
+    one = turns.select(F.col(record_id).alias("id"), F.isnull("turns").alias("unknown"),
+                       F.posexplode_outer("turns").alias("at", "turn"))
     head = F.concat(F.lit(START), F.replace(escaped(F.col("turn.role")), F.lit("\n"), F.lit(BREAK)), F.lit("\n"))
-    parts = one.select("id", "at", F.col("turn.role").alias("role"), head.alias("head"), escaped(F.col("turn.text")).alias("text"))
+    parts = one.select("id", "unknown", "at", F.col("turn.role").alias("role"), head.alias("head"), escaped(F.col("turn.text")).alias("text"))
     whole = F.concat("head", "text", F.lit(END + "\n"))
     before = Window.partitionBy("id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     placed = parts.withColumn("whole", whole).withColumn(
         "start", F.coalesce(F.sum(F.length("whole").cast("long")).over(before), F.lit(0)) + F.length("head"))
     span = F.when(F.col("role") == trained, F.struct(F.col("start"), F.length("text").cast("long").alias("length")))
     return (placed.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("at", "whole"))).alias("parts"),
-                                     F.sort_array(F.collect_list(span)).alias("loss"))
-            .select(F.col("id").alias(record_id), F.array_join(F.col("parts.whole"), "").alias("formatted"), "loss"))
+                                     F.sort_array(F.collect_list(span)).alias("loss"), F.bool_and("unknown").alias("unknown"))
+            .select(F.col("id").alias(record_id),
+                    F.when(~F.col("unknown"), F.array_join(F.col("parts.whole"), "")).alias("formatted"), "loss"))
 
 
 def read_turns(text: Column) -> Column:

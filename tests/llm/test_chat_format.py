@@ -25,6 +25,14 @@ def test_layouts(spark):
                    5: [("user", "b"), ("assistant", "c"), ("", "d")], 6: None, 7: None}
 
 
+def test_every_record_is_formatted(spark):
+    rows = [(1, "p", "r") + (None,) * 3 + ([("user", "a")], None, None), (2, "p") + (None,) * 7, (3,) + (None,) * 5 + ([], None, None),
+            (4,) + (None,) * 5 + ([("user", None), ("assistant", None)], None, None), (5, "p", "r", None, None, None, [], None, None)]
+    got = {r.id: r.formatted for r in formatted(canonical_turns(spark.createDataFrame(rows, SCHEMA), "id"), "id").collect()}
+    turn = "<|im_start|>{}\n{}<|im_end|>\n".format
+    assert got == {1: None, 2: None, 3: "", 4: turn("user", "") + turn("assistant", ""), 5: turn("user", "p") + turn("assistant", "r")}
+
+
 def test_round_trip_of_control_strings(spark):
     rng = random.Random(4)
     parts = ["<|im_start|>", "<|im_end|>", "<\\|", "<\\\\|br|>", "<", "|", "\\", "\n", "é", "🤗", "$1", "assistant", " ", ""]
