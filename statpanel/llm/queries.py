@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from statpanel.llm import (chat_format, line_dedup, packing, passage_dedup, piece_encoding,
                            quality_neighbours, quality_rules, simhash_dedup, substring_dedup,
-                           vector_search)
-from statpanel.llm.common import id_back, with_edits
-from statpanel.session import table_file
+                           vector_search, warc)
+from statpanel.llm.common import id_back, stored, with_edits
+from statpanel.session import run_dir, table_file
+from statpanel.sinks import write_table
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -155,3 +156,17 @@ def encoded_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     return piece_encoding.decoded_texts(encoded, model).select(
         id_back(F.col("doc_key")).alias("doc_id"), (F.length("ids") / 4).cast("long").alias("n_ids"),
         F.crc32("ids").alias("ids_crc32"), (F.xxhash64("text") == F.col("text_key")).alias("came_back"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all web pages as WARC archives, equal pages once, and read the
+    archives back: size, digest, type and response of every page's record.
+    Bytes that cannot be read are logged in the table ``archive_gaps``."""
+    folder = run_dir(spark, "archives")
+    warc.write_archives(_table(spark, base_dir, "pages"), folder)
+    found = stored(warc.read_archives(spark, folder, payloads=False).drop("payload"), "archive-records")
+    write_table(found.where("fault is not null").select("path", "offset", "length", "fault"), spark, "archive_gaps")
+    number = lambda c: id_back(warc.record_number(F.col(c)))
+    return found.where("fault is null").select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        number("refers_to").alias("refers_to"))
