@@ -12,7 +12,6 @@ anew at the end.
 
 from __future__ import annotations
 
-import json
 import math
 import random
 import zlib
@@ -22,51 +21,33 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statpanel.llm.byte_tokens import ByteCoder, byte_ranks
 from statpanel.llm.common import arrow_batch, keyed_texts, sliced, stored
 
-#: How byte-level BPE cuts a text before merging.
-CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_key long, text_key long, piece int, start long, length int, ids_crc32 long, ids binary"
 
 
-def byte_ranks(vocabulary: str) -> tuple[dict[bytes, int], dict[str, int]]:
-    """Each token's bytes and id, and each added token's text and id, from a
-    byte-level BPE file whose ids follow its merges.
-
-    Such files write printable Latin-1 bytes as themselves and number the others from U+0100.
-    """
-    with open(vocabulary, encoding="utf-8") as file:
-        model = json.load(file)
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    added = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
-    return {bytes(map(byte.__getitem__, token)): i for token, i in model["model"]["vocab"].items()
-            if token not in added}, added
-
-
 def _piece_rows(ranks, capacity: int, end_id: int, with_ids: bool):
     schema = pa.schema([("doc_key", pa.int64()), ("text_key", pa.int64()), ("piece", pa.int32()),
                         ("start", pa.int64()), ("length", pa.int32()), ("ids_crc32", pa.int64()), ("ids", pa.binary())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, added = ranks.value
-        coder = tiktoken.Encoding("bytes", pat_str=CUTS, mergeable_ranks=tokens, special_tokens=added)
+        coder = ByteCoder(tokens, added)
+        narrow = max(end_id, *tokens.values(), *added.values()) < 1 << 16
         for batch in sliced(batches):
             out = []
             for doc, text, body in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = coder.encode(body.decode(), allowed_special="all")
-                ids.append(end_id)
-                raw = np.array(ids, "<u4").tobytes()
+                ids = np.array([*coder.encode(body.decode()), end_id], "<u4")
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 for i, end in enumerate(ends):
                     start = max(0, end - capacity) if i else 0
-                    part = raw[4 * start:4 * end]
-                    out.append((doc, text, i, start, end - start, zlib.crc32(part), part if with_ids else None))
+                    part = ids[start:end]
+                    kept = (part.astype("<u2") if narrow else part).tobytes() if with_ids else None
+                    out.append((doc, text, i, start, end - start, zlib.crc32(part), kept))
             yield arrow_batch(schema, **dict(zip(schema.names, zip(*out) if out else [[]] * 7)))
     return rows
 
@@ -76,6 +57,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id:
     """Every document's ids and ``end_id``, cut into pieces of at most ``capacity`` ids.
 
     The vocabulary's added tokens get their own ids inside a text too; null texts are empty.
+    ``ids`` are little-endian numbers of 16 bits where the vocabulary has no larger ids, else of 32 bits.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(byte_ranks(vocabulary))
     return keyed_texts(docs, doc_id, text).mapInArrow(_piece_rows(ranks, capacity, end_id, with_ids), PIECES)
@@ -194,12 +176,18 @@ def _islands(items: DataFrame, capacity: int, island_size: int, epochs: int, gen
     return state
 
 
+def _widened(ids: pa.Array) -> pa.Array:
+    """16-bit numbers as 32-bit numbers."""
+    return pa.array([None if raw is None else np.frombuffer(raw, "<u2").astype("<u4").tobytes() for raw in ids.to_pylist()],
+                    pa.binary())
+
+
 def packed(pieces: DataFrame, capacity: int = 1024, island_size: int = 8192, epochs: int = 2,
            generations: int = 12) -> DataFrame:
     """``pieces`` with ``sequence_id`` and the piece's ``offset`` in its sequence.
 
     Sequences are gapless from 0 and hold at most ``capacity`` ids.  Rows that
-    repeat are packed like any others.
+    repeat are packed like any others.  ``ids`` come back as 32-bit numbers.
     """
     pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
     state = _islands(pieces.where(F.col("length") < capacity), capacity, island_size, epochs, generations)
@@ -210,4 +198,6 @@ def packed(pieces: DataFrame, capacity: int = 1024, island_size: int = 8192, epo
     places = state.where(~poor).select("row", number(0), "offset").union(again.select("row", number(1), "offset"))
     whole = pieces.where(F.col("length") == capacity).select(
         "row", (-1 - F.col("row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    return pieces.join(places.union(whole), "row").drop("row")
+    narrow = F.length("ids") == 2 * F.col("length")
+    return pieces.join(places.union(whole), "row").drop("row").withColumn(
+        "ids", F.when(narrow, F.arrow_udf(_widened, "binary")("ids")).otherwise(F.col("ids")))

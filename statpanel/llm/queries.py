@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from statpanel.llm import (chat_format, line_dedup, packing, passage_dedup, piece_encoding,
                            quality_neighbours, quality_rules, simhash_dedup, substring_dedup,
-                           vector_search, warc)
+                           token_alignment, vector_search, warc)
 from statpanel.llm.common import id_back, stored, with_edits
 from statpanel.session import run_dir, table_file
 from statpanel.sinks import write_table
@@ -170,3 +170,14 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.where("fault is null").select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's tokens under a byte-level and a SentencePiece vocabulary,
+    linked where they end together: groups, links, and how the corpus counts
+    the linked ids.  The vocabulary files lie in the folder that TOKENIZER_DIR names."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = token_alignment.aligned_tokens(_table(spark, base_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                           os.path.join(folder, "piece_bpe_32k.model"))
+    return found.select(id_back(F.col("doc_key")).alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        "groups_sha256")

@@ -11,6 +11,7 @@ import pytest
 from corpus import SCHEMA, odd_documents
 from tokenizers import Tokenizer
 
+from statpanel.llm.byte_tokens import ByteCoder, byte_ranks
 from statpanel.llm.packing import evolved, packed, token_pieces
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -46,6 +47,13 @@ def test_pieces_and_sequences(spark):
     assert len(sequences) <= 1.03 * sum(r.length for r in rows) / 256 + 1
 
 
+@pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="TOKENIZER_DIR names no vocabulary files")
+def test_very_long_white_space():
+    own, other = ByteCoder(*byte_ranks(VOCABULARY)), Tokenizer.from_file(VOCABULARY)
+    for text in ("a" + " " * 2_000_000 + "b", " \n" * 600_000, "a " + "\u3000" * 20_000 + "\n<|endoftext|> b" + " " * 12_000 + ". c"):
+        assert own.encode(text) == other.encode(text, add_special_tokens=False).ids
+
+
 def test_evolution_beats_a_greedy_trap():
     # Best fit, longest first, needs four bins of ten here; three hold everything.
     lengths = [5, 5, 4, 4, 3, 3, 3, 3]
