@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statpanel.operators.joins import join_on_keys
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                    keep_cols: Sequence[str] | None = None) -> DataFrame:
@@ -40,7 +42,7 @@ def new_keys(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFr
 
 def replace_keys(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Delete the stored rows of every batch key, then insert the batch rows."""
-    kept = target.join(batch.select(*keys), on=list(keys), how="left_anti")
+    kept = join_on_keys(target, batch.select(*keys), keys, "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from statpanel.functions.formatting import cut_decimals, trend_label, trend_word
 from statpanel.operators.joins import asof_nearest
-from statpanel.operators.loads import append_after_max, latest_sides, side_rows
+from statpanel.operators.loads import append_after_max, latest_sides, replace_keys, side_rows
 from statpanel.operators.series import previous_observation
-from statpanel.plans.lake import (FX_KEY, current_quotes, general_level,
+from statpanel.parts import merge_parts, read_parts
+from statpanel.plans.lake import (FX_COLUMNS, FX_KEY, current_quotes, general_level,
                                   read_cpi_panel, read_current_quotes)
 from statpanel.sinks import append_rows, new_version, write_json_records, write_table
 from statpanel.sources.tables import read_table
@@ -32,12 +33,24 @@ def _quote_sides(spark: SparkSession, base_dir: str, batch: Column | None = None
                         _stored_filter(), batch)
 
 
+def replace_days(stored: DataFrame | None, scraped: DataFrame) -> DataFrame:
+    """Delete the stored quotes of every (series, house, day) that was scraped again, then insert the new ones."""
+    quotes = current_quotes(scraped)
+    return quotes if stored is None else replace_keys(stored.select(*FX_COLUMNS), quotes, FX_KEY)
+
+
 def fx_quote_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current quote per series, quoting house and day: a day scraped again
-    replaces its stored quote with the latest scrape.  Written as the quote
-    table."""
-    quotes = current_quotes(read_table(spark, base_dir, "fx_quotes"))
-    return write_table(quotes, spark, "fx_current_quotes")
+    """Current quote per series, quoting house and day.
+
+    The quotes scraped until 2023 fill the table; those scraped since replace
+    the stored quotes of their days, and only the months of these days are rewritten.
+    """
+    raw = read_table(spark, base_dir, "fx_quotes")
+    first = F.coalesce(_stored_filter(), F.lit(True))
+    table = new_version(spark, "fx_current_quotes")
+    for load, batch in enumerate((raw.where(first), raw.where(~first))):
+        merge_parts(spark, table, batch, F.date_format("day", "yyyy-MM"), replace_days, load)
+    return read_parts(spark, table, "series string, source string, day date, buy double, sell double, scraped_at timestamp")
 
 
 def fx_new_keys(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -86,6 +86,13 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write has committed, in order of their names."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(f.getPath().getParent().toString() for f in found)
+
+
 def input_state_dir(spark: SparkSession, name: str, base_dir: str) -> str:
     """The folder where job ``name`` keeps its state about one input folder."""
     return f"{lake_dir(spark)}/_state/{name}-{hashlib.sha256(base_dir.encode()).hexdigest()[:16]}"

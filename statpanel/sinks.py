@@ -15,20 +15,22 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.session import folder_exists, table_path
+from statpanel.session import committed_folders, folder_exists, table_path
+
+
+def version_under(folder: str) -> str:
+    """A new folder under ``folder`` whose name sorts after those of earlier versions."""
+    return f"{folder}/v{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
 
 
 def new_version(spark: SparkSession, name: str) -> str:
     """The folder of the next version of table ``name``."""
-    now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{table_path(spark, name)}/v{now}-{uuid.uuid4().hex[:8]}"
+    return version_under(table_path(spark, name))
 
 
 def current_version(spark: SparkSession, name: str) -> str | None:
     """The folder of the newest committed version of ``name``, or None."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path(spark, name)}/v*/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    return max((f.getPath().getParent().toString() for f in found), default=None)
+    return max(committed_folders(spark, f"{table_path(spark, name)}/v*"), default=None)
 
 
 def write_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:

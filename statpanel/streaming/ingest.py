@@ -1,81 +1,54 @@
 """Restartable micro-batch merges into lake tables.
 
-Each micro-batch is merged into the snapshot left by the previous batch and
-written as the snapshot of its own epoch (``<table>/epoch=<n>``).  The merge
-rules are associative "latest row wins" aggregates, so the final table does
-not depend on how rows were split into batches; a replayed epoch rewrites the
-same files, and a restarted query resumes from its checkpoint.  Dependent
-tables (the published panel, a bulletin) are refreshed after every batch.
+The tables are kept year by year (:mod:`statpanel.parts`): a micro-batch
+rewrites only the years it has rows for.  The merge rules are "latest row wins"
+aggregates, so the final table does not depend on how rows were split into
+batches.  A batch that is delivered again changes nothing, a restarted query
+resumes from its checkpoint, and a result that was returned earlier stays
+readable.  A table and its checkpoint belong together.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.operators.cleaning import clamp_negative
 from statpanel.operators.loads import latest_per_key
+from statpanel.parts import Merge, merge_parts, read_parts
 from statpanel.plans.cpi import bulletin_from_panel
-from statpanel.plans.lake import (CPI_KEY, FX_COLUMNS, JOBS_COLUMNS, JOBS_KEY, clean_sector,
+from statpanel.plans.lake import (CPI_KEY, CPI_PANEL_COLUMNS, FX_COLUMNS, JOBS_COLUMNS, JOBS_KEY, clean_sector,
                                   current_quotes)
+from statpanel.session import committed_folders
+from statpanel.sinks import version_under
 from statpanel.sources.tables import read_stream, read_table
 
-Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
-AfterBatch = Callable[[SparkSession, DataFrame], None]
 
-
-def snapshot_path(root: str, epoch: int) -> str:
-    return f"{root}/epoch={epoch:010d}"
-
-
-def _read_snapshot(spark: SparkSession, root: str, epoch: int) -> DataFrame | None:
-    """The newest complete snapshot written before ``epoch``, or None.
-
-    A snapshot is complete when its write was committed, so an epoch that was
-    interrupted and is being replayed never hides the history before it.  An
-    error while reading stops the stream: only missing snapshots mean that
-    there is no history.
-    """
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/epoch=*/_SUCCESS")
-    written = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    epochs = [int(f.getPath().getParent().getName().removeprefix("epoch=")) for f in written]
-    earlier = max((e for e in epochs if e < epoch), default=None)
-    return None if earlier is None else spark.read.parquet(snapshot_path(root, earlier))
-
-
-def run_merge_stream(spark: SparkSession, source: DataFrame, merge: Merge, root: str,
-                     checkpoint: str, after_batch: AfterBatch | None = None,
-                     stop_after: int | None = None) -> int:
+def run_merge_stream(spark: SparkSession, source: DataFrame, merge: Merge, part: Column, root: str, checkpoint: str,
+                     after_batch: Callable[[], None] | None = None, stop_after: int | None = None) -> None:
     """Run ``source`` to the end of the data available now, merging every
-    micro-batch into the snapshot of the previous epoch.
+    micro-batch into the table at ``root``.
 
-    ``stop_after`` stops the query after that many batches (used to check
-    that a restart resumes where it stopped).  Returns the last epoch written.
+    ``stop_after`` stops the query after that many batches, as an interruption would.
     """
-    import time
-
-    state = {"last": -1, "batches": 0, "running": 0}
+    state = {"batches": 0, "running": 0}
 
-    def body(batch: DataFrame, epoch_id: int) -> None:
-        prev = _read_snapshot(spark, root, epoch_id)
-        merged = merge(prev, batch)
-        merged.write.mode("overwrite").parquet(snapshot_path(root, epoch_id))
-        snap = spark.read.parquet(snapshot_path(root, epoch_id))
+    def body(batch: DataFrame, epoch: int) -> None:
+        merge_parts(spark, root, batch, part, merge, epoch)
         if after_batch is not None:
-            after_batch(spark, snap)
+            after_batch()
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
+    def apply(batch: DataFrame, epoch: int) -> None:
         # Spark calls made inside the callback would run nested on the stream
         # thread's stack; a worker thread gets its own JVM thread and stack.
-        from concurrent.futures import ThreadPoolExecutor
-
         state["running"] += 1
         try:
             with ThreadPoolExecutor(max_workers=1) as pool:
-                pool.submit(body, batch, epoch_id).result()
-            state["last"] = epoch_id
+                pool.submit(body, batch, epoch).result()
             state["batches"] += 1
         finally:
             state["running"] -= 1
@@ -92,17 +65,9 @@ def run_merge_stream(spark: SparkSession, source: DataFrame, merge: Merge, root:
             query.awaitTermination(0.5)
         query.stop()
         # The batch function runs in this process: let an interrupted batch
-        # finish before a restart may touch the same snapshot.
+        # finish before a restart may touch the same table.
         while state["running"]:
             time.sleep(0.1)
-    return state["last"]
-
-
-def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest epoch snapshot under ``root``."""
-    all_epochs = spark.read.parquet(root)
-    last = all_epochs.agg(F.max("epoch")).scalar()
-    return all_epochs.where(F.col("epoch") == last).drop("epoch")
 
 
 # ---------------------------------------------------------------- merge rules
@@ -115,46 +80,44 @@ def merge_quotes(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
     return current_quotes(rows)
 
 
-CPI_STATE = ["period", "area_id", "subdivision_id", "release_date", "loaded_at", "value",
-             "region_id"]
+PRICE_STATE = """period date, area_id long, subdivision_id int, release_date date, loaded_at timestamp, value double,
+    region_id int, category_id int, division_id int"""
 
 
 def merge_prices(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Price lake merge: latest release, then latest load, then largest value."""
-    rows = batch.select(*CPI_STATE)
-    if prev is not None:
-        rows = prev.select(*CPI_STATE).unionByName(rows)
-    return latest_per_key(rows, CPI_KEY, ["release_date", "loaded_at", "value"], ["region_id"])
+    rows = batch if prev is None else prev.select(*batch.columns).unionByName(batch)
+    return latest_per_key(rows, CPI_KEY, ["release_date", "loaded_at", "value"], ["region_id", "category_id", "division_id"])
 
 
-JOBS_STATE = ["period", "department_id", "sector_code", "source_file", "jobs", "mean_wage",
-              "province_id"]
+# Values as sent decide which line counts; the table shows them without suppression codes.
+JOBS_STATE = """period date, department_id long, sector_code string, source_file string, sent_jobs long, sent_wage double,
+    province_id int, jobs long, mean_wage double"""
 
 
 def merge_jobs(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Jobs lake merge on raw values: latest file, then largest jobs, then
-    largest wage; suppression codes are cleared when the table is published."""
-    rows = batch.withColumn("sector_code", clean_sector(F.col("sector_code"))).select(*JOBS_STATE)
+    """Jobs lake merge: latest file, then largest jobs, then largest wage, all as sent."""
+    rows = batch.withColumn("sector_code", clean_sector(F.col("sector_code"))).select(
+        *JOBS_KEY, "source_file", F.col("jobs").alias("sent_jobs"), F.col("mean_wage").alias("sent_wage"), "province_id")
     if prev is not None:
-        rows = prev.select(*JOBS_STATE).unionByName(rows)
-    return latest_per_key(rows, JOBS_KEY, ["source_file", "jobs", "mean_wage"], ["province_id"])
-
-
-def publish_jobs(state: DataFrame) -> DataFrame:
-    return state.select(
-        "period", "department_id", "province_id", "sector_code",
-        clamp_negative("jobs").alias("jobs"), clamp_negative("mean_wage").alias("mean_wage"),
-        "source_file")
+        rows = prev.select(*rows.columns).unionByName(rows)
+    return latest_per_key(rows, JOBS_KEY, ["source_file", "sent_jobs", "sent_wage"], ["province_id"]).withColumns(
+        {"jobs": clamp_negative("sent_jobs"), "mean_wage": clamp_negative("sent_wage")})
 
 
 # ---------------------------------------------------------------- jobs
 
 def ingest_quotes(spark: SparkSession, base_dir: str, root: str, checkpoint: str,
                   stop_after: int | None = None, max_files: int | None = None) -> DataFrame:
-    """Stream scraped quotes into the current-quote table (one snapshot per batch)."""
+    """Stream scraped quotes into the current-quote table."""
     source = read_stream(spark, base_dir, "fx_quotes", max_files)
-    run_merge_stream(spark, source, merge_quotes, root, checkpoint, stop_after=stop_after)
-    return latest_snapshot(spark, root).select(*FX_COLUMNS)
+    run_merge_stream(spark, source, merge_quotes, F.year("day"), root, checkpoint, stop_after=stop_after)
+    return read_parts(spark, root, "series string, source string, day date, buy double, sell double, scraped_at timestamp")
+
+
+def price_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The price lake panel as the stream has left it."""
+    return read_parts(spark, root, PRICE_STATE).select(*CPI_PANEL_COLUMNS)
 
 
 def ingest_prices(spark: SparkSession, base_dir: str, root: str, checkpoint: str,
@@ -164,32 +127,18 @@ def ingest_prices(spark: SparkSession, base_dir: str, root: str, checkpoint: str
     hierarchy = read_table(spark, base_dir, "cpi_hierarchy")
     heads = F.broadcast(hierarchy.select("subdivision_id", "category_id", "division_id"))
 
-    def panel_of(state: DataFrame) -> DataFrame:
-        return state.join(heads, "subdivision_id").select(
-            "period", "area_id", "region_id", "category_id", "division_id", "subdivision_id",
-            "value", "release_date")
-
-    def refresh(spark_: SparkSession, state: DataFrame) -> None:
-        panel_of(state).write.mode("overwrite").parquet(root + "_panel")
-        bulletin_from_panel(panel_of(state)).write.mode("overwrite").parquet(root + "_bulletin")
+    def refresh() -> None:
+        bulletin_from_panel(price_panel(spark, root)).write.parquet(version_under(root + "_bulletin"))
 
-    source = read_stream(spark, base_dir, "cpi_values", max_files)
-    run_merge_stream(spark, source, merge_prices, root, checkpoint, refresh, stop_after)
-    return spark.read.parquet(root + "_bulletin")
+    source = read_stream(spark, base_dir, "cpi_values", max_files).join(heads, "subdivision_id")
+    run_merge_stream(spark, source, merge_prices, F.year("period"), root, checkpoint, refresh, stop_after)
+    published = committed_folders(spark, root + "_bulletin/v*")
+    return spark.read.parquet(published[-1]) if published else bulletin_from_panel(price_panel(spark, root))
 
 
 def ingest_jobs(spark: SparkSession, base_dir: str, root: str, checkpoint: str,
                 stop_after: int | None = None, max_files: int | None = None) -> DataFrame:
-    """Stream monthly extract lines into the jobs lake table, written
-    partitioned by year after every batch."""
-    def refresh(spark_: SparkSession, state: DataFrame) -> None:
-        out = publish_jobs(state).withColumn("year", F.year("period"))
-        out.write.mode("overwrite").partitionBy("year").parquet(root + "_lake")
-
+    """Stream monthly extract lines into the jobs lake table."""
     source = read_stream(spark, base_dir, "dept_jobs", max_files)
-    run_merge_stream(spark, source, merge_jobs, root, checkpoint, refresh, stop_after)
-    return spark.read.parquet(root + "_lake").select(*JOBS_COLUMNS)
-
-
-__all__ = ["ingest_quotes", "ingest_prices", "ingest_jobs", "run_merge_stream", "merge_quotes",
-           "merge_prices", "merge_jobs"]
+    run_merge_stream(spark, source, merge_jobs, F.year("period"), root, checkpoint, stop_after=stop_after)
+    return read_parts(spark, root, JOBS_STATE).select(*JOBS_COLUMNS)
