@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statpanel.operators.ranges import numbered
+
 
 def conform(df: DataFrame, spec: Mapping[str, tuple[str, str]], strict: bool = False) -> DataFrame:
     """Select, rename and cast in one projection: ``spec`` maps output name to
@@ -93,12 +95,11 @@ def status_gate(df: DataFrame, status_col: str, mode: str = "final", cells_col:
 
 def ordered_rows(df: DataFrame, by: Sequence[Column | str], limit: int | None = None,
                  ordinal_col: str = "ordinal") -> DataFrame:
-    """Sort by several keys with nulls last, optionally keep the first
-    ``limit`` rows, and number them from 1.  With a limit Spark keeps only
-    the top rows per task before the final sort."""
+    """Sort by several keys, optionally keep the first ``limit`` rows, and number
+    them from 1.  With a limit Spark keeps only the top rows per task before the
+    final sort; without one the rows are numbered range by range."""
     order = [(F.col(c) if isinstance(c, str) else c) for c in by]
-    ranked = df.orderBy(*order)
-    if limit is not None:
-        ranked = ranked.limit(limit)
+    if limit is None:
+        return numbered(df, order, ordinal_col)
     w = Window.partitionBy(F.lit(0)).orderBy(*order)
-    return ranked.withColumn(ordinal_col, F.row_number().over(w).cast("int"))
+    return df.orderBy(*order).limit(limit).withColumn(ordinal_col, F.row_number().over(w).cast("int"))

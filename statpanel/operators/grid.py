@@ -49,6 +49,16 @@ def sheet_rows(cells: DataFrame, content_only: bool = False) -> DataFrame:
     return src.select(*SHEET, "row").distinct()
 
 
+def row_maps(cells: DataFrame) -> DataFrame:
+    """One row per sheet row, (doc, sheet, row, cells), with its texts by column.
+
+    The rows of a sheet are in one task, so per-sheet windows over the result
+    and lookups in ``cells`` need no further shuffle and no second read.
+    """
+    texts = F.map_from_entries(F.collect_list(F.struct("col", "text")))
+    return cells.repartition(*SHEET).groupBy(*SHEET, "row").agg(texts.alias("cells"))
+
+
 def first_missing_row(rows: DataFrame, start: int) -> DataFrame:
     """Per sheet, the smallest row number at or above ``start`` absent from
     ``rows`` (``first_gap``); it is one past the last row when none is absent."""

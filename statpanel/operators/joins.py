@@ -1,5 +1,5 @@
-"""Joins and set operations: null-safe key joins, label encoding, nearest
-as-of matching, span restriction, positional zips and stacking."""
+"""Joins and set operations: null-safe key joins, label encoding, span
+restriction, positional zips and stacking."""
 
 from __future__ import annotations
 
@@ -66,63 +66,6 @@ def restrict_to_span(df: DataFrame, date_col: str, other: DataFrame,
     return df.where(F.col(date_col).between(lo, hi))
 
 
-def asof_nearest(left: DataFrame, right: DataFrame, left_date: str, right_date: str,
-                 by: Sequence[str] = (), bucket: str = "month") -> DataFrame:
-    """Attach to each left row the right row with the nearest date.
-
-    Distance is the absolute number of days; a tie takes the earlier right
-    date; there is no distance limit.  The right dates form consecutive
-    intervals [d_i, d_{i+1}); each interval is spread over the calendar
-    buckets it touches, so the match is an equi-join on (by, bucket) plus a
-    range check, never a cross product, and its size grows with the calendar
-    span, not with the left side.  Left rows before the first right date fall
-    back to that first date, rows after the last one to the last.  Right columns other than its date are carried
-    through; all are null when ``right`` has no row for the key.
-    """
-    from pyspark.sql import Window
-
-    from statpanel.session import checkpoint_dir
-
-    by = list(by)
-    rd, nx, hit, bk = "__rd", "__next", "__hit", "__b"
-    rcols = [c for c in right.columns if c not in by and c != right_date]
-    # The right side is read four times (dates, bounds, values); materialise it once.
-    checkpoint_dir(right.sparkSession)
-    right = right.select(*by, right_date, *rcols).checkpoint()
-    dates = right.select(*by, F.col(right_date).alias(rd)).distinct()
-    w = Window.partitionBy(*by).orderBy(rd) if by else Window.partitionBy(F.lit(0)).orderBy(rd)
-    intervals = dates.withColumn(nx, F.lead(rd).over(w))
-    last_day = F.coalesce(F.date_sub(F.col(nx), 1), F.col(rd))
-    spread = intervals.select(
-        *[F.col(k).alias("__r_" + k) for k in by], rd, nx, F.lit(True).alias(hit),
-        F.explode(F.sequence(F.trunc(rd, bucket), F.trunc(last_day, bucket),
-                             F.expr(f"INTERVAL 1 {bucket.upper()}"))).alias(bk))
-    lb = left.withColumn(bk, F.trunc(left_date, bucket))
-    cond = lb[bk] == spread[bk]
-    for k in by:
-        cond = cond & (lb[k] == spread["__r_" + k])
-    cond = cond & (lb[left_date] >= spread[rd]) & (spread[nx].isNull() | (lb[left_date] < spread[nx]))
-    j = lb.join(spread, on=cond, how="left")
-    j = j.select(*[lb[c] for c in left.columns], spread[rd].alias("__prev"),
-                 spread[nx].alias("__nx"), spread[hit].alias(hit))
-    if by:
-        ends = dates.groupBy(*by).agg(F.min(rd).alias("__first"), F.max(rd).alias("__last"))
-        j = j.join(ends, on=by, how="left")
-    else:
-        j = j.withColumns({"__first": dates.agg(F.min(rd)).scalar(),
-                           "__last": dates.agg(F.max(rd)).scalar()})
-    d = F.col(left_date)
-    hit_row = F.col(hit).isNotNull()
-    # Unmatched left rows lie before the first right date or after the last one.
-    prev = F.when(hit_row, F.col("__prev")).when(d >= F.col("__last"), F.col("__last"))
-    nxt = F.when(hit_row, F.col("__nx")).when(d < F.col("__first"), F.col("__first"))
-    pick = (F.when(prev.isNull(), nxt).when(nxt.isNull(), prev)
-            .when(F.datediff(d, prev) <= F.datediff(nxt, d), prev).otherwise(nxt))
-    chosen = j.withColumn(right_date, pick).drop("__prev", "__nx", hit, "__first", "__last")
-    rvals = right.select(*by, right_date, *rcols)
-    return chosen.join(rvals, on=[*by, right_date], how="left")
-
-
 def zip_by_position(frames: Sequence[DataFrame], keys: Sequence[str], position: str,
                     how: str = "full") -> DataFrame:
     """Column-wise concatenation of frames that share a row position.

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statpanel.functions.formatting import cut_decimals, trend_label, trend_word
-from statpanel.operators.joins import asof_nearest
 from statpanel.operators.loads import append_after_max, latest_sides, replace_keys, side_rows
+from statpanel.operators.ranges import asof_match
 from statpanel.operators.series import previous_observation
 from statpanel.parts import merge_parts, read_parts
 from statpanel.plans.lake import (FX_COLUMNS, FX_KEY, current_quotes, general_level,
@@ -152,7 +152,7 @@ def fx_asof_cpi(spark: SparkSession, base_dir: str) -> DataFrame:
     right = general_level(read_cpi_panel(spark, base_dir), [1]) \
         .where(F.col("value").isNotNull()) \
         .select(F.col("period").alias("cpi_period"), F.col("value").alias("cpi"))
-    j = asof_nearest(left, right, "day", "cpi_period")
+    j = asof_match(left, right, "day", "cpi_period")
     real = F.when(F.col("cpi") != 0, F.col("sell") / (F.col("cpi") / 100.0))
     return j.select("source", "day", "sell", "cpi_period",
                     F.datediff("day", "cpi_period").cast("int").alias("distance_days"), "cpi",

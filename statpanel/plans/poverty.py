@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.functions.parsing import excel_serial_date, parse_number_es
-from statpanel.operators.joins import asof_nearest
+from statpanel.operators.ranges import asof_match
 from statpanel.operators.series import period_changes, ratio_extrapolate
 from statpanel.plans.lake import general_level, read_cpi_panel
 from statpanel.plans.workbook_panels import fixed_columns, report_cells
@@ -70,7 +70,7 @@ def with_price_levels(baskets: DataFrame, regional_cpi: DataFrame) -> DataFrame:
     levels = levels.where(F.col("value").isNotNull()).select(
         "region_id", F.col("period").alias("cpi_period"), F.col("value").alias("cpi"), F.col("mom").alias("cpi_mom"),
         F.col("yoy").alias("cpi_yoy"))
-    return asof_nearest(changed, levels, "period", "cpi_period", by=["region_id"])
+    return asof_match(changed, levels, "period", "cpi_period", by=["region_id"])
 
 
 def poverty_lines(spark: SparkSession, base_dir: str, cutoff: str = "2023-12-01") -> DataFrame:

@@ -62,52 +62,41 @@ def area_labels(geo: DataFrame) -> DataFrame:
 
 
 def retail_month_rows(cells: DataFrame) -> DataFrame:
-    """Month rows of every retail sheet with their area label and the month
-    assigned by position (2017-01 for the first row of each block)."""
-    rows = cells.groupBy(*grid.SHEET, "row").agg(
-        F.count(F.lit(1)).alias("n"), F.min("col").alias("min_col"),
-        F.max(F.when(F.col("col") == 0, F.col("text"))).alias("printed"))
-    end = grid.first_missing_row(rows.select(*grid.SHEET, "row"), 2)
-    body = rows.join(end, grid.SHEET).where((F.col("row") >= 2) & (F.col("row") < F.col("first_gap")))
-    is_label = (F.col("n") == 1) & (F.col("min_col") == 0)
-    w = Window.partitionBy(*grid.SHEET).orderBy("row").rowsBetween(Window.unboundedPreceding,
-                                                                   Window.currentRow)
-    tagged = body.withColumns({
-        "is_label": is_label,
-        "label_row": F.last(F.when(is_label, F.col("row")), ignorenulls=True).over(w),
-        "label": F.last(F.when(is_label, F.col("printed")), ignorenulls=True).over(w),
-    })
-    months = tagged.where(~F.col("is_label") & F.col("label_row").isNotNull())
+    """Month rows of every retail sheet with their area label, the month
+    assigned by position (2017-01 for the first row of each block) and their
+    texts by column."""
+    above = Window.partitionBy(*grid.SHEET).orderBy("row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    printed = F.col("cells")[F.lit(0)]
+    is_label = (F.size("cells") == 1) & printed.isNotNull()
+    # Below the header, the nth row has number n + 1 until the first row without cells.
+    tagged = grid.row_maps(cells.where(F.col("row") >= 2)).withColumns({
+        "printed": printed, "is_label": is_label, "unbroken": F.col("row") == F.count("*").over(above) + 1,
+        "label_row": F.last(F.when(is_label, F.col("row")), ignorenulls=True).over(above),
+        "label": F.last(F.when(is_label, printed), ignorenulls=True).over(above)})
+    months = tagged.where(F.col("unbroken") & ~F.col("is_label") & F.col("label_row").isNotNull())
     return grid.assign_calendar(months, [*grid.SHEET, "label_row"], "row", RETAIL_START) \
-        .select(*grid.SHEET, "row", "label_row", "label", "printed", "period")
-
-
-def retail_panel_with_unmatched(cells: DataFrame, geo: DataFrame):
-    """(panel, unmatched labels) for all retail sheets."""
-    months = retail_month_rows(cells)
-    labels = F.broadcast(area_labels(geo))
-    keyed = months.withColumn("label_key", F.lower(trim_all("label")))
-    matched = keyed.join(labels, "label_key", "inner")
-    unmatched = keyed.join(labels, "label_key", "left_anti") \
-        .select("doc_id", "sheet", "label_row", "label").distinct()
-    measures = F.array(*[F.struct(F.lit(i + 1).alias("col"), F.lit(m).alias("measure"))
+        .select(*grid.SHEET, "row", "label_row", "label", "printed", "period", "cells")
+
+
+def retail_values(months: DataFrame, geo: DataFrame) -> DataFrame:
+    """The panel of the month rows whose label names an area."""
+    labelled = months.withColumn("label_key", F.lower(trim_all("label"))).join(F.broadcast(area_labels(geo)), "label_key")
+    measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.trim(F.col("cells")[F.lit(i + 1)]).alias("text"))
                          for i, m in enumerate(RETAIL_MEASURES)])
-    slots = matched.select(*grid.SHEET, "row", "province_id", "region_id", "period",
-                           F.explode(measures).alias("m")) \
-        .select(*grid.SHEET, "row", "province_id", "region_id", "period", "m.col", "m.measure")
-    values = cells.where(F.col("col").between(1, len(RETAIL_MEASURES))) \
-        .select(*grid.SHEET, "row", "col", "text")
-    j = slots.join(values, [*grid.SHEET, "row", "col"], "left")
-    t = F.trim(F.col("text"))
-    value = F.when(t == "-", F.lit(0.0)).when(t == "s", F.lit(None).cast("double")) \
-        .otherwise(parse_number_es(t))
-    panel = j.select("doc_id", F.col("province_id").cast("int"), F.col("region_id").cast("int"),
-                     "period", "measure", value.alias("value"))
-    return panel, unmatched
+    t = F.col("m.text")
+    value = F.when(t == "-", F.lit(0.0)).when(t == "s", F.lit(None).cast("double")).otherwise(parse_number_es(t))
+    return labelled.withColumn("m", F.explode(measures)).select(
+        "doc_id", F.col("province_id").cast("int"), F.col("region_id").cast("int"), "period", "m.measure", value.alias("value"))
+
+
+def unmatched_labels(months: DataFrame, geo: DataFrame) -> DataFrame:
+    """Labels of month rows that name no area."""
+    return months.withColumn("label_key", F.lower(trim_all("label"))) \
+        .join(F.broadcast(area_labels(geo)), "label_key", "left_anti").select("doc_id", "sheet", "label_row", "label").distinct()
 
 
 def retail_panel(cells: DataFrame, geo: DataFrame) -> DataFrame:
-    return retail_panel_with_unmatched(cells, geo)[0]
+    return retail_values(retail_month_rows(cells), geo)
 
 
 def read_retail_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,11 +107,11 @@ def read_retail_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 def retail_panel_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recover the monthly retail sales panel by area and measure from every
     retail workbook and write it as a lake table; area labels that match no
-    area are written to a report table."""
-    panel, unmatched = retail_panel_with_unmatched(
-        workbook_cells(spark, base_dir, RETAIL_PREFIX, 0), read_table(spark, base_dir, "geo"))
-    write_table(unmatched, spark, "retail_unmatched_labels")
-    return write_table(panel, spark, "retail_panel")
+    area are written to a report table.  The cells are read once."""
+    geo = read_table(spark, base_dir, "geo")
+    months = write_table(retail_month_rows(workbook_cells(spark, base_dir, RETAIL_PREFIX, 0)), spark, "retail_month_rows")
+    write_table(unmatched_labels(months, geo), spark, "retail_unmatched_labels")
+    return write_table(retail_values(months, geo), spark, "retail_panel")
 
 
 def printed_month_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,73 +152,70 @@ def retail_sales_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of every pair of retail measures over all areas and
     months (national rows excluded), on pairwise-complete observations.
 
-    One pivot to wide observations and one aggregate over measure pairs
-    compute all 66 correlations in a single pass over the panel.
+    One aggregate holds the running means and centred cross products of all 66
+    pairs, so every observation is read once as it is.
     """
     panel = read_retail_panel(spark, base_dir).where(F.col("province_id") != 1)
-    obs = ["doc_id", "province_id", "region_id", "period"]
-    wide = panel.groupBy(*obs).pivot("measure", RETAIL_MEASURES).agg(F.first("value"))
+    wide = panel.groupBy("doc_id", "province_id", "region_id", "period").pivot("measure", RETAIL_MEASURES).agg(F.first("value"))
     names = sorted(RETAIL_MEASURES)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
-    # Each observation contributes one (x, y) point to each of the 66 measure
-    # pairs where both values exist; partial aggregation leaves 66 groups per
-    # task before the shuffle.
-    points = F.array(*[F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"),
-                                F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs])
-    exploded = wide.select(F.explode(points).alias("p")).select("p.*") \
-        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = exploded.groupBy("measure_a", "measure_b").agg(
-        F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("c"),
-        F.stddev_samp("x").alias("sa"), F.stddev_samp("y").alias("sb"))
-    spark = panel.sparkSession
-    every_pair = spark.createDataFrame(pairs, "measure_a string, measure_b string")
-    j = every_pair.join(F.broadcast(stats), ["measure_a", "measure_b"], "left")
-    ok = (F.col("n") >= 2) & (F.col("sa") != 0) & (F.col("sb") != 0)
-    return j.select("measure_a", "measure_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-                    F.when(ok, F.col("c") / (F.col("sa") * F.col("sb"))).alias("correlation"))
-
-
-def ols_no_intercept(df: DataFrame, keys: list[str], y: str, xs: list[str]) -> DataFrame:
+    both = lambda a, b: F.when(F.col(b).isNotNull(), F.col(a))
+    moments = wide.agg(*[F.struct(
+        F.count(both(a, b)).alias("n"), F.covar_samp(a, b).alias("c"), F.stddev_samp(both(a, b)).alias("sa"),
+        F.stddev_samp(both(b, a)).alias("sb")).alias(f"{a}|{b}") for a, b in pairs])
+    rows = moments.select(F.explode(F.array(*[F.struct(
+        F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"), F.col(f"`{a}|{b}`").alias("m")) for a, b in pairs])).alias("p"))
+    m = F.col("p.m")
+    usable = (m["n"] >= 2) & (m["sa"] != 0) & (m["sb"] != 0)
+    return rows.select("p.measure_a", "p.measure_b", m["n"].alias("n"),
+                       F.when(usable, m["c"] / (m["sa"] * m["sb"])).alias("correlation"))
+
+
+def ols_no_intercept(df: DataFrame, keys: list[str], order_col: str, y: str, xs: list[str]) -> DataFrame:
     """Least squares of ``y`` on ``xs`` without intercept, one fit per key.
 
-    Regressors of published sales series are close to collinear, so the
-    normal equations (which square the condition number) are not accurate
-    enough; each key's rows (one series, bounded by its months) are solved
-    with an SVD-based least squares inside a grouped pandas function while
-    Spark shuffles and parallelises the keys.  ``n`` counts complete rows;
-    coefficients and the uncentred R^2 (1 - RSS / sum y^2) are null when
-    n < number of regressors or X is rank deficient.
+    Published sales series are close to collinear, and the normal equations
+    would square that, so each regressor is made orthogonal to the ones before
+    it (twice, which removes what rounding leaves), and the coefficients follow from
+    the last to the first.  A series is an array of its complete months.
+    ``n`` counts them; coefficients and the uncentred R^2 (1 - RSS / sum y^2) are
+    null when n < number of regressors or the regressors are dependent.
     """
-    import numpy as np
-    import pandas as pd
-
-    out_cols = [*keys, "n", *[f"b_{x}" for x in xs], "r2"]
-    key_types = {f.name: f.dataType.simpleString() for f in df.schema.fields if f.name in keys}
-    schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + ["n bigint"]
-                       + [f"b_{x} double" for x in xs] + ["r2 double"])
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = {k: pdf[k].iloc[0] for k in keys}
-        data = pdf[[y, *xs]].dropna()
-        n = len(data)
-        row["n"] = n
-        coefs = [None] * len(xs)
-        r2 = None
-        if n >= len(xs):
-            X = data[xs].to_numpy(dtype=float)
-            yy = data[y].to_numpy(dtype=float)
-            beta, _, rank, _ = np.linalg.lstsq(X, yy, rcond=None)
-            if rank == len(xs):
-                coefs = [float(b) for b in beta]
-                sst = float(yy @ yy)
-                rss = float(((yy - X @ beta) ** 2).sum())
-                r2 = 1.0 - rss / sst if sst != 0 else None
-        for x, b in zip(xs, coefs):
-            row[f"b_{x}"] = b
-        row["r2"] = r2
-        return pd.DataFrame([row], columns=out_cols)
-
-    return df.select(*keys, y, *xs).groupBy(*keys).applyInPandas(fit, schema)
+    def dot(a: Column, b: Column) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda u, v: u * v), F.lit(0.0), lambda total, x: total + x)
+
+    def less(a: Column, factor: Column, b: Column) -> Column:
+        return F.zip_with(a, b, lambda u, v: u - factor * v)
+
+    complete = df.dropna(subset=[y, *xs])
+    months = F.sort_array(F.collect_list(F.struct(order_col, *(F.col(c).cast("double").alias(c) for c in [y, *xs]))))
+    fits = complete.groupBy(*keys).agg(months.alias("months")).select(
+        *keys, F.size("months").cast("bigint").alias("n"), *(F.transform("months", lambda m, c=c: m[c]).alias(c) for c in [y, *xs]))
+    fits = fits.withColumns({"__rest": F.col(y), "__full": F.col("n") >= len(xs)})
+    for j, x in enumerate(xs):
+        fits = fits.withColumns({f"__q{j}": F.col(x), f"__size{j}": F.sqrt(dot(F.col(x), F.col(x)))})
+        fits = fits.withColumns({f"__r{i}{j}": F.lit(0.0) for i in range(j)})
+        for i in [*range(j)] * 2:
+            q, own = F.col(f"__q{i}"), F.col(f"__q{j}")
+            fits = fits.withColumn("__part", dot(q, own))
+            fits = fits.withColumns({f"__r{i}{j}": F.col(f"__r{i}{j}") + F.col("__part"), f"__q{j}": less(own, F.col("__part"), q)})
+        own = F.col(f"__q{j}")
+        fits = fits.withColumn(f"__r{j}{j}", F.sqrt(dot(own, own)))
+        # What rounding alone would leave of a dependent regressor.
+        apart = F.col(f"__r{j}{j}") > F.col(f"__size{j}") * F.greatest("n", F.lit(len(xs))) * 2.0 ** -52
+        size = F.col(f"__r{j}{j}")
+        fits = fits.withColumns({"__full": F.col("__full") & apart, f"__q{j}": F.transform(own, lambda u: F.try_divide(u, size))})
+        fits = fits.withColumn(f"__c{j}", dot(F.col(f"__q{j}"), F.col("__rest")))
+        fits = fits.withColumn("__rest", less(F.col("__rest"), F.col(f"__c{j}"), F.col(f"__q{j}")))
+    for j in reversed(range(len(xs))):
+        left = F.col(f"__c{j}")
+        for i in range(j + 1, len(xs)):
+            left = left - F.col(f"__r{j}{i}") * F.col(f"b_{xs[i]}")
+        fits = fits.withColumn(f"b_{xs[j]}", F.when(F.col("__full"), F.try_divide(left, F.col(f"__r{j}{j}"))))
+    unexplained = F.try_divide(dot(F.col("__rest"), F.col("__rest")), dot(F.col(y), F.col(y)))
+    return df.select(*keys).distinct().join(fits, keys, "left").select(
+        *keys, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), *(f"b_{x}" for x in xs),
+        F.when(F.col("__full"), 1.0 - unexplained).alias("r2"))
 
 
 def retail_sales_ols(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -240,7 +226,7 @@ def retail_sales_ols(spark: SparkSession, base_dir: str) -> DataFrame:
     xs = ["drinks", "groceries", "dairy"]
     wide = panel.where(F.col("measure").isin("total", *xs)) \
         .groupBy(*obs).pivot("measure", ["total", *xs]).agg(F.first("value"))
-    return ols_no_intercept(wide, ["doc_id", "province_id", "region_id"], "total", xs)
+    return ols_no_intercept(wide, ["doc_id", "province_id", "region_id"], "period", "total", xs)
 
 
 def retail_sales_zscore(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -331,31 +317,21 @@ def price_blocks(cells: DataFrame) -> DataFrame:
     """Product prices of every price workbook: the rows under each regional
     anchor (up to a missing row or the next anchor) times the month columns
     the anchor row defines (column c is 2017-06 plus c-2 months)."""
-    spark = cells.sparkSession
-    anchors = spark.createDataFrame(list(PRICE_ANCHORS.items()), "label string, region_id int")
-    rows = cells.groupBy(*grid.SHEET, "row").agg(
-        F.max(F.when(F.col("col") == 0, trim_all("text"))).alias("label0"),
-        F.max(F.when(F.col("col") == 1, F.col("text"))).alias("unit"))
-    rows = rows.join(F.broadcast(anchors), rows["label0"] == anchors["label"], "left").drop("label")
-    seg = grid.segment_rows(rows, F.col("region_id").isNotNull())
-    sw = Window.partitionBy(*grid.SHEET, "segment")
-    seg = seg.withColumn("block_region", F.max("region_id").over(sw))
-    products = seg.where(F.col("starts_with_anchor") & (F.col("row") != F.col("segment_start"))) \
-        .select(*grid.SHEET, "row", F.col("segment_start").alias("anchor_row"),
-                F.col("block_region").alias("region_id"), F.col("label0").alias("product"), "unit")
-    anchor_rows = seg.where(F.col("region_id").isNotNull()).select(
-        *grid.SHEET, F.col("row").alias("anchor_row"))
-    month_cols = cells.where(F.col("col") >= 2).join(
-        anchor_rows.withColumnRenamed("anchor_row", "row"), [*grid.SHEET, "row"], "left_semi") \
-        .select(*grid.SHEET, F.col("row").alias("anchor_row"), "col")
-    slots = products.join(month_cols, [*grid.SHEET, "anchor_row"])
-    prices = cells.where(F.col("col") >= 2).select(*grid.SHEET, "row", "col", "text")
-    j = slots.join(prices, [*grid.SHEET, "row", "col"], "left")
-    t = F.trim(F.col("text"))
+    regions = F.create_map(*[F.lit(x) for anchor in PRICE_ANCHORS.items() for x in anchor])
+    texts = F.col("cells")
+    rows = grid.row_maps(cells).withColumn("label", trim_all(texts[F.lit(0)]))
+    rows = rows.withColumn("region_id", F.when(F.col("label").isNotNull(), regions[F.col("label")]))
+    segments = grid.segment_rows(rows, F.col("region_id").isNotNull())
+    # A segment with an anchor begins with it.
+    anchor = Window.partitionBy(*grid.SHEET, "segment").orderBy("row")
+    products = segments.where("starts_with_anchor").withColumns({
+        "region_id": F.first("region_id").over(anchor),
+        "months": F.first(F.filter(F.map_keys(texts), lambda c: c >= 2)).over(anchor)}).where("row <> segment_start")
+    t = F.trim(texts[F.col("month")])
     price = F.when(t == "///", F.lit(None).cast("double")).otherwise(parse_number_es(t))
-    return j.select("doc_id", "region_id", "row", "product", "unit",
-                    F.add_months(F.lit(PRICES_START).cast("date"), F.col("col") - 2).alias("period"),
-                    price.alias("price"))
+    return products.withColumn("month", F.explode("months")).select(
+        "doc_id", "region_id", "row", F.col("label").alias("product"), texts[F.lit(1)].alias("unit"),
+        F.add_months(F.lit(PRICES_START).cast("date"), F.col("month") - 2).alias("period"), price.alias("price"))
 
 
 def product_prices(spark: SparkSession, base_dir: str) -> DataFrame:

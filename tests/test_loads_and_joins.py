@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from statpanel.operators.joins import asof_nearest, join_on_keys, restrict_to_span, zip_by_position
+from statpanel.operators.joins import join_on_keys, restrict_to_span, zip_by_position
+from statpanel.operators.ranges import asof_match
 from statpanel.operators.loads import (append_after_max, append_tail, both_sides, latest_per_key,
                                        multiset_difference_counts, new_keys, replace_keys,
                                        replace_partitions, upsert)
@@ -92,7 +93,7 @@ def test_asof_nearest_ties_to_earlier(spark):
     # Left at day 2 with right rows at days 1 and 3: the earlier one wins the tie.
     left = spark.createDataFrame([(D(2024, 1, 2),), (D(2023, 12, 1),), (D(2024, 3, 30),)], "day date")
     right = spark.createDataFrame([(D(2024, 1, 1), 1.0), (D(2024, 1, 3), 3.0)], "rd date, x double")
-    got = {r.day: (r.rd, r.x) for r in asof_nearest(left, right, "day", "rd").collect()}
+    got = {r.day: (r.rd, r.x) for r in asof_match(left, right, "day", "rd").collect()}
     assert got[D(2024, 1, 2)] == (D(2024, 1, 1), 1.0)
     assert got[D(2023, 12, 1)] == (D(2024, 1, 1), 1.0)
     assert got[D(2024, 3, 30)] == (D(2024, 1, 3), 3.0)
@@ -106,7 +107,7 @@ def test_asof_nearest_matches_brute_force(spark):
     rights = sorted({D(2020, 1, 1) + dt.timedelta(days=rnd.randrange(1000)) for _ in range(25)})
     left = spark.createDataFrame(lefts, "day date")
     right = spark.createDataFrame([(d, float(i)) for i, d in enumerate(rights)], "rd date, x double")
-    got = sorted((r.day, r.rd) for r in asof_nearest(left, right, "day", "rd").collect())
+    got = sorted((r.day, r.rd) for r in asof_match(left, right, "day", "rd").collect())
     want = sorted((d, min(rights, key=lambda r: (abs((d - r).days), r))) for (d,) in lefts)
     assert got == want
 
@@ -114,7 +115,7 @@ def test_asof_nearest_matches_brute_force(spark):
 def test_asof_empty_right(spark):
     left = spark.createDataFrame([(D(2024, 1, 2),)], "day date")
     right = spark.createDataFrame([], "rd date, x double")
-    r = asof_nearest(left, right, "day", "rd").first()
+    r = asof_match(left, right, "day", "rd").first()
     assert r.rd is None and r.x is None
 
 

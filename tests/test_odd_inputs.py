@@ -12,6 +12,7 @@ from statpanel.operators.cleaning import patch_values
 from statpanel.plans.budget import statement_records
 from statpanel.plans.cpi import deflators_from_panel
 from statpanel.sinks import append_new_keys
+from statpanel.parts import part_folders
 from statpanel.sources.html import first_link, resolve_url
 from statpanel.streaming.ingest import ingest_quotes
 
@@ -28,6 +29,12 @@ def test_first_link(spark, html, link):
     assert row[0] == link
 
 
+@pytest.mark.parametrize("attributes", ["x" * 100_000, "a=b " * 20_000, "t='quoted' " * 20_000])
+def test_a_very_long_anchor_tag(spark, attributes):
+    row = spark.createDataFrame([(f"<a {attributes} href='/file.xls'>",)], "html string").select(first_link("html")).first()
+    assert row[0] == "/file.xls"
+
+
 def test_a_broken_link_is_null(spark):
     df = spark.createDataFrame([("http://h/a/", "http://[x"), ("http://h/a/", "b")], "u string, r string")
     assert [r[0] for r in df.select(resolve_url("u", "r")).collect()] == [None, "http://h/a/b"]
@@ -75,15 +82,15 @@ def _damage(folder):
             os.unlink(crc)
 
 
-def test_a_damaged_snapshot_stops_the_stream(spark, small_dir, scratch_dir):
+def test_a_damaged_year_stops_the_stream(spark, small_dir, scratch_dir):
     quotes = spark.read.parquet(os.path.join(small_dir, "fx_quotes.parquet"))
     quotes.repartition(2).write.parquet(os.path.join(scratch_dir, "fx_quotes.parquet"))
     root, checkpoint = os.path.join(scratch_dir, "q"), os.path.join(scratch_dir, "c")
     ingest_quotes(spark, scratch_dir, root, checkpoint)
-    for folder in glob.glob(os.path.join(root, "epoch=*")):
+    for folder in glob.glob(os.path.join(root, "rows", "*", "part=*")):
         _damage(folder)
     quotes.limit(5).write.mode("append").parquet(os.path.join(scratch_dir, "fx_quotes.parquet"))
-    before = sorted(os.listdir(root))
+    before = part_folders(spark, root)
     with pytest.raises(Exception):
         ingest_quotes(spark, scratch_dir, root, checkpoint)
-    assert sorted(os.listdir(root)) == before
+    assert part_folders(spark, root) == before
