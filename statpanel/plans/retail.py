@@ -148,27 +148,60 @@ def real_retail_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(real_sales(panel, cpi), spark, "real_retail_sales")
 
 
+def pair_moments(columns: list[str]):
+    """Reduce Arrow batches of double columns to one row per pair of columns: over
+    the rows that have both, their number, means and centred products."""
+    import numpy as np
+    import pyarrow as pa
+
+    first, second = np.triu_indices(len(columns), 1)
+
+    def rows(batches):
+        for batch in batches:
+            values = np.stack([batch[c].to_numpy(zero_copy_only=False) for c in columns], 1)
+            there = ~np.isnan(values)
+            centre = np.where(there, values, 0.0).sum(0) / np.maximum(there.sum(0), 1)
+            x, there = np.where(there, values - centre, 0.0), there.astype(float)
+            n, total, square, product = there.T @ there, x.T @ there, (x * x).T @ there, x.T @ x
+            count = np.maximum(n, 1)
+            mean = total / count
+            parts = {"n": n, "mean_a": mean + centre[:, None], "mean_b": mean.T + centre, "aa": square - total * mean,
+                     "bb": (square - total * mean).T, "ab": product - total * mean.T}
+            yield pa.RecordBatch.from_pydict({"measure_a": [columns[i] for i in first], "measure_b": [columns[i] for i in second],
+                                              **{name: part[first, second] for name, part in parts.items()}})
+    return rows
+
+
+def pairwise_correlation(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(measure_a, measure_b, n, correlation) of every pair of ``columns`` over
+    the rows that have both values; null for fewer than two rows or without spread.
+
+    Tasks reduce their rows to centred products; only these are shuffled and merged.
+    """
+    columns = sorted(columns)
+    every = df.sparkSession.createDataFrame([(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]],
+                                            "measure_a string, measure_b string")
+    parts = df.select(*(F.col(c).cast("double") for c in columns)).mapInArrow(
+        pair_moments(columns), """measure_a string, measure_b string, n double, mean_a double, mean_b double,
+        aa double, bb double, ab double""").where("n > 0")
+    pair = Window.partitionBy("measure_a", "measure_b")
+    for c in ("mean_a", "mean_b"):  # from here on the distance to the mean over all parts
+        parts = parts.withColumn(c, F.col(c) - F.sum(F.col("n") * F.col(c)).over(pair) / F.sum("n").over(pair))
+    merged = lambda product, x, y: F.sum(F.col(product) + F.col("n") * F.col(x) * F.col(y)).alias(product)
+    found = parts.groupBy("measure_a", "measure_b").agg(
+        F.sum("n").alias("n"), merged("aa", "mean_a", "mean_a"), merged("bb", "mean_b", "mean_b"), merged("ab", "mean_a", "mean_b"))
+    usable = (F.col("n") >= 2) & (F.col("aa") > 0) & (F.col("bb") > 0)
+    return every.join(found, ["measure_a", "measure_b"], "left").select(
+        "measure_a", "measure_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.when(usable, F.col("ab") / F.sqrt(F.col("aa")) / F.sqrt(F.col("bb"))).alias("correlation"))
+
+
 def retail_sales_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of every pair of retail measures over all areas and
-    months (national rows excluded), on pairwise-complete observations.
-
-    One aggregate holds the running means and centred cross products of all 66
-    pairs, so every observation is read once as it is.
-    """
+    months (national rows excluded), on pairwise-complete observations."""
     panel = read_retail_panel(spark, base_dir).where(F.col("province_id") != 1)
     wide = panel.groupBy("doc_id", "province_id", "region_id", "period").pivot("measure", RETAIL_MEASURES).agg(F.first("value"))
-    names = sorted(RETAIL_MEASURES)
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
-    both = lambda a, b: F.when(F.col(b).isNotNull(), F.col(a))
-    moments = wide.agg(*[F.struct(
-        F.count(both(a, b)).alias("n"), F.covar_samp(a, b).alias("c"), F.stddev_samp(both(a, b)).alias("sa"),
-        F.stddev_samp(both(b, a)).alias("sb")).alias(f"{a}|{b}") for a, b in pairs])
-    rows = moments.select(F.explode(F.array(*[F.struct(
-        F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"), F.col(f"`{a}|{b}`").alias("m")) for a, b in pairs])).alias("p"))
-    m = F.col("p.m")
-    usable = (m["n"] >= 2) & (m["sa"] != 0) & (m["sb"] != 0)
-    return rows.select("p.measure_a", "p.measure_b", m["n"].alias("n"),
-                       F.when(usable, m["c"] / (m["sa"] * m["sb"])).alias("correlation"))
+    return pairwise_correlation(wide, RETAIL_MEASURES)
 
 
 def ols_no_intercept(df: DataFrame, keys: list[str], order_col: str, y: str, xs: list[str]) -> DataFrame:
@@ -190,7 +223,7 @@ def ols_no_intercept(df: DataFrame, keys: list[str], order_col: str, y: str, xs:
     complete = df.dropna(subset=[y, *xs])
     months = F.sort_array(F.collect_list(F.struct(order_col, *(F.col(c).cast("double").alias(c) for c in [y, *xs]))))
     fits = complete.groupBy(*keys).agg(months.alias("months")).select(
-        *keys, F.size("months").cast("bigint").alias("n"), *(F.transform("months", lambda m, c=c: m[c]).alias(c) for c in [y, *xs]))
+        *keys, F.size("months").cast("bigint").alias("n"), *(F.col(f"months.{c}").alias(c) for c in [y, *xs]))
     fits = fits.withColumns({"__rest": F.col(y), "__full": F.col("n") >= len(xs)})
     for j, x in enumerate(xs):
         fits = fits.withColumns({f"__q{j}": F.col(x), f"__size{j}": F.sqrt(dot(F.col(x), F.col(x)))})

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from statpanel.operators import grid
-from statpanel.plans.retail import ols_no_intercept
+from statpanel.plans.retail import ols_no_intercept, pairwise_correlation
 from statpanel.sources.html import first_link, resolve_url, table_cells
 
 
@@ -105,8 +105,15 @@ def test_ols_matches_numpy(spark):
         rows += [(g, float(y[i]), *map(float, x[i])) for i in range(20)]
     rows.append((3, 1.0, 1.0, 2.0, 3.0))  # too few rows
     rows += [(4, float(i), float(i), 2.0 * i, 1.0) for i in range(1, 6)]  # collinear columns
-    df = spark.createDataFrame(rows, "g int, y double, a double, b double, c double")
-    out = {r.g: r for r in ols_no_intercept(df, ["g"], "y", ["a", "b", "c"]).collect()}
+    x = rng.uniform(1, 100, size=(90, 1)) * np.array([[1.0, 2.0, 3.0]]) + rng.normal(0, 1e-5, size=(90, 3))  # nearly collinear
+    rows += [(5, float(x[i] @ np.array([1.0, 1.0, 1.0])), *map(float, x[i])) for i in range(90)]
+    rows.append((6, None, 1.0, 2.0, 3.0))  # nothing complete
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "t int, g int, y double, a double, b double, c double")
+    fits = ols_no_intercept(df, ["g"], "t", "y", ["a", "b", "c"])
+    assert "InPandas" not in fits._jdf.queryExecution().executedPlan().toString()
+    out = {r.g: r for r in fits.collect()}
+    assert [out[5].b_a, out[5].b_b, out[5].b_c] == pytest.approx([1.0, 1.0, 1.0], rel=1e-6)
+    assert out[6].n == 0 and out[6].b_a is None and out[6].r2 is None
     for g in range(3):
         sub = [r for r in rows if r[0] == g]
         X = np.array([r[2:] for r in sub])
@@ -119,6 +126,21 @@ def test_ols_matches_numpy(spark):
     assert out[4].b_a is None and out[4].n == 5
 
 
+def test_correlation_far_from_zero(spark):
+    rng = np.random.default_rng(5)
+    x = 1e9 + rng.normal(0, 1, size=(400, 3)) @ np.array([[1.0, 0.5, 0.0], [0.0, 1.0, 0.2], [0.0, 0.0, 1.0]])
+    rows = [[None if rng.random() < 0.2 else float(v) for v in r] + [7.0, None] for r in x]
+    got = {(r.measure_a, r.measure_b): r for r in pairwise_correlation(
+        spark.createDataFrame(rows, "a double, b double, c double, same double, none double").repartition(7),
+        ["a", "b", "c", "same", "none"]).collect()}
+    assert len(got) == 10
+    for i, j in ((0, 1), (0, 2), (1, 2)):
+        both = np.array([(r[i], r[j]) for r in rows if r[i] is not None and r[j] is not None])
+        r = got["abc"[i], "abc"[j]]
+        assert r.n == len(both) and r.correlation == pytest.approx(np.corrcoef(both.T)[0, 1], abs=1e-6)
+    assert got["a", "same"].n > 0 and got["a", "same"].correlation is None and got["a", "none"].n == 0
+
+
 def _cells(spark, rows):
     return spark.createDataFrame([("d", 0, r, c, t) for r, c, t in rows],
                                  "doc_id string, sheet int, row int, col int, text string")
