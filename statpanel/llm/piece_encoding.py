@@ -11,6 +11,7 @@ and exactly one piece passes at each position.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -27,6 +28,8 @@ from statpanel.llm.substring_dedup import suffix_order
 MARK = "▁".encode()
 CHUNKS = regex.compile(r"▁*[^▁]+|▁+")
 KNOWN_CHUNKS = 400_000
+#: Relaxing takes one step per position for all chunks together; a longer chunk would walk alone.
+LONGEST_CHUNK = 2_000
 GROUP_BYTES = 1 << 18
 
 
@@ -44,16 +47,29 @@ class Pieces(NamedTuple):
 
 
 def merged(symbols: list[str], scores: dict[str, float]) -> tuple[list[str], tuple[str, str] | None]:
-    """Merge the best-scored pair, the leftmost among equals, until none is left; and the last merge."""
-    last = None
-    while len(symbols) > 1:
-        best = max(range(len(symbols) - 1), key=lambda i: (scores.get(symbols[i] + symbols[i + 1], -np.inf), -i))
-        a, b = symbols[best:best + 2]
-        if a + b not in scores:
-            break
-        last = a, b
-        symbols = [*symbols[:best], a + b, *symbols[best + 2:]]
-    return symbols, last
+    """Merge the best-scored pair, the leftmost among equals, until none is left; and the last merge.
+
+    Pairs wait in a heap, and merged symbols are skipped by links to their neighbours.
+    """
+    symbols, count, last, waiting = list(symbols), len(symbols), None, []
+    after, before = list(range(1, count + 1)), list(range(-1, count))
+
+    def offer(i: int) -> None:
+        if i >= 0 and after[i] < count and (joined := symbols[i] + symbols[after[i]]) in scores:
+            heapq.heappush(waiting, (-scores[joined], i, after[i], joined))
+
+    for i in range(count):
+        offer(i)
+    while waiting:
+        _, i, j, joined = heapq.heappop(waiting)
+        if after[i] != j or symbols[i] is None or symbols[j] is None or symbols[i] + symbols[j] != joined:
+            continue  # one of the two has been merged since
+        last = symbols[i], symbols[j]
+        symbols[i], symbols[j], after[i] = joined, None, after[j]
+        before[after[j]] = i
+        offer(before[i])
+        offer(i)
+    return [s for s in symbols if s is not None], last
 
 
 def read_pieces(model: str) -> Pieces:
@@ -168,7 +184,7 @@ def _packed(ids: Iterable[int]) -> bytes:
 
 
 def _stepwise(pieces: Pieces, chunk: str) -> bytes:
-    """For chunks that begin with several space marks, whose pieces have equal scores."""
+    """For very long chunks, and for those that begin with several space marks, whose pieces have equal scores."""
     numbers = dict(zip(pieces.texts, pieces.ids.tolist()))
     symbols = [s.encode() for s in merged(list(chunk), pieces.scores)[0]]
     return _packed(chain.from_iterable([numbers[s]] if s in numbers else [pieces.byte_ids[b] for b in s] for s in symbols))
@@ -189,9 +205,10 @@ def encode_texts(pieces: Pieces, texts: list[str], known: dict[str, bytes]) -> l
     if len(known) > KNOWN_CHUNKS:
         known.clear()
     new = [c for c in set(chain.from_iterable(cut)) if c not in known]
-    known.update((c, _stepwise(pieces, "▁" + c)) for c in new if c.startswith("▁"))
+    alone = {c for c in new if c.startswith("▁") or len(c) > LONGEST_CHUNK}
+    known.update((c, _stepwise(pieces, "▁" + c)) for c in alone)
     group, size = [], 0
-    for c in chain((c for c in new if not c.startswith("▁")), [None]):
+    for c in chain((c for c in new if c not in alone), [None]):
         if group and (c is None or size > GROUP_BYTES):
             known.update(zip(group, encode_chunks(pieces, [MARK + g.encode() for g in group])))
             group, size = [], 0

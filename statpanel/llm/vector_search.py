@@ -137,11 +137,12 @@ def _graph(width: int):
 
 
 def usable_vectors(table: DataFrame, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """(vec_id, vector, size) without vectors that are null, all zero, or hold nulls, NaN or infinities."""
+    """(vec_id, vector, size) without vectors that are null, all zero, or hold nulls, NaN or infinities.
+    Rows that repeat count once."""
     v = F.col("vector")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (table.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
-            .where(v.isNotNull() & finite & F.exists(v, lambda x: x != 0)).withColumn("size", F.size(v)))
+            .where(v.isNotNull() & finite & F.exists(v, lambda x: x != 0)).distinct().withColumn("size", F.size(v)))
 
 
 def build_index(vectors: DataFrame, shard_rows: int = 8192, width: int = 64) -> DataFrame:
@@ -187,6 +188,9 @@ def _search(k: int, width: int):
         vec, query, score = ids[member[start[node[each]] + inside]], row[each], score[each]
         other = vec != own[query]
         vec, query, score = vec[other], query[other], score[other]
+        order = np.lexsort((-score, vec, query))  # an id's nearest vector stands for it
+        once = order[np.r_[True, np.diff(vec[order]) != 0] | np.r_[True, np.diff(query[order]) != 0]] if len(order) else order
+        vec, query, score = vec[once], query[once], score[once]
         order = np.lexsort((vec, -score, query))
         rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
         order = order[rank < k]
@@ -199,7 +203,8 @@ def nearest_vectors(index: DataFrame, queries: DataFrame, k: int = 5, width: int
     """(query_id, rank, vec_id, score): each query's ``k`` nearest rows but itself.
 
     Nearest first, ties to the smaller id; fewer rows where there are fewer
-    candidates.  Every block of queries meets every shard once.
+    candidates.  Rows that share an id are one candidate and one query, by
+    their nearest vectors.  Every block of queries meets every shard once.
     """
     blocks = max(1, math.ceil(queries.count() / block_rows))
     shards = index.agg(F.max("shard")).first()[0]
@@ -209,6 +214,7 @@ def nearest_vectors(index: DataFrame, queries: DataFrame, k: int = 5, width: int
     keys = ["size", "shard", "block"]
     found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(
         _search(k, width), "query_id long, vec_id long, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")

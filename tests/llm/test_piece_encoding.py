@@ -22,6 +22,7 @@ def test_ids_equal_the_library():
     parts = ["the", "ing", "tion", " ", " ", "  ", "     ", "\n", "\t", "é", "ß", "中文", "🤗", "▁", "aaaa", "!!", "0", "12", "'s",
              "\u0001", "\0", "zz", "er", "on", "A", "International", "ﬁ", "====", "\r\n"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 40))) for _ in range(4000)] + ["a" * 3000, " " * 50]
+    texts += [" " * 100_000, "x " + " " * 20_000 + "y", "".join(rng.choice("etaoinshrdlu") for _ in range(200_000)), "é中" * 5000]
     texts += ["".join(rng.choice("etaoinshrdlu ") for _ in range(200)) for _ in range(500)]
     for got, want, text in zip(encode_texts(pieces, texts, known), coder.encode(texts, num_threads=1), texts):
         assert np.frombuffer(got, "<u4").tolist() == want, text

@@ -40,3 +40,18 @@ def test_recall_and_scores(spark):
 def test_no_vectors(spark):
     table = usable_vectors(spark.createDataFrame([], SCHEMA))
     assert nearest_vectors(build_index(table), table).count() == 0
+
+
+def test_repeated_ids_are_one_candidate(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(120, 8)).astype(np.float32)
+    rows = [(i, v.tolist(), None) for i, v in enumerate(vectors)]
+    rows += [rows[50]] * 2 + [rows[35]] * 9 + [(7, vectors[8].tolist(), None)] * 2  # id 7 has a second vector
+    table = usable_vectors(spark.createDataFrame(rows, SCHEMA).repartition(4))
+    got = nearest_vectors(build_index(table, shard_rows=40), table.where("vec_id in (50, 8, 7)")).collect()
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    own = {i: unit[[i]] for i in range(120)} | {7: unit[[7, 8]]}
+    for q in (50, 8, 7):
+        near = sorted((-round(float((own[q] @ own[i].T).max()), 12), i) for i in range(120) if i != q)[:5]
+        mine = sorted((r for r in got if r.query_id == q), key=lambda r: r["rank"])
+        assert [r.vec_id for r in mine] == [i for _, i in near]
