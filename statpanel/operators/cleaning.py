@@ -36,18 +36,19 @@ def clamp_negative(c: Column | str) -> Column:
 
 
 def patch_values(df: DataFrame, patches: DataFrame, keys: Sequence[str], order_col: str,
-                 value_col: str) -> DataFrame:
+                 value_col: str, modes: Sequence[str] = ("old_value", "position", "nth_missing")) -> DataFrame:
     """Apply hand-kept corrections to a value column.
 
     ``patches`` has the series ``keys`` plus ``mode`` ('old_value',
     'position' or 'nth_missing'), ``match`` (the old value, the 1-based
     position in ``order_col`` order, or n for the nth null value) and
-    ``new_value``; of several patches for one match the largest value counts.  Adds ``patched`` (true where a correction applied).  The
+    ``new_value``; of several patches for one match the largest value counts.  Adds ``patched`` (true where a correction applied).  Only
+    corrections of the given ``modes`` count; old values alone need no order.  The
     patch table has no fixed size, so the join strategy is left to AQE.
     """
     w = Window.partitionBy(*keys).orderBy(order_col)
     missing = F.when(F.col(value_col).isNull(), 1).otherwise(0)
-    ranked = df.withColumns({
+    ranked = df if set(modes) == {"old_value"} else df.withColumns({
         "__pos": F.row_number().over(w).cast("double"),
         "__nth": F.when(F.col(value_col).isNull(),
                         F.sum(missing).over(w.rowsBetween(Window.unboundedPreceding, 0))
@@ -56,8 +57,8 @@ def patch_values(df: DataFrame, patches: DataFrame, keys: Sequence[str], order_c
     p = patches.select(*keys, "mode", F.col("match").cast("double").alias("match"),
                        F.col("new_value").cast("double").alias("new_value"))
     out = ranked
-    for mode, col in (("old_value", F.col(value_col).cast("double")), ("position", F.col("__pos")),
-                      ("nth_missing", F.col("__nth"))):
+    matched = {"old_value": F.col(value_col).cast("double"), "position": F.col("__pos"), "nth_missing": F.col("__nth")}
+    for mode, col in ((mode, matched[mode]) for mode in modes):
         once = p.where(F.col("mode") == mode).groupBy(*keys, "match").agg(F.max("new_value").alias("new_value"))
         sub = once.select(
             *[F.col(k).alias("__k_" + k) for k in keys], F.col("match").alias("__m_" + mode),
@@ -66,11 +67,10 @@ def patch_values(df: DataFrame, patches: DataFrame, keys: Sequence[str], order_c
         for k in keys:
             cond = cond & (F.col(k) == F.col("__k_" + k))
         out = out.join(sub, cond, "left").drop(*["__k_" + k for k in keys])
-    new = F.coalesce(F.col("__v_position"), F.col("__v_nth_missing"), F.col("__v_old_value"))
+    new = F.coalesce(*[F.col(f"__v_{mode}") for mode in ("position", "nth_missing", "old_value") if mode in modes])
     return out.withColumns({value_col: F.coalesce(new, F.col(value_col)),
                             "patched": new.isNotNull()}) \
-        .drop("__pos", "__nth", *[f"__{x}_{m}" for x in ("m", "v")
-                                  for m in ("old_value", "position", "nth_missing")])
+        .drop("__pos", "__nth", *[f"__{x}_{m}" for x in ("m", "v") for m in modes])
 
 
 def status_gate(df: DataFrame, status_col: str, mode: str = "final", cells_col: str = "cells",

@@ -73,6 +73,14 @@ def period_changes(df: DataFrame, keys: Sequence[str], date_col: str, value_col:
     return out
 
 
+def carry_forward(df: DataFrame, keys: Sequence[str], date_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Fill missing values with the series' last known one: adds ``out_col``, and
+    ``carried`` where it is not the row's own.  Later values never fill earlier rows."""
+    so_far = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = df.withColumn(out_col, F.last(value_col, ignorenulls=True).over(so_far))
+    return known.withColumn("carried", F.col(value_col).isNull() & F.col(out_col).isNotNull())
+
+
 def previous_observation(df: DataFrame, keys: Sequence[str], order_col: str,
                          value_col: str, prefix: str = "previous_") -> DataFrame:
     """Previous row of the same series by ``order_col``, whatever the gap.

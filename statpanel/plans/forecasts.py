@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.operators.series import first_per_key
+from statpanel.operators.series import first_per_key, month_index, period_changes
+from statpanel.plans.lake import general_level, read_cpi_panel
 from statpanel.sinks import write_table
 from statpanel.sources.tables import read_table
 
@@ -84,3 +85,18 @@ def market_expectations(spark: SparkSession, base_dir: str) -> DataFrame:
     rewritten on every run."""
     out = expectations(extend_with_latest(read_table(spark, base_dir, "forecast_rows")))
     return write_table(out, spark, "market_expectations")
+
+
+def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the surveyed monthly inflation forecasts were from published
+    inflation, by the number of months ahead they were made."""
+    _, variable, reference = EXPECTATION_SERIES[0]
+    forecasts = read_table(spark, base_dir, "forecast_rows").where(
+        (F.trim("variable") == variable) & (F.col("reference") == reference) & F.col("median").isNotNull())
+    national = general_level(read_cpi_panel(spark, base_dir), [1]).select("area_id", "period", "value")
+    published = period_changes(national, ["area_id"], "period", "value", bases=("mom",)).where("mom_pct is not null")
+    errors = forecasts.join(published.select("period", "mom_pct"), "period").select(
+        (month_index("period") - month_index("vintage")).alias("horizon"), (F.col("median") - F.col("mom_pct")).alias("error"))
+    return errors.groupBy("horizon").agg(
+        F.count("*").alias("forecasts"), F.avg("error").alias("mean_error"), F.avg(F.abs("error")).alias("mean_abs_error"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("root_mean_square_error"))

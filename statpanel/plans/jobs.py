@@ -384,3 +384,33 @@ def restrict_jobs_to_cpi_span(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = read_jobs_lake(spark, base_dir).select(*LAKE_OUT)
     return restrict_to_span(lake, "period", read_table(spark, base_dir, "cpi_values"), "period")
 
+
+COUNTRY = 1
+
+
+def growth_contributions(lake: DataFrame) -> DataFrame:
+    """Points that each sector adds to the yearly growth of its province's jobs,
+    and of the country's (province 1).
+
+    A month's jobs are also counted as the base of the month a year later, so
+    sectors that appear or vanish keep a row, and no table is joined to itself.
+    """
+    jobs = F.coalesce("jobs", F.lit(0))
+    cells = lake.groupBy("province_id", "period", "sector_code").agg(F.sum(jobs).alias("jobs"))
+    moments = F.array(F.struct(F.col("period"), F.col("jobs"), F.lit(None).cast("bigint").alias("previous")),
+                      F.struct(F.add_months("period", 12).alias("period"), F.lit(None).cast("bigint").alias("jobs"),
+                               F.col("jobs").alias("previous")))
+    pairs = cells.withColumn("province_id", F.explode(F.array("province_id", F.lit(COUNTRY)))) \
+        .select("province_id", "sector_code", F.explode(moments).alias("m"))
+    sums = pairs.groupBy("province_id", "m.period", "sector_code").agg(F.sum("m.jobs").alias("jobs"), F.sum("m.previous").alias("previous"))
+    whole = Window.partitionBy("province_id", "period")
+    sums = sums.withColumns({"__now": F.count("jobs").over(whole), "__base": F.sum("previous").over(whole)})
+    now, before = F.coalesce("jobs", F.lit(0)), F.coalesce("previous", F.lit(0))
+    return sums.where((F.col("__now") > 0) & F.col("__base").isNotNull()).select(
+        "province_id", "period", "sector_code", now.alias("jobs"), before.alias("previous_jobs"),
+        F.try_divide((now - before) * 100.0, F.col("__base").cast("double")).alias("contribution_pp"))
+
+
+def jobs_growth_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contribution of every activity sector to the yearly growth of registered jobs."""
+    return growth_contributions(read_jobs_lake(spark, base_dir))

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.functions.parsing import excel_serial_date, parse_number_es
+from statpanel.operators.loads import latest_per_key
 from statpanel.operators.ranges import asof_match
 from statpanel.operators.series import period_changes, ratio_extrapolate
-from statpanel.plans.lake import general_level, read_cpi_panel
+from statpanel.plans.jobs import real_wages
+from statpanel.plans.lake import general_level, read_cpi_panel, read_current_quotes, read_jobs_lake
 from statpanel.plans.workbook_panels import fixed_columns, report_cells
 from statpanel.sinks import write_table
 
@@ -81,3 +83,25 @@ def poverty_lines(spark: SparkSession, base_dir: str, cutoff: str = "2023-12-01"
         F.col("area_id").cast("int").alias("region_id"), "period", "value")
     lines = with_price_levels(estimate_region(published, NORTH_EAST, CAPITAL_REGION, cutoff), cpi)
     return write_table(lines, spark, "poverty_lines")
+
+
+def wage_purchasing_power(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each province's mean wage buys: total household baskets (of the
+    nearest month, at most 31 days away) and dollars at the official and the
+    parallel rate (the latest up to the month's end)."""
+    wages = real_wages(read_jobs_lake(spark, base_dir), read_cpi_panel(spark, base_dir)) \
+        .select("province_id", "period", F.col("nominal_wage").alias("wage"))
+    sheet = report_cells(spark, base_dir, "canastas").where((F.col("sheet") == 3) & (F.col("row") >= 7))
+    published = fixed_columns(sheet, date=0, total=6).select(
+        "doc_id", "row", excel_serial_date("date").alias("basket_date"), parse_number_es("total").alias("basket")).dropna()
+    baskets = latest_per_key(published, ["basket_date"], ["doc_id", "row"], ["basket"]).select("basket_date", "basket")
+    rates = read_current_quotes(spark, base_dir).where(F.col("series").isin("oficial", "blue") & F.col("sell").isNotNull()) \
+        .groupBy("series", F.col("day").alias("rate_day")).agg(F.avg("sell").alias("rate"))
+    months = wages.select("period").distinct()
+    asked = months.select("period", F.last_day("period").alias("end"), F.explode(F.array(F.lit("oficial"), F.lit("blue"))).alias("series"))
+    latest = asof_match(asked, rates, "end", "rate_day", by=["series"], direction="backward") \
+        .groupBy("period").agg(*[F.max(F.when(F.col("series") == s, F.col("rate"))).alias(s) for s in ("oficial", "blue")])
+    around = asof_match(months, baskets, "period", "basket_date", tolerance=31).join(latest, "period")
+    return wages.join(around, "period").select(
+        "province_id", "period", "wage", "basket_date", "basket", F.try_divide("wage", "basket").alias("baskets"),
+        F.try_divide("wage", "oficial").alias("official_usd"), F.try_divide("wage", "blue").alias("parallel_usd"))

@@ -13,7 +13,7 @@ from statpanel.functions.text import trim_all
 from statpanel.operators import grid
 from statpanel.operators.joins import stack_tables
 from statpanel.operators.loads import multiset_difference_counts
-from statpanel.operators.series import period_changes, zscore_by_group
+from statpanel.operators.series import carry_forward, period_changes, zscore_by_group
 from statpanel.plans.cpi import deflators_from_panel
 from statpanel.plans.jobs import province_monthly
 from statpanel.plans.lake import cpi_panel, read_jobs_lake
@@ -374,6 +374,16 @@ def product_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(out, spark, "product_prices")
 
 
+def product_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly, yearly and year-to-date change of every product price, with
+    missing prices carried forward from the last known month."""
+    prices = price_blocks(workbook_cells(spark, base_dir, PRICES_PREFIX, 0))
+    series = ["doc_id", "region_id", "row"]
+    known = carry_forward(prices, series, "period", "price", "known_price")
+    return period_changes(known, series, "period", "known_price").select(
+        *series, "product", "period", "known_price", "carried", "mom_pct", "yoy_pct", "ytd_pct")
+
+
 def excel_serial_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spreadsheet serial day numbers in the header cells of the price
     workbooks' anchor rows, read as dates."""

@@ -19,7 +19,8 @@ from statpanel.functions.text import name_key, trim_all
 from statpanel.operators import grid
 from statpanel.operators.cleaning import patch_values
 from statpanel.operators.joins import encode_labels
-from statpanel.operators.series import per_capita, period_changes
+from statpanel.operators.loads import latest_per_key
+from statpanel.operators.series import month_index, per_capita, period_changes
 from statpanel.sinks import write_table
 from statpanel.sources.tables import read_table
 
@@ -189,27 +190,65 @@ def industrial_production(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- airports and construction
 
-def passengers_by_airport(cells: DataFrame, patches: DataFrame | None = None, table: str = "TABLA 11",
-                          airports: int = 57) -> DataFrame:
-    """Monthly passengers per airport, in persons.
+# Published passengers that were wrong: airport, value as published, right value.
+AIRPORT_CORRECTIONS = [("Esteros del Sol", 32200.0, 19646.0), ("Esteros del Sol", 39478.0, 18555.0),
+                       ("Esteros del Sol", 40395.0, 19648.0)]
+
+
+def passengers_by_airport(cells: DataFrame, corrections: list[tuple[str, float, float]] = AIRPORT_CORRECTIONS,
+                          table: str = "TABLA 11") -> DataFrame:
+    """(doc_id, row, airport, period, published, passengers, patched), in persons.
 
     Under the table's title cell stand a row of month dates and one row per
-    airport with thousands of passengers.  ``patches`` are hand-kept corrections
-    by (doc_id, airport), see :func:`statpanel.operators.cleaning.patch_values`.
+    airport with thousands of passengers, up to the total or a row without a
+    name.  ``passengers`` has the hand-kept ``corrections``.
     """
-    titles = cells.sparkSession.createDataFrame([(table, 1)], "label string, found int")
-    block = grid.anchor_blocks(cells, titles, 1, airports + 1).drop("row").withColumnRenamed("block_row", "row")
-    names = fixed_columns(block.where(F.col("row") > 1), airport=1)
-    out = grid.promote_header(block.where(F.col("col") >= 2), 1).join(names, [*grid.SHEET, "row"]).select(
-        "doc_id", "airport", excel_serial_date("header").alias("period"),
-        F.round(number("text") * 1000).alias("passengers"))
-    out = out.where(F.col("period").isNotNull())
-    return out if patches is None else patch_values(out, patches, ["doc_id", "airport"], "period", "passengers")
+    title = F.col("name") == table
+    sheet = Window.partitionBy(*grid.SHEET)
+    rows = grid.row_maps(cells).withColumn("name", trim_all(F.col("cells")[F.lit(1)]))
+    rows = rows.withColumn("header", F.min(F.when(title, F.col("row"))).over(sheet) + 1)
+    rows = rows.withColumn("dates", F.max(F.when(F.col("row") == F.col("header"), F.map_entries("cells"))).over(sheet)) \
+        .where(F.col("row") > F.col("header"))
+    so_far = sheet.orderBy("row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    named = F.count(F.when(F.col("name") != "Total", 1)).over(so_far)
+    airports = rows.withColumn("named", named).where(F.col("row") - F.col("header") == F.col("named"))
+    value = F.round(number(F.col("cells")[F.col("month.key")]) * 1000)
+    months = airports.withColumn("month", F.explode(F.filter("dates", lambda d: d["key"] >= 2))).select(
+        "doc_id", "row", F.col("name").alias("airport"), excel_serial_date(F.col("month.value")).alias("period"), value.alias("published"))
+    patches = cells.sparkSession.createDataFrame(corrections, "airport string, match double, new_value double") \
+        .withColumn("mode", F.lit("old_value"))
+    readable = months.where(F.col("period").isNotNull() & F.col("published").isNotNull()).withColumn("passengers", F.col("published"))
+    return patch_values(readable, patches, ["airport"], "period", "passengers", modes=["old_value"])
 
 
 def airport_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Passengers per airport and month from every aviation workbook."""
-    return write_table(passengers_by_airport(report_cells(spark, base_dir, "aviacion")), spark, "airport_passengers")
+    """Passengers per airport and month from every aviation workbook, after the hand-kept corrections."""
+    found = passengers_by_airport(report_cells(spark, base_dir, "aviacion"))
+    return write_table(found.select("doc_id", "airport", "period", "passengers"), spark, "airport_passengers")
+
+
+def patched_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every published passenger figure beside the figure that counts, to review the hand-kept corrections."""
+    found = passengers_by_airport(report_cells(spark, base_dir, "aviacion"))
+    return found.select("doc_id", "airport", "period", "published", "passengers", "patched")
+
+
+def airport_yearly_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passengers of every airport and year over all workbooks, the latest
+    workbook's figure counting, with the change on the year before over the
+    months that both years have, and the share of all airports."""
+    found = passengers_by_airport(report_cells(spark, base_dir, "aviacion").where(F.col("sheet") == 0))
+    monthly = latest_per_key(found, ["airport", "period"], ["doc_id", "row"], ["passengers"])
+    earlier = F.max("passengers").over(Window.partitionBy("airport").orderBy("__month").rangeBetween(-12, -12))
+    monthly = monthly.withColumn("__month", month_index("period")).withColumn("earlier", earlier)
+    both = F.col("earlier").isNotNull()
+    yearly = monthly.groupBy("airport", F.year("period").alias("year")).agg(
+        F.sum("passengers").cast("bigint").alias("passengers"), F.count("*").cast("int").alias("months"),
+        F.sum(F.when(both, F.col("passengers"))).alias("now"), F.sum("earlier").alias("before"))
+    everywhere = yearly.groupBy("year").agg(F.sum("passengers").alias("everywhere"))
+    return yearly.join(everywhere, "year").select(
+        "airport", "year", "passengers", "months", (F.try_divide("now", "before") * 100 - 100).alias("yoy_pct"),
+        (F.try_divide("passengers", "everywhere") * 100).alias("share_pct"))
 
 
 def construction_series(cells: DataFrame, geo: DataFrame) -> DataFrame:

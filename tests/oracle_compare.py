@@ -13,7 +13,7 @@ import os
 import duckdb
 
 TABLES = ["living_columns", "living_rows", "geo", "cpi_hierarchy", "forecast_rows", "departments", "dept_jobs", "cpi_values",
-          "sheet_cells", "fx_quotes", "survey_rows", "registry_pages", "budget_texts", "pages"]
+          "sheet_cells", "fx_quotes", "survey_rows", "registry_pages", "budget_texts", "pages", "report_cells"]
 
 
 def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from oracle_compare import compare
-from statpanel.plans import budget, cpi, forecasts, fx, jobs, living, marts, retail, streams, survey
+from statpanel.plans import budget, cpi, forecasts, fx, jobs, living, marts, poverty, reloads, retail, streams, survey, workbook_panels
 from statpanel.plans.oracles import oracle_queries
 
 JOBS = {
@@ -97,6 +97,12 @@ JOBS = {
     "forecast_extended": forecasts.forecast_extended,
     "cpi_ingest_stream": streams.cpi_ingest_stream,
     "fx_quotes_stream": streams.fx_quotes_stream,
+    "jobs_growth_contributions": jobs.jobs_growth_contributions,
+    "forecast_accuracy": forecasts.forecast_accuracy,
+    "product_price_changes": retail.product_price_changes,
+    "airport_yearly_traffic": workbook_panels.airport_yearly_traffic,
+    "wage_purchasing_power": poverty.wage_purchasing_power,
+    "price_reload_log": reloads.price_reload_log,
     "jobs_extract_stream": streams.jobs_extract_stream,
 }
 SQL = oracle_queries()

@@ -77,10 +77,9 @@ def test_airports(spark):
         1: [None, "ver TABLA 11"], 3: [None, "TABLA 10", "Vuelos"], 4: [None, None, "43466"], 5: [None, "Alto", "9"],
         7: [None, "TABLA 11", "Pasajeros"], 8: [None, None, "43466", None, "43497"], 9: [None, "Alto ", "1,5", None, "2"],
         10: [None, "Seco", "0,25", None, "///"], 11: [None, "Total", "1,75", None, "2"]}})
-    patches = spark.createDataFrame([("w.xlsx", "Seco", "nth_missing", 1.0, 300.0)],
-                                    "doc_id string, airport string, mode string, match double, new_value double")
-    got = {(r.airport, r.period.month): r.passengers for r in panels.passengers_by_airport(cells, patches, airports=2).collect()}
-    assert got == {("Alto", 1): 1500.0, ("Alto", 2): 2000.0, ("Seco", 1): 250.0, ("Seco", 2): 300.0}
+    rows = panels.passengers_by_airport(cells, [("Seco", 250.0, 300.0), ("Alto", 250.0, 1.0)]).collect()
+    assert {(r.airport, r.period.month): r.passengers for r in rows} == {("Alto", 1): 1500.0, ("Alto", 2): 2000.0, ("Seco", 1): 300.0}
+    assert [r.published for r in rows if r.patched] == [250.0]
 
 
 def test_construction(spark, geo):
