@@ -11,7 +11,7 @@ import tiktoken
 #: How byte-level BPE cuts a text before merging.
 CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space that long: matching it with ``CUTS`` could exhaust the expression's stack.
-LONG_SPACE = re.compile("[\t-\r \x85\xa0  -     　]{10000,}")
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def byte_ranks(vocabulary: str) -> tuple[dict[bytes, int], dict[str, int]]:
