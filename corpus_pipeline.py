@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.llm.common import stored
+from statpanel.llm.common import id_back, stored
 from statpanel.llm.line_dedup import drop_shared_lines
 from statpanel.llm.packing import packed, token_pieces
 from statpanel.llm.quality_rules import keep_good_documents
@@ -50,7 +50,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Token pieces, their ids as little-endian 32-bit numbers, and their places in sequences of 1,024 ids."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = token_pieces(docs, vocabulary, capacity=1024, end_id=2, with_ids=True)
-    return packed(pieces, capacity=1024).withColumnRenamed("doc_key", "doc_id").drop("text_key")
+    return packed(pieces, capacity=1024).withColumn("doc_key", id_back(F.col("doc_key"))) \
+        .withColumnRenamed("doc_key", "doc_id").drop("text_key")
 
 
 STAGES = [
