@@ -64,6 +64,7 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, label: str, most_rows: in
     """Learn from at most ``most_rows`` labelled documents, spread evenly by a hash of the id.
 
     Null labels are left out; an id that is labelled twice counts with its mean label.
+    Without any labelled document the model scores every text 0.5.
     """
     sample = (labels.where(F.col(label).isNotNull()).groupBy(id_key(F.col(doc_id)).alias("doc_key"))
               .agg(F.avg(label).alias("label")).orderBy(F.xxhash64("doc_key"), "doc_key").limit(most_rows))
@@ -71,7 +72,9 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, label: str, most_rows: in
             .select("doc_key", "label", "body").mapInArrow(_rate_rows, "doc_key long, label double, rates binary")
             .limit(2 * most_rows).toPandas().drop_duplicates("doc_key").sort_values("doc_key"))
     if rows.empty:
-        raise ValueError("no labelled document to learn from")
+        nothing = np.zeros((0, dimensions), np.float32)
+        return Neighbours(np.zeros(COLUMNS, np.float32), np.zeros((COLUMNS, dimensions), np.float32), nothing,
+                          nothing[:, 0])
     rates = np.frombuffer(b"".join(rows["rates"]), np.float32).reshape(-1, COLUMNS)
     weights = np.log((1 + len(rates)) / (1 + (rates > 0).sum(0))).astype(np.float32) + 1
     values, vectors = np.linalg.eigh((unit := _unit(rates * weights)).T @ unit)
@@ -81,13 +84,18 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, label: str, most_rows: in
 
 def vote(model: Neighbours, rates: np.ndarray, voters: int) -> np.ndarray:
     """Similarity-weighted mean label of each row's nearest labelled vectors;
-    the mean of all labels for a row without any content."""
+    the mean of all labels for a row without any content.
+
+    Vectors exactly as near as the last voter vote too, so ties need no order.
+    """
+    if not len(model.labels):
+        return np.full(len(rates), 0.5)
     near = _unit(_unit(rates * model.weights) @ model.directions) @ model.vectors.T
     k = min(voters, near.shape[1])
-    top = np.argpartition(-near, k - 1, axis=1)[:, :k]
-    weight = np.maximum(np.take_along_axis(near, top, 1), 0).astype(np.float64)
-    total = weight.sum(1)
-    return np.where(total > 0, (weight * model.labels[top]).sum(1) / np.maximum(total, 1e-12), model.labels.mean())
+    last = np.partition(near, -k, axis=1)[:, -k:].min(1, keepdims=True)
+    weight = np.where(near >= last, np.maximum(near, 0), 0)
+    total = weight.sum(1, dtype=np.float64)
+    return np.where(total > 0, weight @ model.labels / np.maximum(total, 1e-12), model.labels.mean())
 
 
 def _scores(model, voters: int, block: int = 512):

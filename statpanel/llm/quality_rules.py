@@ -6,7 +6,8 @@ language and source of any size reaches its estimate as a bounded number of
 weighted cells with exact moments.  Concentration steps over the cells find
 the minimum-covariance-determinant centre and scatter of each group, and a
 document is rejected by its Mahalanobis distance to its own group's centre.
-Groups with few documents use their language's estimate, or the whole table's.
+Every group's estimate is drawn towards its language's, and that one towards
+the whole table's, the more so the fewer documents it rests on.
 """
 
 from __future__ import annotations
@@ -139,21 +140,49 @@ def _estimates(share: float, floor: float):
         weight = cells["n"].to_numpy(float)
         sums = np.array(cells["sums"].tolist()) / weight[:, None]
         mean, cov = robust_estimate(weight, sums[:, :n], sums[:, n:].reshape(-1, n, n), share, floor)
-        white = np.linalg.inv(np.linalg.cholesky(cov))
         return pd.DataFrame({"level": cells["level"][:1], "lang": cells["lang"][:1], "source": cells["source"][:1],
-                             "n": [int(weight.sum())], "mean": [mean.tolist()], "white": [white.ravel().tolist()]})
+                             "n": [int(weight.sum())], "mean": [mean.tolist()], "cov": [cov.ravel().tolist()]})
     return group
 
 
+def drawn_together(levels: list[tuple[float, np.ndarray, np.ndarray]], prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """One centre and scatter from (rows, centre, scatter) of ever narrower groups.
+
+    A group of n rows counts n / (n + ``prior``), the wider group the rest.
+    """
+    _, mean, cov = levels[0]
+    for n, own_mean, own_cov in levels[1:]:
+        own = n / (n + prior)
+        mean, cov = own * own_mean + (1 - own) * mean, own * own_cov + (1 - own) * cov
+    return mean, cov
+
+
+def _whitened(prior: float):
+    size = len(FEATURES)
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for groups in batches:
+            found = []
+            for row in groups.itertuples():
+                levels = [(e["n"], np.array(e["mean"]), np.array(e["cov"]).reshape(size, size))
+                          for e in (row.e0, row.e1, row.e2)]
+                mean, cov = drawn_together(levels, prior)
+                found.append((row.lang, row.source, mean.tolist(), np.linalg.inv(np.linalg.cholesky(cov)).ravel().tolist()))
+            yield pd.DataFrame(found, columns=["lang", "source", "mean", "white"])
+    return rows
+
+
 def rule_verdicts(docs: DataFrame, min_words: int = 50, most_repeated: float = 0.5, share: float = 0.75,
-                  tail: float = 1e-12, floor: float = 0.03, min_group: int = 200, doc_id: str = "doc_id",
+                  tail: float = 1e-12, floor: float = 0.03, prior: float = 50, doc_id: str = "doc_id",
                   text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """(doc_key, text_key, the counts, base_failed, distance, kept) for every row.
 
     ``base_failed``: fewer than ``min_words`` words, or a larger share than
     ``most_repeated`` of them in repeated three-word windows.  Other documents
     are kept unless their squared distance passes the chi-square quantile that
-    leaves ``tail`` above it.  Null languages and sources form groups of their
+    leaves ``tail`` above it.  ``prior`` is the number of documents at which a
+    group counts as much as the wider group around it.  ``distance`` is null in
+    groups where no document passes the base limits.  Null languages and sources form groups of their
     own; null and empty texts have no words and fail.
     """
     keyed = keyed_texts(docs, doc_id, text, lang=F.coalesce(F.col(lang), F.lit("")),
@@ -179,17 +208,14 @@ def rule_verdicts(docs: DataFrame, min_words: int = 50, most_repeated: float = 0
         grouped = part if grouped is None else grouped.unionByName(part)
     found = stored(grouped.groupBy("level", "lang", "source").applyInPandas(
         _estimates(share, floor),
-        "level int, lang string, source string, n long, mean array<double>, white array<double>"), "estimates")
-    for level, on in ((2, ["lang", "source"]), (1, ["lang"])):
-        part = found.where((F.col("level") == level) & (F.col("n") >= min_group)) \
-            .select(*on, F.struct("mean", "white").alias(f"e{level}"))
-        rated = rated.join(part, on, "left")
-    whole = found.where("level = 0").first()  # one row, or none without any passing document
-    numbers = lambda x: F.array(*map(F.lit, x))
-    e0 = F.struct(numbers(whole.mean).alias("mean"), numbers(whole.white).alias("white")) if whole else F.lit(None)
-    rated = rated.withColumn("e", F.coalesce("e2", "e1", e0))
-    away = [F.col("x")[i] - F.col("e.mean")[i] for i in range(n)]
-    rows = [sum((F.col("e.white")[n * j + i] * away[i] for i in range(j + 1)), F.lit(0.0)) for j in range(n)]
+        "level int, lang string, source string, n long, mean array<double>, cov array<double>"), "estimates")
+    e0, e1, e2 = (found.where(F.col("level") == level).select(*on, F.struct("n", "mean", "cov").alias(f"e{level}"))
+                  for level, on in ((0, [F.lit(0).alias("all")]), (1, ["lang"]), (2, ["lang", "source", F.lit(0).alias("all")])))
+    centres = e2.join(e1, "lang").join(F.broadcast(e0), "all").select("lang", "source", "e0", "e1", "e2").mapInPandas(
+        _whitened(prior), "lang string, source string, mean array<double>, white array<double>")
+    rated = rated.join(centres, ["lang", "source"], "left")
+    away = [F.col("x")[i] - F.col("mean")[i] for i in range(n)]
+    rows = [sum((F.col("white")[n * j + i] * away[i] for i in range(j + 1)), F.lit(0.0)) for j in range(n)]
     distance = sum((r * r for r in rows), F.lit(0.0))
     limit = chi_square_quantile(1 - tail, n)
     return rated.withColumn("distance", distance).select(

@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 import pytest
-from corpus import SCHEMA
+from corpus import SCHEMA, odd_documents
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -43,3 +43,18 @@ def test_stages_on_a_small_corpus(spark, scratch_dir):
     for r in sorted(rows, key=lambda r: r.start):
         ids.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
     assert {i: coder.decode(found[:-1]) for i, found in ids.items()} == kept
+
+
+def test_empty_table(spark, scratch_dir):
+    spark.createDataFrame([], SCHEMA).write.parquet(os.path.join(scratch_dir, "documents.parquet"))
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0
+
+
+def test_odd_rows(spark, scratch_dir):
+    docs = odd_documents(spark)
+    docs.write.parquet(os.path.join(scratch_dir, "documents.parquet"))
+    rows = corpus_pipeline.run(spark, scratch_dir).collect()
+    assert rows and {r.doc_id for r in rows} <= {r.doc_id for r in docs.collect()}
+    places = sorted((r.sequence_id, r.offset, r.length) for r in rows)
+    for (a, start, length), (b, following, _) in zip(places, places[1:]):
+        assert following == (start + length if a == b else 0)
