@@ -157,7 +157,7 @@ def drawn_together(levels: list[tuple[float, np.ndarray, np.ndarray]], prior: fl
     return mean, cov
 
 
-def _whitened(prior: float):
+def _whitened(whole: dict | None, prior: float):
     size = len(FEATURES)
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -165,7 +165,7 @@ def _whitened(prior: float):
             found = []
             for row in groups.itertuples():
                 levels = [(e["n"], np.array(e["mean"]), np.array(e["cov"]).reshape(size, size))
-                          for e in (row.e0, row.e1, row.e2)]
+                          for e in (whole, row.e1, row.e2)]
                 mean, cov = drawn_together(levels, prior)
                 found.append((row.lang, row.source, mean.tolist(), np.linalg.inv(np.linalg.cholesky(cov)).ravel().tolist()))
             yield pd.DataFrame(found, columns=["lang", "source", "mean", "white"])
@@ -209,10 +209,11 @@ def rule_verdicts(docs: DataFrame, min_words: int = 50, most_repeated: float = 0
     found = stored(grouped.groupBy("level", "lang", "source").applyInPandas(
         _estimates(share, floor),
         "level int, lang string, source string, n long, mean array<double>, cov array<double>"), "estimates")
-    e0, e1, e2 = (found.where(F.col("level") == level).select(*on, F.struct("n", "mean", "cov").alias(f"e{level}"))
-                  for level, on in ((0, [F.lit(0).alias("all")]), (1, ["lang"]), (2, ["lang", "source", F.lit(0).alias("all")])))
-    centres = e2.join(e1, "lang").join(F.broadcast(e0), "all").select("lang", "source", "e0", "e1", "e2").mapInPandas(
-        _whitened(prior), "lang string, source string, mean array<double>, white array<double>")
+    whole = found.where("level = 0").first()  # one row, or none without any passing document
+    e1, e2 = (found.where(F.col("level") == level).select(*on, F.struct("n", "mean", "cov").alias(f"e{level}"))
+              for level, on in ((1, ["lang"]), (2, ["lang", "source"])))
+    centres = e2.join(e1, "lang").mapInPandas(
+        _whitened(whole and whole.asDict(), prior), "lang string, source string, mean array<double>, white array<double>")
     rated = rated.join(centres, ["lang", "source"], "left")
     away = [F.col("x")[i] - F.col("mean")[i] for i in range(n)]
     rows = [sum((F.col("white")[n * j + i] * away[i] for i in range(j + 1)), F.lit(0.0)) for j in range(n)]
