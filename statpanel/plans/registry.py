@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statpanel.operators.cleaning import conform
 from statpanel.operators.loads import latest_per_key, latest_sides, replace_partitions, side_rows
 from statpanel.sinks import new_version, write_by_year, write_table
 from statpanel.sources.html import (CELL, ROW, TABLE, cell_text, first_link, resolve_url, table_cells, url_query_param,
@@ -18,6 +19,10 @@ TARGET_FETCHED_BEFORE = "2024-01-01T00:00:00Z"
 NATIONAL_MARK = "/inscripciones?"
 OFFICE_MARK = "/seccionales?"
 PANEL = ["vehicle_type", "province_id", "period", "quantity"]
+# Columns of the office panel: the scraped column and type behind each.
+OFFICE_PANEL = {"page_id": ("page_id", "bigint"), "row_index": ("row_index", "int"), "office": ("label", "string"),
+                "province_id": ("prov", "int"), "vehicle_type": ("vehicle_type", "int"), "period": ("period", "date"),
+                "quantity": ("quantity", "bigint")}
 
 
 def html_table_cells(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,8 +81,7 @@ def registry_national_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 def registry_office_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly registrations per registry office from the office pages."""
     counts = month_counts(read_table(spark, base_dir, "registry_pages"), OFFICE_MARK)
-    return counts.select("page_id", "row_index", F.col("label").alias("office"), F.col("prov").alias("province_id"),
-                         "vehicle_type", "period", "quantity")
+    return conform(counts, OFFICE_PANEL)
 
 
 def registry_year_reload(spark: SparkSession, base_dir: str) -> DataFrame:
