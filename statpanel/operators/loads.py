@@ -132,6 +132,19 @@ def upsert(sides: DataFrame, value_cols: Sequence[str], status_col: str = "statu
         status.alias(status_col))
 
 
+def fingerprint(df: DataFrame) -> DataFrame:
+    """One row (rows, digest) that tells whether two tables hold the same rows.
+
+    The digest adds up two hashes of every row and of the column names and types, so
+    neither the order of the rows nor their partitions matter, and repeats count.
+    Columns must be of types that Spark can hash, which excludes maps.
+    """
+    values = [F.col(c) for c in df.columns]
+    row = [F.lit(df.schema.simpleString()), *values, *(v.isNull() for v in values)]  # hashes skip nulls
+    sums = [F.coalesce(F.sum(F.xxhash64(F.lit(seed), *row).cast("decimal(20,0)")), F.lit(0)) for seed in (1, 2)]
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.concat_ws(":", *(s.cast("string") for s in sums)).alias("digest"))
+
+
 def multiset_difference_counts(left: DataFrame, right: DataFrame,
                                group_cols: Sequence[str], compare_cols: Sequence[str]) -> DataFrame:
     """Per group, how many rows of ``left`` have no match in ``right`` and the

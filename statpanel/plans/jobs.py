@@ -222,11 +222,12 @@ def dept_jobs_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
            .groupBy("department_id").agg(F.sum(F.col("n") - 1).alias("violations"))
            .select(F.lit("duplicate_line").alias("rule"), "department_id", "violations"))
     known = dims.withColumn("__known", F.lit(True))
-    j = raw.join(known, "department_id", "left")
-    per = j.groupBy("department_id").agg(
-        F.count(F.when(F.col("__known").isNull(), 1)).alias("unknown_department"),
-        F.count(F.when(F.col("jobs").isNull(), 1)).alias("null_jobs"),
-        F.count(F.when(F.col("__known") & (F.col("province_id") != F.col("dim_province")), 1))
+    counted = raw.groupBy("department_id", "province_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("jobs").isNull()).alias("null_jobs"))
+    per = counted.join(known, "department_id", "left").groupBy("department_id").agg(
+        F.sum(F.when(F.col("__known").isNull(), F.col("lines"))).alias("unknown_department"),
+        F.sum("null_jobs").alias("null_jobs"),
+        F.sum(F.when(F.col("__known") & (F.col("province_id") != F.col("dim_province")), F.col("lines")))
         .alias("province_mismatch"))
     rules = ["unknown_department", "null_jobs", "province_mismatch"]
     long = per.select("department_id", F.explode(F.array(*[

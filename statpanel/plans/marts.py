@@ -3,13 +3,15 @@ summary, dashboard series export and bulletin month labels."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statpanel.functions.formatting import month_label_es
 from statpanel.operators.joins import month_spine
 from statpanel.operators.loads import keys_added
-from statpanel.plans.lake import (CPI_KEY, FX_KEY, JOBS_KEY, clean_sector, general_level, national_wage,
+from statpanel.plans.lake import (CPI_KEY, FX_KEY, JOBS_KEY, clean_sector, general_level,
                                   read_cpi_panel, read_current_quotes, read_jobs_lake)
 from statpanel.sinks import new_version, write_table
 from statpanel.sources.tables import read_table
@@ -25,21 +27,31 @@ def monthly_indicator_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     rate side by side on one monthly calendar."""
     cpi = general_level(read_cpi_panel(spark, base_dir), [1]) \
         .select("period", F.col("value").alias("cpi"))
-    lake = read_jobs_lake(spark, base_dir)
-    jobs = lake.groupBy("period").agg(F.sum("jobs").alias("jobs"))
-    wage = national_wage(lake)
+    waged = F.when((F.col("jobs") > 0) & F.col("mean_wage").isNotNull(), F.col("jobs"))
+    jobs = read_jobs_lake(spark, base_dir).groupBy("period").agg(
+        F.sum("jobs").alias("jobs"), (F.sum(waged * F.col("mean_wage")) / F.sum(waged)).alias("wage"))
     fx = read_current_quotes(spark, base_dir).where(F.col("series") == "oficial") \
         .groupBy(F.trunc("day", "month").alias("period")).agg(F.avg("sell").alias("fx"))
-    valued = (cpi.where(F.col("cpi").isNotNull()).select("period")
-              .unionByName(jobs.where(F.col("jobs").isNotNull()).select("period"))
-              .unionByName(wage.where(F.col("wage").isNotNull()).select("period"))
-              .unionByName(fx.where(F.col("fx").isNotNull()).select("period")))
-    bounds = valued.agg(F.min("period").alias("s"), F.max("period").alias("e")) \
-        .where(F.col("s").isNotNull())
-    spine = month_spine(bounds, "s", "e").select("period")
-    return (spine.join(cpi, "period", "left").join(jobs, "period", "left")
-            .join(wage, "period", "left").join(fx, "period", "left")
-            .select("period", "cpi", "jobs", "wage", "fx"))
+    return side_by_side([cpi, jobs, fx], "period")
+
+
+def side_by_side(series: list[DataFrame], month: str) -> DataFrame:
+    """The columns of monthly ``series`` on one calendar, from the earliest to the
+    latest month in which any has a value; each is read once.
+
+    Every series has at most one row a month, so all months together are one
+    small row, from which the calendar is spread out.
+    """
+    names = [c for s in series for c in s.columns if c != month]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), series)
+    months = together.groupBy(month).agg(*[F.max(c).alias(c) for c in names]) \
+        .where(F.coalesce(*[F.col(c).cast("double") for c in names]).isNotNull())
+    held = months.agg(F.min(month).alias("s"), F.max(month).alias("e"),
+                      F.map_from_entries(F.collect_list(F.struct(month, F.struct(*names)))).alias("of"))
+    calendar = held.where(F.col("s").isNotNull()).select(
+        "of", F.explode(F.sequence("s", "e", F.expr("interval 1 month"))).alias(month))
+    return calendar.select(month, F.try_element_at("of", F.col(month)).alias("row")) \
+        .select(month, *[F.col("row")[c].alias(c) for c in names])
 
 
 def load_summary(spark: SparkSession, base_dir: str) -> DataFrame:

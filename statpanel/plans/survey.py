@@ -10,7 +10,8 @@ from statpanel.functions.formatting import cut_decimals
 from statpanel.functions.parsing import (implied_decimals as implied, parse_day_first,
                                          parse_month_es, parse_percent_es, parse_rate_es)
 from statpanel.operators.cleaning import status_gate
-from statpanel.session import folder_exists, input_state_dir
+from statpanel.session import input_state_dir
+from statpanel.sinks import reload_if_changed
 from statpanel.sources.ragged import explode_cells, name_cells
 from statpanel.sources.tables import read_table
 
@@ -70,23 +71,10 @@ def survey_table(rows: DataFrame) -> DataFrame:
 def survey_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed labour-survey table of finalised rates per area and quarter.
 
-    The stored table is reloaded only when the number of kept rows changed
-    (a count gate, the only scalar fetched by the job).
+    The stored table is reloaded only when the kept rows changed, in number or
+    in content.
     """
-    out = survey_table(_survey_rows(spark, base_dir))
-    reload_if_count_changed(out, input_state_dir(spark, "survey_rates", base_dir))
-    return out
-
-
-def reload_if_count_changed(df: DataFrame, path: str) -> bool:
-    """Overwrite the table at ``path`` with ``df`` when their row counts differ (or
-    the table does not exist yet); returns whether it reloaded."""
-    spark = df.sparkSession
-    stored = spark.read.parquet(path).count() if folder_exists(spark, path) else None
-    if stored is None or stored != df.count():
-        df.write.mode("overwrite").parquet(path)
-        return True
-    return False
+    return reload_if_changed(survey_table(_survey_rows(spark, base_dir)), input_state_dir(spark, "survey_rates", base_dir))
 
 
 def parse_percent_cells(spark: SparkSession, base_dir: str) -> DataFrame:

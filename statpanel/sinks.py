@@ -15,8 +15,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statpanel.operators.loads import fingerprint
 from statpanel.session import committed_folders, folder_exists, table_path
 
+LOADED = "rows bigint, digest string, folder string"
+
 
 def version_under(folder: str) -> str:
     """A new folder under ``folder`` whose name sorts after those of earlier versions."""
@@ -40,6 +43,24 @@ def write_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def reload_if_changed(df: DataFrame, root: str) -> DataFrame:
+    """The table kept under ``root``, reloaded from ``df`` only when their content differs.
+
+    Every version's fingerprint is written beside it once its rows are, so the
+    stored rows are not read to compare, and an unfinished load doesn't count.
+    """
+    spark, now = df.sparkSession, fingerprint(df).first()
+    newest = max(committed_folders(spark, f"{root}/fingerprints/v*"), default=None)
+    known = spark.read.schema(LOADED).json(newest).first() if newest else None
+    if known is None or (known["rows"], known["digest"]) != (now["rows"], now["digest"]):
+        version = version_under(f"{root}/rows")
+        df.write.parquet(version)
+        known = spark.createDataFrame([(now["rows"], now["digest"], version)], LOADED).coalesce(1)
+        known.write.json(version_under(f"{root}/fingerprints"))
+        known = known.first()
+    return spark.read.schema(df.schema).parquet(known["folder"])
+
+
 def append_rows(table: str, df: DataFrame) -> None:
     """Add ``df`` to the table version stored at ``table``."""
     df.write.mode("append").parquet(table)
