@@ -3,7 +3,7 @@
 Vectors are dealt to shards of bounded size.  Each shard holds a hierarchical
 navigable small-world graph as flat arrays: for every layer its members and a
 fixed-width table of neighbours.  Searches run for a block of queries at once,
-one step of the beam at a time.  Shard results carry exact cosines and are
+one step of the beam, which opens a few nodes, at a time.  Shard results carry exact cosines and are
 merged per query.  Equal vectors share one node, so a vector that many rows
 repeat does not fill its neighbours' lists.
 """
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from statpanel.llm.common import stored
 
 LINKS = 16
+OPENED = 4  #: nodes whose neighbours a search looks at in one step; times a list's length it must stay below 256
+SPREAD = 4  #: partitions for each group of heavy work, so that few groups meet in one task
 FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -29,42 +31,49 @@ def beam(units: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.
     """The ``width`` nearest nodes that each query reaches, nearest first, and their cosines."""
     n = len(queries)
     ids, near = np.full((n, width), -1), np.full((n, width), -np.inf, np.float32)
-    done, seen = np.ones((n, width), bool), np.zeros((n, len(units)), bool)
+    done, seen = np.ones((n, width), bool), np.zeros((n, len(units)), np.uint8)
     for column in entries.T:
-        fresh = ~seen[np.arange(n), column]
+        fresh = seen[np.arange(n), column] == 0
         slot = (ids >= 0).sum(1) % width
         at = np.flatnonzero(fresh)
         ids[at, slot[at]] = column[at]
         near[at, slot[at]] = np.einsum("ij,ij->i", queries[at], units[column[at]])
         done[at, slot[at]] = False
-        seen[at, column[at]] = True
-    active = np.arange(n)
+        seen[at, column[at]] = 1
+    active, opened = np.arange(n), min(OPENED, width)
     while len(active):
         waiting = np.where(done[active], -np.inf, near[active])
-        best = waiting.argmax(1)
-        go = waiting[np.arange(len(active)), best] > -np.inf
-        active, best = active[go], best[go]
+        best = np.argpartition(-waiting, opened - 1, axis=1)[:, :opened]
+        open_ = np.take_along_axis(waiting, best, 1) > -np.inf
+        go = open_.any(1)
+        active, best, open_ = active[go], best[go], open_[go]
         if not len(active):
             break
-        done[active, best] = True
-        around = links[ids[active, best]]
-        new = (around >= 0) & ~seen[active[:, None], around]
-        row, column = np.nonzero(new)
-        seen[active[row], around[row, column]] = True
-        cosines = np.full(around.shape, -np.inf, np.float32)
-        cosines[row, column] = np.einsum("ij,ij->i", queries[active[row]], units[around[row, column]])
+        done[active[:, None], best] = True
+        around = np.where(open_[:, :, None], links[ids[active[:, None], best]], -1).reshape(len(active), -1)
+        row, column = np.nonzero((around >= 0) & (seen[active[:, None], around] == 0))
+        node = around[row, column]
+        seen[active[row], node] = column + 1
+        once = seen[active[row], node] == column + 1  # a node may be in several of the lists
+        row, column, node = row[once], column[once], node[once]
+        # The new nodes of each query, moved to the left.
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        shape = (len(active), int(place.max()) + 1 if len(row) else 0)
+        fresh, cosines = np.full(shape, -1), np.full(shape, -np.inf, np.float32)
+        fresh[row, place] = node
+        cosines[row, place] = np.einsum("ij,ij->i", queries[active[row]], units[node])
         all_near = np.concatenate([near[active], cosines], 1)
         top = np.argpartition(-all_near, width - 1, axis=1)[:, :width]
         near[active] = np.take_along_axis(all_near, top, 1)
-        ids[active] = np.take_along_axis(np.concatenate([ids[active], np.where(new, around, -1)], 1), top, 1)
-        done[active] = np.take_along_axis(np.concatenate([done[active], ~new], 1), top, 1)
+        ids[active] = np.take_along_axis(np.concatenate([ids[active], fresh], 1), top, 1)
+        done[active] = np.take_along_axis(np.concatenate([done[active], fresh < 0], 1), top, 1)
     order = np.argsort(-near, axis=1, kind="stable")
     return np.take_along_axis(ids, order, 1), np.take_along_axis(near, order, 1)
 
 
 def spread_out(units: np.ndarray, ids: np.ndarray, near: np.ndarray, most: int) -> np.ndarray:
     """Of each row's candidates, nearest first, those nearer to it than to any chosen before."""
-    between = np.einsum("ikd,ijd->ikj", units[ids], units[ids])
+    between = units[ids] @ units[ids].transpose(0, 2, 1)
     chosen, closest = np.zeros(ids.shape, bool), np.full(ids.shape, -np.inf, np.float32)
     for k in range(ids.shape[1]):
         take = (ids[:, k] >= 0) & (near[:, k] > closest[:, k]) & (chosen.sum(1) < most)
@@ -152,6 +161,7 @@ def build_index(vectors: DataFrame, shard_rows: int = 8192, width: int = 64) ->
     """
     shards = max(1, math.ceil(vectors.count() / shard_rows))
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
+    dealt = dealt.repartition(SPREAD * shards, "size", "shard")  # a given number is not merged, however small the rows
     return stored(dealt.groupBy("size", "shard").applyInArrow(_graph(width), "size int, shard long, graph binary"),
                   "vector-index")
 
