@@ -11,7 +11,7 @@ from statpanel.functions.parsing import excel_serial_date, parse_number_es
 from statpanel.operators.loads import latest_per_key
 from statpanel.operators.ranges import asof_match
 from statpanel.operators.series import period_changes, ratio_extrapolate
-from statpanel.plans.jobs import real_wages
+from statpanel.plans.jobs import province_wages
 from statpanel.plans.lake import general_level, read_cpi_panel, read_current_quotes, read_jobs_lake
 from statpanel.plans.workbook_panels import fixed_columns, report_cells
 from statpanel.sinks import write_table
@@ -89,8 +89,8 @@ def wage_purchasing_power(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each province's mean wage buys: total household baskets (of the
     nearest month, at most 31 days away) and dollars at the official and the
     parallel rate (the latest up to the month's end)."""
-    wages = real_wages(read_jobs_lake(spark, base_dir), read_cpi_panel(spark, base_dir)) \
-        .select("province_id", "period", F.col("nominal_wage").alias("wage"))
+    wages = province_wages(read_jobs_lake(spark, base_dir)).withColumnRenamed("nominal_wage", "wage")
+    wages = write_table(wages, spark, "province_wages")  # the months are matched twice, then joined
     sheet = report_cells(spark, base_dir, "canastas").where((F.col("sheet") == 3) & (F.col("row") >= 7))
     published = fixed_columns(sheet, date=0, total=6).select(
         "doc_id", "row", excel_serial_date("date").alias("basket_date"), parse_number_es("total").alias("basket")).dropna()
