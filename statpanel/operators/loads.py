@@ -4,8 +4,8 @@ Most take one frame with both sides of every key (:func:`latest_sides`,
 :func:`both_sides`), so a raw feed is read once.  Each policy returns the rows to write (or the new table state) without
 touching storage, so it can be checked against SQL and replayed safely; the
 plans pair them with the writers in :mod:`statpanel.sinks`.  Every policy is a
-join or an aggregate keyed by the table key, so none of them collects data to
-the driver.
+join or an aggregate keyed by the table key, so none of them collects the table's
+rows to the driver.
 """
 
 from __future__ import annotations
@@ -103,11 +103,14 @@ def append_tail(sides: DataFrame, series_keys: Sequence[str], order_col: str) ->
 def replace_partitions(sides: DataFrame, part_col: Column, flag_col: str = "from_batch") -> DataFrame:
     """Partition-level reload: a partition comes from the batch when its row
     count differs from the stored one (or only the batch has it); otherwise the
-    stored rows stay, even with different values."""
+    stored rows stay, even with different values.
+
+    Only the decisions, one row per partition of the table, are sent around:
+    the rows stay in the tasks that read them, however large a partition is."""
     parted = sides.withColumn("__part", part_col)
     taken = parted.groupBy("__part").agg(F.count("stored").alias("s"), F.count("batch").alias("b")) \
         .select("__part", ((F.col("b") > 0) & (F.col("b") != F.col("s"))).alias(flag_col))
-    decided = parted.join(taken, parted["__part"].eqNullSafe(taken["__part"])).drop("__part")
+    decided = parted.join(F.broadcast(taken), parted["__part"].eqNullSafe(taken["__part"])).drop("__part")
     rows = side_rows(decided, F.when(F.col(flag_col), F.col("batch")).otherwise(F.col("stored")))
     return rows.select(*[c for c in rows.columns if c != flag_col], flag_col)
 

@@ -57,6 +57,15 @@ def test_replace_partitions(spark):
     assert got == [(2020, 1, 1.0, False), (2021, 1, 1.0, True), (2022, 1, 1.0, True)]
 
 
+def test_replace_partitions_shuffles_only_the_counts(spark):
+    rows = [(2020, 1, (1.0,), (5.0,)), (2021, 1, (1.0,), None), (2021, 2, (1.0,), (2.0,)), (None, 1, None, (3.0,))]
+    sides = spark.createDataFrame(rows, "y int, k int, stored struct<v: double>, batch struct<v: double>")
+    decided = replace_partitions(sides, F.col("y"))
+    plan = decided._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in decided.collect()} == {(2020, 1, 1.0, False), (2021, 2, 2.0, True), (None, 1, 3.0, True)}
+
+
 def test_upsert_statuses(spark):
     target = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, None)], "k int, v double")
     batch = spark.createDataFrame([(2, 2.0), (3, None), (1, None), (4, 4.0)], "k int, v double")
